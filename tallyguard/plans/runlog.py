@@ -199,3 +199,42 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
     if count:
         fresh.write.mode("append").parquet(path)
     return count
+
+
+# Attributes of every outgoing refresh message.
+APP_NAME = "warehouse-builder"
+APP_HOST = "spark"
+REFRESH_EVENT = "table_refreshed"
+
+
+def refresh_messages(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
+    """One outgoing message per successful build of a table-materialized model."""
+    attempts = R.distinct_attempts(read_table(spark, data_dir, "task_runs")).where(F.col("state") == F.lit("success"))
+    tables = read_table(spark, data_dir, "model_registry").where(F.col("materialized") == F.lit("table"))
+    names = tables.select(F.col("name").alias("table_name")).distinct()
+    built = attempts.withColumn("table_name", R.model_of_task(F.col("name"))).join(names, "table_name", "left_semi")
+    sent_at = F.date_format("end_date", "yyyy-MM-dd'T'HH:mm:ssxxx")
+    quoted = F.to_json(F.array(F.col("table_name")))
+    body = F.concat(F.lit('{"table_name": '), F.regexp_extract(quoted, r"^\[(.*)\]$", 1), F.lit("}"))
+    return built.select(
+        "workflow", "run_id", "name", "try_number", "table_name", sent_at.alias("sent_at"),
+        F.encode(body, "UTF-8").alias("body"),
+        F.create_map(
+            F.lit("app-name"), F.lit(APP_NAME), F.lit("app-environment"), F.lit(environment),
+            F.lit("sent-at"), sent_at, F.lit("app-host"), F.lit(APP_HOST), F.lit("event"), F.lit(REFRESH_EVENT),
+            F.lit("event-type"), F.lit("dbt"), F.lit("table_name"), F.col("table_name"),
+        ).alias("attributes"),
+    )
+
+
+def refresh_event_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """Refresh messages for successful table builds, published once each to the outgoing folder.
+
+    Publishing appends only attempts the outgoing folder does not hold yet,
+    so a restarted job publishes no attempt twice and loses none.
+    """
+    use_utc(spark)
+    messages = refresh_messages(spark, data_dir)
+    if publish:
+        append_new(messages, area_path(spark, "outgoing/refresh_events"), list(R.ATTEMPT_KEYS))
+    return messages.drop("attributes")
