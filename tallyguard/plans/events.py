@@ -164,3 +164,80 @@ def streaming_control_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT
     area = job_area(spark, "control_snapshot", data_dir, str(as_of))
     return stream_snapshot(spark, rows, groupings, HISTORY_COUNTERS, as_of, area)
 
+
+
+# DuckDB statements over views named after the tables; tests compare the jobs with them.
+
+MEMBER_EVENTS_DEDUP_SQL = """
+SELECT DISTINCT * FROM member_events e
+WHERE event_id IS NULL OR loaded_at = (SELECT max(loaded_at) FROM member_events x WHERE x.event_id = e.event_id)
+"""
+
+EVENT_LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT CAST(date_trunc('month', event_month) AS DATE) AS event_month,
+         (epoch_us(loaded_at) - epoch_us(CAST(event_date AS TIMESTAMPTZ))) / 3600e6 AS h
+  FROM member_events
+)
+SELECT event_month, count(*) AS rows, count(*) FILTER (WHERE h > 48) AS late_rows,
+       count(*) FILTER (WHERE h > 48) / count(*) AS late_share, max(h) AS max_delay_hours
+FROM d GROUP BY ALL
+"""
+
+HOT_KEY_PROFILE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, client_id) AS INTEGER) AS rank, client_id, rows,
+       rows / (SELECT count(*) FROM member_events) AS share
+FROM (SELECT client_id, count(*) AS rows FROM member_events WHERE client_id IS NOT NULL GROUP BY 1)
+ORDER BY rows DESC, client_id LIMIT 10
+"""
+
+SNAPSHOT_RESTATEMENT_SQL = """
+SELECT CAST(date_trunc('month', event_month) AS DATE) AS event_month,
+       count(*) FILTER (WHERE loaded_at < TIMESTAMPTZ '2026-12-01 00:00:00+00') AS before_count,
+       count(*) AS after_count,
+       count(*) - count(*) FILTER (WHERE loaded_at < TIMESTAMPTZ '2026-12-01 00:00:00+00') AS restated,
+       (count(*) - count(*) FILTER (WHERE loaded_at < TIMESTAMPTZ '2026-12-01 00:00:00+00')) / count(*) AS restated_share
+FROM member_events WHERE event_date <= DATE '2026-12-31' GROUP BY 1
+"""
+
+OWNER_FILTER_SQL = """
+SELECT * FROM member_events WHERE lower(hex(data_owner_id)) IN ('550a203abc94c9dbe888a0e8fdbf1922')
+"""
+
+OWNER_TABLE_PUBLISH_SQL = """
+SELECT * FROM member_events WHERE lower(hex(data_owner_id)) IN ('1f43dae16646c19bcbd9b9e7f30b4c32')
+"""
+
+OWNER_VOLUME_SQL = """
+SELECT lower(hex(data_owner_id)) AS owner_hex, count(*) AS rows, count(DISTINCT event_id) AS events,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM member_events GROUP BY data_owner_id
+"""
+
+DATE_RANGE_FUNCTION_SQL = """
+SELECT * FROM member_events WHERE event_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
+"""
+
+STAGE_SOURCE_VIEW_SQL = "SELECT * FROM member_events"
+
+CUSTOM_COUNTERS_SQL = """
+WITH f AS (
+  SELECT *, CAST(date_trunc('month', event_month) AS DATE) AS m,
+         (epoch_us(loaded_at) - epoch_us(CAST(event_date AS TIMESTAMPTZ))) / 3600e6 > 48 AS late
+  FROM member_events WHERE event_date <= DATE '2026-12-31'
+), g AS (
+  SELECT m AS event_month, 'month' AS label, count(*) AS all_count, count(DISTINCT client_id) AS client_id,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) FILTER (WHERE late) AS late_rows,
+         count(DISTINCT data_owner_id) AS owners
+  FROM f GROUP BY m
+  UNION ALL
+  SELECT NULL, 'total', count(*), count(DISTINCT client_id), count(*) FILTER (WHERE event_type = 'purchase'),
+         count(*) FILTER (WHERE late), count(DISTINCT data_owner_id)
+  FROM f
+), j AS (SELECT *, coalesce('"' || strftime(event_month, '%Y-%m-%d') || '"', 'null') AS m_json FROM g)
+SELECT TIMESTAMPTZ '2026-12-31 00:00:00+00' AS updated_at, event_month, label, all_count, client_id,
+       purchases, late_rows, owners,
+       CAST('0x' || substr(md5('{"event_month":' || m_json || ',"label":"' || label || '"}'), 1, 15) AS BIGINT) AS row_id,
+       CASE label WHEN 'month' THEN '{"label":"month","event_month":' || m_json || '}' ELSE '{"label":"total"}' END AS row_cohort
+FROM j
+"""

@@ -107,3 +107,27 @@ def throttle_savings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
         F.coalesce("builds", F.lit(0)).cast("long").alias("builds"),
     ).where((F.col("requested_polls") > 0) | (F.col("builds") > 0))
+
+
+# DuckDB statements over views named after the tables; tests compare the jobs with them.
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT message_id, any_value(publish_time) AS publish_time, any_value(attributes['table-name']) AS table_name,
+       count(*) AS copies
+FROM change_messages GROUP BY message_id HAVING count(*) > 1
+"""
+
+MESSAGE_LATENCY_SQL = """
+WITH m AS (
+  SELECT DISTINCT message_id, attributes['table-name'] AS table_name, publish_time FROM change_messages
+  WHERE attributes['event-type'] = 'dbt' AND attributes['table-name'] <> ''
+), s AS (
+  SELECT m.message_id, min(t.start_date) AS served_at FROM m JOIN task_runs t
+    ON t.workflow = 'event_update' AND t.state = 'success' AND t.name = 'run_models.' || m.table_name || '_run'
+   AND t.start_date >= m.publish_time
+  GROUP BY m.message_id
+)
+SELECT m.message_id, m.table_name, m.publish_time, s.served_at,
+       (epoch_us(s.served_at) - epoch_us(m.publish_time)) / 1e6 AS latency_seconds
+FROM m LEFT JOIN s USING (message_id)
+"""

@@ -238,3 +238,173 @@ def refresh_event_publish(spark: SparkSession, data_dir: str, publish: bool = Tr
     if publish:
         append_new(messages, area_path(spark, "outgoing/refresh_events"), list(R.ATTEMPT_KEYS))
     return messages.drop("attributes")
+
+
+# DuckDB statements over views named after the tables; tests compare the jobs with them.
+
+# Attempts deduplicated on their key columns.
+_ATTEMPTS = "(SELECT DISTINCT ON (workflow, run_id, name, try_number) * FROM task_runs)"
+
+LAST_SUCCESS_SQL = """
+SELECT workflow, name, max(start_date) AS last_start, count(DISTINCT (run_id, try_number)) AS successes
+FROM task_runs WHERE state = 'success' GROUP BY workflow, name HAVING max(start_date) IS NOT NULL
+"""
+
+THROTTLE_DECISIONS_SQL = """
+WITH m AS (
+  SELECT 'full_update' AS workflow, unique_id, name || '_run' AS task, min_period_between_updates_hours AS min_hours
+  FROM model_registry WHERE resource_type = 'model'
+  UNION ALL
+  SELECT 'event_update', unique_id, 'run_models.' || name || '_run', min_period_between_updates_hours
+  FROM model_registry WHERE resource_type = 'model'
+), s AS (
+  SELECT workflow, name AS task, max(start_date) AS last_success FROM task_runs
+  WHERE state = 'success' AND start_date <= TIMESTAMPTZ '2026-12-30 12:10:00+00' GROUP BY ALL
+), j AS (
+  SELECT m.workflow, m.unique_id, s.last_success, m.min_hours,
+         (epoch_us(TIMESTAMPTZ '2026-12-30 12:10:00+00') - epoch_us(s.last_success)) / 3600e6 AS hours_since
+  FROM m LEFT JOIN s USING (workflow, task)
+)
+SELECT workflow, unique_id, last_success, hours_since, min_hours,
+       CASE WHEN min_hours > 0 AND hours_since < min_hours THEN 'throttled' ELSE 'run' END AS decision
+FROM j
+"""
+
+FULL_REFRESH_SELECTION_SQL = """
+WITH n AS (
+  SELECT * FROM model_registry WHERE resource_type IN ('model', 'seed', 'snapshot')
+    AND NOT coalesce(list_contains(tags, 'updated_only_manually'), false)
+), s AS (
+  SELECT name AS task, max(start_date) AS last_success FROM task_runs
+  WHERE workflow = 'full_update' AND state = 'success' AND start_date < TIMESTAMPTZ '2026-12-31 00:00:00+00'
+  GROUP BY ALL
+), j AS (
+  SELECT n.unique_id, n.name, s.last_success, n.min_period_between_updates_hours AS min_hours,
+         (epoch_us(TIMESTAMPTZ '2026-12-31 00:00:00+00') - epoch_us(s.last_success)) / 3600e6 AS hours_since
+  FROM n LEFT JOIN s ON s.task = n.name || '_run'
+)
+SELECT unique_id, name, last_success, hours_since,
+       CASE WHEN min_hours > 0 AND hours_since < min_hours THEN 'throttled' ELSE 'run' END AS decision
+FROM j
+"""
+
+LATEST_RUN_GATE_SQL = """
+WITH r AS (SELECT * FROM workflow_runs WHERE workflow = 'full_update'
+           ORDER BY execution_date DESC, run_id DESC LIMIT 1)
+SELECT r.run_id, r.state, coalesce(r.state IN ('running', 'queued'), false) AS blocked
+FROM (SELECT 1) d LEFT JOIN r ON true
+"""
+
+GATE_BLOCKED_POLLS_SQL = """
+WITH p AS (SELECT run_id, execution_date FROM workflow_runs WHERE workflow = 'event_update'),
+f AS (SELECT run_id AS f_id, execution_date AS f_exec, start_date, end_date, state FROM workflow_runs WHERE workflow = 'full_update'),
+c AS (
+  SELECT p.run_id, p.execution_date, arg_max(f, (f.f_exec, f.f_id)) AS f
+  FROM p LEFT JOIN f ON f.f_exec <= p.execution_date GROUP BY ALL
+), b AS (
+  SELECT run_id, execution_date, f.f_id AS f_id,
+         coalesce((f.start_date <= execution_date AND (f.end_date IS NULL OR f.end_date > execution_date))
+                  OR (f.start_date IS NULL AND f.state = 'queued'), false) AS blocked
+  FROM c
+)
+SELECT run_id, execution_date, blocked, CASE WHEN blocked THEN f_id END AS blocking_run_id FROM b
+"""
+
+_LAST_BUILD = """
+  SELECT regexp_replace(regexp_replace(name, '^run_models\\.', ''), '_run$', '') AS model, max(start_date) AS last_build
+  FROM task_runs WHERE state = 'success' AND start_date IS NOT NULL GROUP BY 1
+"""
+
+STALE_MODELS_SQL = f"""
+WITH b AS ({_LAST_BUILD}),
+nb AS (SELECT r.unique_id, b.last_build FROM model_registry r JOIN b ON b.model = r.name),
+e AS (SELECT DISTINCT r.unique_id AS child_id, d.parent_id FROM model_registry r, unnest(r.depends_on) d(parent_id)
+      WHERE d.parent_id IN (SELECT unique_id FROM model_registry))
+SELECT e.child_id AS unique_id, e.parent_id, c.last_build, p.last_build AS parent_last_build,
+       (epoch_us(p.last_build) - epoch_us(c.last_build)) / 3600e6 AS lag_hours
+FROM e JOIN nb c ON c.unique_id = e.child_id JOIN nb p ON p.unique_id = e.parent_id
+WHERE p.last_build > c.last_build
+"""
+
+UNUSED_MODELS_SQL = f"""
+WITH b AS ({_LAST_BUILD}),
+used AS (SELECT DISTINCT d.x AS unique_id FROM model_registry r, unnest(r.depends_on) d(x))
+SELECT r.unique_id, r.materialized, b.last_build
+FROM model_registry r LEFT JOIN b ON b.model = r.name
+WHERE r.resource_type = 'model' AND r.materialized <> 'ephemeral'
+  AND r.unique_id NOT IN (SELECT unique_id FROM used WHERE unique_id IS NOT NULL)
+  AND (b.last_build IS NULL OR b.last_build < TIMESTAMPTZ '2026-12-01 00:00:00+00')
+"""
+
+RUN_COST_LABELS_SQL = f"""
+SELECT 'dbt_process' AS bq_job_type,
+       CASE WHEN name LIKE '%\\_run' ESCAPE '\\' THEN regexp_replace(regexp_replace(name, '^run_models\\.', ''), '_run$', '') END AS additional_info,
+       CASE WHEN name LIKE '%\\_run' ESCAPE '\\' THEN NULL ELSE 'internal' END AS node_id,
+       count(*) AS attempts,
+       sum((epoch_us(end_date) - epoch_us(start_date)) / 1e6) AS busy_seconds
+FROM {_ATTEMPTS} GROUP BY ALL
+"""
+
+TASK_DURATION_STATS_SQL = f"""
+SELECT workflow, name, count(*) AS attempts, sum(d) AS total_seconds,
+       quantile_cont(d, 0.5) AS p50, quantile_cont(d, 0.95) AS p95
+FROM (SELECT *, (epoch_us(end_date) - epoch_us(start_date)) / 1e6 AS d FROM {_ATTEMPTS}
+      WHERE state = 'success' AND start_date IS NOT NULL AND end_date IS NOT NULL)
+GROUP BY ALL
+"""
+
+_TASK_RUNS = f"""
+  SELECT workflow, run_id, name, count(*) AS attempts, arg_max(state, try_number) AS final_state,
+         arg_max(logical_date, try_number) AS logical_date,
+         list(state ORDER BY try_number) AS states, min(start_date) AS first_start, max(end_date) AS last_end
+  FROM {_ATTEMPTS} GROUP BY ALL
+"""
+
+TASK_FAILURE_RATES_SQL = f"""
+SELECT workflow, name, CAST(date_trunc('week', logical_date) AS DATE) AS week, count(*) AS runs,
+       count(*) FILTER (WHERE final_state IN ('failed', 'upstream_failed')) AS failed,
+       count(*) FILTER (WHERE attempts > 1) AS retried,
+       count(*) FILTER (WHERE final_state IN ('failed', 'upstream_failed')) / count(*) AS failure_share
+FROM ({_TASK_RUNS}) GROUP BY ALL
+"""
+
+RETRY_CHAINS_SQL = f"""
+SELECT workflow, run_id, name, CAST(attempts AS INTEGER) AS attempts, states, final_state, first_start, last_end
+FROM ({_TASK_RUNS})
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH t AS ({_TASK_RUNS}),
+r AS (SELECT workflow, run_id, count(*) AS task_runs, sum(attempts) AS attempts,
+             count(*) FILTER (WHERE final_state IN ('failed', 'upstream_failed')) AS failed_tasks,
+             count(*) FILTER (WHERE attempts > 1) AS retried_tasks FROM t GROUP BY ALL)
+SELECT w.workflow, w.run_id, w.state, (epoch_us(w.end_date) - epoch_us(w.start_date)) / 1e6 AS duration_seconds,
+       coalesce(r.task_runs, 0) AS task_runs, CAST(coalesce(r.attempts, 0) AS BIGINT) AS attempts,
+       coalesce(r.failed_tasks, 0) AS failed_tasks, coalesce(r.retried_tasks, 0) AS retried_tasks
+FROM workflow_runs w LEFT JOIN r USING (workflow, run_id)
+"""
+
+RUN_OVERLAPS_SQL = """
+WITH r AS (SELECT workflow, run_id, start_date AS s,
+                  coalesce(end_date, TIMESTAMPTZ '2026-12-31 06:00:00+00') AS e
+           FROM workflow_runs WHERE start_date IS NOT NULL)
+SELECT a.run_id AS event_run_id, b.run_id AS full_run_id,
+       (epoch_us(least(a.e, b.e)) - epoch_us(greatest(a.s, b.s))) / 1e6 AS overlap_seconds
+FROM r a JOIN r b ON a.workflow = 'event_update' AND b.workflow = 'full_update' AND a.s < b.e AND b.s < a.e
+"""
+
+FAILURE_ALERT_FEED_SQL = f"""
+SELECT 'prod' AS environment, workflow, run_id, name AS task, try_number,
+       strftime(logical_date, '%Y-%m-%d %H:%M:%S UTC') AS execution_time, log_url
+FROM {_ATTEMPTS} WHERE state = 'failed'
+"""
+
+REFRESH_EVENT_PUBLISH_SQL = f"""
+SELECT a.workflow, a.run_id, a.name, a.try_number, m.table_name,
+       strftime(a.end_date, '%Y-%m-%dT%H:%M:%S+00:00') AS sent_at,
+       encode('{{"table_name": "' || m.table_name || '"}}') AS body
+FROM {_ATTEMPTS} a
+JOIN (SELECT DISTINCT name AS table_name FROM model_registry WHERE materialized = 'table') m
+  ON m.table_name = regexp_replace(regexp_replace(a.name, '^run_models\\.', ''), '_run$', '')
+WHERE a.state = 'success'
+"""
