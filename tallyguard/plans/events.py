@@ -12,7 +12,7 @@ from tallyguard.operators.table_functions import (
     create_table_function,
     owner_filter,
 )
-from tallyguard.plans.snapshots import DEFAULT_AS_OF, HISTORY_COUNTERS, MONTH_OF_EVENT, snapshot_filter
+from tallyguard.plans.snapshots import DEFAULT_AS_OF, HISTORY_COUNTERS, month_of_event, snapshot_filter
 from tallyguard.session import fresh_path, use_utc
 from tallyguard.sources import seeds as S
 from tallyguard.sources.sinks import materialize_table, point_view_at, quote_name
@@ -159,7 +159,7 @@ def streaming_control_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT
     rows = read_stream(spark, data_dir, "member_events")
     for predicate in snapshot_filter(as_of):
         rows = rows.where(predicate)
-    rows = rows.withColumn("event_month", MONTH_OF_EVENT)
+    rows = rows.withColumn("event_month", month_of_event())
     groupings = {"total": [], "month": ["event_month"], "region_month": ["cluster_field", "event_month"]}
     area = job_area(spark, "control_snapshot", data_dir, str(as_of))
     return stream_snapshot(spark, rows, groupings, HISTORY_COUNTERS, as_of, area)
@@ -219,25 +219,3 @@ SELECT * FROM member_events WHERE event_date BETWEEN DATE '2026-06-01' AND DATE
 """
 
 STAGE_SOURCE_VIEW_SQL = "SELECT * FROM member_events"
-
-CUSTOM_COUNTERS_SQL = """
-WITH f AS (
-  SELECT *, CAST(date_trunc('month', event_month) AS DATE) AS m,
-         (epoch_us(loaded_at) - epoch_us(CAST(event_date AS TIMESTAMPTZ))) / 3600e6 > 48 AS late
-  FROM member_events WHERE event_date <= DATE '2026-12-31'
-), g AS (
-  SELECT m AS event_month, 'month' AS label, count(*) AS all_count, count(DISTINCT client_id) AS client_id,
-         count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) FILTER (WHERE late) AS late_rows,
-         count(DISTINCT data_owner_id) AS owners
-  FROM f GROUP BY m
-  UNION ALL
-  SELECT NULL, 'total', count(*), count(DISTINCT client_id), count(*) FILTER (WHERE event_type = 'purchase'),
-         count(*) FILTER (WHERE late), count(DISTINCT data_owner_id)
-  FROM f
-), j AS (SELECT *, coalesce('"' || strftime(event_month, '%Y-%m-%d') || '"', 'null') AS m_json FROM g)
-SELECT TIMESTAMPTZ '2026-12-31 00:00:00+00' AS updated_at, event_month, label, all_count, client_id,
-       purchases, late_rows, owners,
-       CAST('0x' || substr(md5('{"event_month":' || m_json || ',"label":"' || label || '"}'), 1, 15) AS BIGINT) AS row_id,
-       CASE label WHEN 'month' THEN '{"label":"month","event_month":' || m_json || '}' ELSE '{"label":"total"}' END AS row_cohort
-FROM j
-"""

@@ -12,8 +12,9 @@ from tallyguard.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-12-31T00:00:00+00:00"
 
-# The month dimension is the raw event_month truncated to the first of its month.
-MONTH_OF_EVENT = F.trunc(F.col("event_month"), "month")
+def month_of_event():
+    """The month dimension: the raw event_month truncated to the first of its month."""
+    return F.trunc(F.col("event_month"), "month")
 
 # The distinct counters kept in the counter history.
 HISTORY_COUNTERS = ("event_id", "client_id", "event_type")
@@ -28,7 +29,7 @@ def month_total_spec(as_of, approx_rsd: float | None = None) -> SnapshotSpec:
     return SnapshotSpec(
         groupings={"month": ["event_month"], "total": []},
         counters=HISTORY_COUNTERS,
-        calc_columns={"event_month": MONTH_OF_EVENT},
+        calc_columns={"event_month": month_of_event()},
         filters=snapshot_filter(as_of),
         approx_rsd=approx_rsd,
     )
@@ -39,7 +40,7 @@ def three_grain_spec(as_of) -> SnapshotSpec:
     return SnapshotSpec(
         groupings={"total": [], "month": ["event_month"], "region_month": ["cluster_field", "event_month"]},
         counters=HISTORY_COUNTERS,
-        calc_columns={"event_month": MONTH_OF_EVENT},
+        calc_columns={"event_month": month_of_event()},
         filters=snapshot_filter(as_of),
     )
 
@@ -51,7 +52,7 @@ def custom_counter_spec(as_of) -> SnapshotSpec:
         groupings={"month": ["event_month"], "total": []},
         counters=("client_id", "purchases", "late_rows", "owners"),
         calc_columns={
-            "event_month": MONTH_OF_EVENT,
+            "event_month": month_of_event(),
             "purchases": F.count_if(F.col("event_type") == F.lit("purchase")),
             "late_rows": F.count_if(late),
             "owners": F.count_distinct(F.col("data_owner_id")),
@@ -136,3 +137,26 @@ SELECT TIMESTAMPTZ '2026-12-31 00:00:00+00' AS updated_at, cluster_field, event_
        END AS row_cohort
 FROM j
 """
+
+# DuckDB statement for the month and total snapshot with custom counters at 2026-12-31.
+CUSTOM_COUNTERS_SQL = """
+WITH f AS (
+  SELECT *, CAST(date_trunc('month', event_month) AS DATE) AS m,
+         (epoch_us(loaded_at) - epoch_us(CAST(event_date AS TIMESTAMPTZ))) / 3600e6 > 48 AS late
+  FROM member_events WHERE event_date <= DATE '2026-12-31'
+), g AS (
+  SELECT m AS event_month, 'month' AS label, count(*) AS all_count, count(DISTINCT client_id) AS client_id,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) FILTER (WHERE late) AS late_rows,
+         count(DISTINCT data_owner_id) AS owners
+  FROM f GROUP BY m
+  UNION ALL
+  SELECT NULL, 'total', count(*), count(DISTINCT client_id), count(*) FILTER (WHERE event_type = 'purchase'),
+         count(*) FILTER (WHERE late), count(DISTINCT data_owner_id)
+  FROM f
+), j AS (SELECT *, coalesce('"' || strftime(event_month, '%Y-%m-%d') || '"', 'null') AS m_json FROM g)
+SELECT TIMESTAMPTZ '2026-12-31 00:00:00+00' AS updated_at, event_month, label, all_count, client_id,
+       purchases, late_rows, owners,
+       CAST('0x' || substr(md5('{"event_month":' || m_json || ',"label":"' || label || '"}'), 1, 15) AS BIGINT) AS row_id,
+       CASE label WHEN 'month' THEN '{"label":"month","event_month":' || m_json || '}' ELSE '{"label":"total"}' END AS row_cohort
+FROM j
+"""
