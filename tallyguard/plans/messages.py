@@ -131,3 +131,9 @@ SELECT m.message_id, m.table_name, m.publish_time, s.served_at,
        (epoch_us(s.served_at) - epoch_us(m.publish_time)) / 1e6 AS latency_seconds
 FROM m LEFT JOIN s USING (message_id)
 """
+
+
+def late_message_report(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
+    """Landed messages whose hourly window had closed under a ten-minute watermark when they arrived."""
+    use_utc(spark)
+    return M.late_arrivals(M.with_arrival_order(_messages(spark, data_dir)), delay_seconds)

@@ -156,3 +156,25 @@ def test_interval_pairs_match_brute_force(spark):
     got = sorted((r["aid"], r["bid"]) for r in interval_pairs(adf, bdf, ("a_s", "a_e"), ("b_s", "b_e"), 3600).collect())
     expected = sorted((x, y) for x, xs, xe in a for y, ys, ye in b if xs < ye and ys < xe)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_message_report_matches_landing_order_scan(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    d = os.path.join(data_root, folder)
+    table = pq.read_table(os.path.join(d, "change_messages.parquet")).to_pylist()
+    delay = dt.timedelta(seconds=600)
+    expected = defaultdict(lambda: [0, set()])
+    highest = None
+    for row in table:
+        t = row["publish_time"].astimezone(UTC)
+        start = t.replace(minute=0, second=0, microsecond=0)
+        if highest is not None and start + dt.timedelta(hours=1) <= highest - delay:
+            key = (start.replace(tzinfo=None), dict(row["attributes"]).get("table-name"))
+            expected[key][0] += 1
+            expected[key][1].add(row["message_id"])
+        highest = t if highest is None else max(highest, t)
+    got = {(normalize(r["window_start"]), r["table_name"]): (r["late_rows"], r["late_messages"])
+           for r in messages.late_message_report(spark, d).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in expected.items()}
