@@ -13,7 +13,7 @@ from tallyguard.operators.table_functions import (
     owner_filter,
 )
 from tallyguard.plans.snapshots import DEFAULT_AS_OF, HISTORY_COUNTERS, month_of_event, snapshot_filter
-from tallyguard.session import fresh_path, use_utc
+from tallyguard.session import cut_lineage, fresh_path, use_utc
 from tallyguard.sources import seeds as S
 from tallyguard.sources.sinks import materialize_table, point_view_at, quote_name
 from tallyguard.sources.staging import publish_staging_view
@@ -138,7 +138,7 @@ def _parsed_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the owner_labels seed into a typed table; quarantine the lines that do not parse."""
     use_utc(spark)
-    parsed = _parsed_seed(spark, data_dir).checkpoint()
+    parsed = cut_lineage(_parsed_seed(spark, data_dir))
     loaded = S.loaded_rows(parsed, S.OWNER_LABELS)
     materialize_table(loaded, SEED_TABLE, path=fresh_path(spark, "tables/seeds/owner_labels"))
     rejects = fresh_path(spark, "quarantine/seeds/owner_labels")

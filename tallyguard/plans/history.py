@@ -14,9 +14,9 @@ from tallyguard.operators import history as H
 from tallyguard.operators.checks import CounterCheck, check_counters, drift_report
 from tallyguard.operators.snapshot import control_snapshot
 from tallyguard.plans.snapshots import three_grain_spec
-from tallyguard.session import area_path, use_utc
+from tallyguard.session import area_path, cut_lineage, use_utc
 from tallyguard.sources.sinks import store_failures, write_version
-from tallyguard.sources.tables import read_table
+from tallyguard.sources.tables import read_table, spread
 
 RUN_AS_OF = "2026-12-31T02:00:00+00:00"
 CHECK_AS_OF = "2026-12-31T00:00:00+00:00"
@@ -136,7 +136,7 @@ def history_violations(spark: SparkSession, data_dir: str, as_of=CHECK_AS_OF, st
 
 def _validated_snapshot(spark: SparkSession, events: DataFrame, as_of) -> DataFrame:
     """The three-grain snapshot, materialized once and checked for usable keys."""
-    snapshot = control_snapshot(events, three_grain_spec(as_of), as_of).checkpoint()
+    snapshot = cut_lineage(control_snapshot(events, three_grain_spec(as_of), as_of))
     problems = H.snapshot_key_problems(snapshot).first()
     if problems["null_keys"] or problems["repeated_keys"]:
         raise ValueError(
@@ -161,7 +161,7 @@ def merge_snapshot(spark: SparkSession, history: DataFrame | None, events: DataF
 def history_merge(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -> DataFrame:
     """Merge today's three-grain snapshot into the stored history and switch readers to it."""
     use_utc(spark)
-    events = read_table(spark, data_dir, "member_events")
+    events = spread(read_table(spark, data_dir, "member_events"))
     merged = merge_snapshot(spark, read_history(spark, data_dir), events, as_of)
     path, _ = write_version(merged, "counter_history", HISTORY_VIEW)
     return spark.read.parquet(path)
@@ -175,7 +175,7 @@ def daily_control_refresh(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -
     audit result the same way.  The count is taken while writing.
     """
     use_utc(spark)
-    events = read_table(spark, data_dir, "member_events")
+    events = spread(read_table(spark, data_dir, "member_events"))
     merged = merge_snapshot(spark, read_history(spark, data_dir), events, as_of)
     history_path, _ = write_version(merged, "counter_history", HISTORY_VIEW)
     history = spark.read.parquet(history_path)
@@ -221,7 +221,7 @@ def history_replay(spark: SparkSession, data_dir: str, start: str = "2026-12-01"
         if _completed(spark, paths[i]):
             done = i
             break
-    events = read_table(spark, data_dir, "member_events")
+    events = spread(read_table(spark, data_dir, "member_events"))
     history = spark.read.parquet(paths[done]) if done >= 0 else None
     for i in range(done + 1, len(runs)):
         t = runs[i]

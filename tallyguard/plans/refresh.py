@@ -26,7 +26,7 @@ from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_earliest, asof_latest
 from tallyguard.operators.registry import event_eligible, parent_edges
 from tallyguard.plans.messages import request_models
-from tallyguard.session import use_utc
+from tallyguard.session import cut_lineage, use_utc
 from tallyguard.sources.streams import read_stream
 from tallyguard.sources.tables import read_table
 from tallyguard.streaming.batchlog import job_area
@@ -92,20 +92,20 @@ def expand_with_throttle(
     last = asof_latest(candidates, builds, "poll_time", "built_at", ["built_at"], keys=["name"], prefix="")
     hours = hours_between(F.col("poll_time"), F.col("built_at"))
     throttled = F.coalesce((F.col("min_hours") > 0) & (hours < F.col("min_hours")), F.lit(False))
-    status = last.select(
+    status = cut_lineage(last.select(
         "poll_time", "unique_id", "name",
         F.when(throttled, F.lit("throttled")).otherwise(F.lit("refresh")).alias("decision"),
         F.col("built_at").alias("last_success"),
-    ).checkpoint()
+    ))
 
-    level = requested.join(status, ["poll_time", "unique_id"]).withColumn("depth", F.lit(0)).checkpoint()
+    level = cut_lineage(requested.join(status, ["poll_time", "unique_id"]).withColumn("depth", F.lit(0)))
     levels = [level]
     seen = level.select("poll_time", "unique_id")
     depth = 0
     while depth < max_levels:
         depth += 1
         moving = level.where(F.col("decision") == F.lit("refresh"))
-        step = (
+        step = cut_lineage(
             moving.join(edges, moving["unique_id"] == edges["src"])
             .select("poll_time", F.col("dst").alias("unique_id"))
             .distinct()
@@ -113,12 +113,14 @@ def expand_with_throttle(
             .join(status, ["poll_time", "unique_id"])
             .select("poll_time", "unique_id", F.lit(None).cast("long").alias("messages"), "name", "decision",
                     "last_success", F.lit(depth).alias("depth"))
-        ).checkpoint()
+        )
         if step.isEmpty():
             break
         level = step
         levels.append(level)
         seen = seen.unionByName(level.select("poll_time", "unique_id"))
+        if depth % 8 == 0:
+            seen = cut_lineage(seen)
     out = levels[0]
     for more in levels[1:]:
         out = out.unionByName(more)

@@ -9,7 +9,7 @@ from tallyguard.functions.timefn import hours_between, instant_lit, seconds_betw
 from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_latest, interval_pairs
 from tallyguard.operators.registry import buildable, parent_edges, without_tag
-from tallyguard.session import area_path, use_utc
+from tallyguard.session import area_path, cut_lineage, use_utc
 from tallyguard.sources.tables import read_table
 
 THROTTLE_AS_OF = "2026-12-30T12:10:00+00:00"
@@ -194,7 +194,7 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         fresh = df
-    fresh = fresh.checkpoint()
+    fresh = cut_lineage(fresh)
     count = fresh.count()
     if count:
         fresh.write.mode("append").parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyguard.functions.timefn import as_instant, date_lit, hours_between, midnight_utc
 from tallyguard.operators.snapshot import SnapshotSpec, control_snapshot
 from tallyguard.session import use_utc
-from tallyguard.sources.tables import read_table
+from tallyguard.sources.tables import read_table, spread
 
 DEFAULT_AS_OF = "2026-12-31T00:00:00+00:00"
 
@@ -64,26 +64,26 @@ def custom_counter_spec(as_of) -> SnapshotSpec:
 def member_events_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Month and total cohort counters of member_events with exact distinct counts."""
     use_utc(spark)
-    return control_snapshot(read_table(spark, data_dir, "member_events"), month_total_spec(as_of), as_of)
+    return control_snapshot(spread(read_table(spark, data_dir, "member_events")), month_total_spec(as_of), as_of)
 
 
 def member_events_three_grains(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cohort counters of member_events at total, month and region-by-month grains."""
     use_utc(spark)
-    return control_snapshot(read_table(spark, data_dir, "member_events"), three_grain_spec(as_of), as_of)
+    return control_snapshot(spread(read_table(spark, data_dir, "member_events")), three_grain_spec(as_of), as_of)
 
 
 def member_events_custom_counters(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Month and total counters: rows, distinct clients, purchases, late rows, distinct owners."""
     use_utc(spark)
-    return control_snapshot(read_table(spark, data_dir, "member_events"), custom_counter_spec(as_of), as_of)
+    return control_snapshot(spread(read_table(spark, data_dir, "member_events")), custom_counter_spec(as_of), as_of)
 
 
 def member_events_approx_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Month and total counters with HyperLogLog++ distinct counts (1% standard error)."""
     use_utc(spark)
     spec = month_total_spec(as_of, approx_rsd=0.01)
-    return control_snapshot(read_table(spark, data_dir, "member_events"), spec, as_of)
+    return control_snapshot(spread(read_table(spark, data_dir, "member_events")), spec, as_of)
 
 
 # DuckDB statement for the month and total snapshot at 2026-12-31, over a view

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,3 +47,17 @@ def fresh_path(spark: SparkSession, area: str) -> str:
 def area_path(spark: SparkSession, area: str) -> str:
     """A stable path below the workspace, for state that outlives one run."""
     return f"{workspace(spark)}/{area}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame to the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint recomputes its input unless the input is cached,
+    so the frame is cached for the duration of the write.  The returned
+    frame reads the checkpoint files, which survive the loss of executors.
+    """
+    workspace(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
