@@ -26,13 +26,16 @@ def compare_tables(origin: DataFrame, rebuilt: DataFrame, table_name: str) -> Da
     in the copy and type changes are ignored.
     """
     missing = sorted(c for c in origin.columns if c not in set(rebuilt.columns))
-    o = table_totals(origin).select(F.col("rows").alias("o_rows"), F.col("bytes").alias("o_bytes"))
-    r = table_totals(rebuilt).select(F.col("rows").alias("r_rows"), F.col("bytes").alias("r_bytes"))
-    # Both sides are single-row aggregates; the join pairs those two rows.
-    paired = o.withColumn("__k", F.lit(1)).join(r.withColumn("__k", F.lit(1)), "__k")
-    return paired.select(
+    sides = table_totals(origin).withColumn("__sign", F.lit(1)).unionByName(
+        table_totals(rebuilt).withColumn("__sign", F.lit(-1))
+    )
+    # Two one-row aggregates folded into one row: origin counts minus rebuilt counts.
+    return sides.agg(
+        F.sum(F.col("rows") * F.col("__sign")).alias("row_diff"),
+        F.sum(F.col("bytes") * F.col("__sign")).alias("byte_diff"),
+    ).select(
         F.lit(table_name).alias("table_name"),
-        (F.col("o_rows") - F.col("r_rows")).alias("row_diff"),
-        (F.col("o_bytes") - F.col("r_bytes")).alias("byte_diff"),
+        F.col("row_diff").cast("long").alias("row_diff"),
+        F.col("byte_diff").cast("long").alias("byte_diff"),
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
     )
