@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyguard.functions.timefn import add_calendar_months, as_instant
 from tallyguard.operators import history as H
 from tallyguard.operators.checks import CounterCheck, check_counters, drift_report
+from tallyguard.operators.replay import replay_snapshots
 from tallyguard.operators.snapshot import control_snapshot
 from tallyguard.plans.snapshots import three_grain_spec
 from tallyguard.session import area_path, cut_lineage, use_utc
@@ -206,27 +207,40 @@ def _completed(spark: SparkSession, path: str) -> bool:
 def history_replay(spark: SparkSession, data_dir: str, start: str = "2026-12-01", end: str = "2026-12-31") -> DataFrame:
     """Rebuild a history from nothing by replaying daily runs over the rows loaded by each run.
 
-    Run ``t`` snapshots the member_events rows with ``loaded_at <= t`` and
-    merges the snapshot with retention.  The history after every run is
-    persisted, so a stopped replay resumes after its last finished run.
+    Run ``t`` snapshots the member_events rows with ``loaded_at <= t`` (and an
+    event day up to ``t``'s date) and merges the snapshot with retention.
+    The snapshots of all runs come from one scan (see
+    ``operators.replay``) and are persisted first; then the runs are merged
+    in order and the history after every run is persisted, so a stopped
+    replay resumes after its last finished run.
     """
     use_utc(spark)
     runs = replay_runs(start, end)
     key = hashlib.sha1(f"{data_dir}|{start}|{end}".encode()).hexdigest()[:16]
     base = area_path(spark, f"replay/{key}")
     paths = [f"{base}/run={t.strftime('%Y%m%dT%H%M')}" for t in runs]
+    snapshots_path = f"{base}/snapshots"
+
+    if not _completed(spark, snapshots_path):
+        spec = three_grain_spec(runs[0])
+        events = spread(read_table(spark, data_dir, "member_events"))
+        every_run = replay_snapshots(events, spec.groupings, spec.counters, spec.calc_columns, runs)
+        every_run.write.mode("overwrite").partitionBy("run_index").parquet(snapshots_path)
+    all_snapshots = spark.read.parquet(snapshots_path)
 
     done = -1
     for i in range(len(runs) - 1, -1, -1):
         if _completed(spark, paths[i]):
             done = i
             break
-    events = spread(read_table(spark, data_dir, "member_events"))
     history = spark.read.parquet(paths[done]) if done >= 0 else None
     for i in range(done + 1, len(runs)):
-        t = runs[i]
-        loaded = events.where(F.col("loaded_at") <= F.lit(t))
-        merged = merge_snapshot(spark, history, loaded, t)
+        snapshot = all_snapshots.where(F.col("run_index") == F.lit(i)).drop("run_index")
+        if history is None:
+            history = snapshot.limit(0).withColumns(
+                {"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp")}
+            )
+        merged = H.scd2_merge(history, snapshot, runs[i])
         merged.write.mode("overwrite").parquet(paths[i])
         history = spark.read.parquet(paths[i])
     return history
