@@ -164,7 +164,7 @@ def history_merge(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -> DataFr
     use_utc(spark)
     events = spread(read_table(spark, data_dir, "member_events"))
     merged = merge_snapshot(spark, read_history(spark, data_dir), events, as_of)
-    path, _ = write_version(merged, "counter_history", HISTORY_VIEW)
+    path = write_version(merged, "counter_history", HISTORY_VIEW)
     return spark.read.parquet(path)
 
 
@@ -178,7 +178,7 @@ def daily_control_refresh(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -
     use_utc(spark)
     events = spread(read_table(spark, data_dir, "member_events"))
     merged = merge_snapshot(spark, read_history(spark, data_dir), events, as_of)
-    history_path, _ = write_version(merged, "counter_history", HISTORY_VIEW)
+    history_path = write_version(merged, "counter_history", HISTORY_VIEW)
     history = spark.read.parquet(history_path)
     violations = check_counters(history, drift_checks(as_of), default_check())
     path, count = store_failures(violations, "audit/counter_checks", VIOLATIONS_VIEW)

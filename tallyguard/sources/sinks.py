@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.session import fresh_path
@@ -38,24 +38,14 @@ def point_view_at(spark: SparkSession, name: str, path: str) -> None:
     publish_view(spark, name, f"SELECT * FROM parquet.`{path}`")
 
 
-def write_version(df: DataFrame, area: str, view: str | None = None, observe: Sequence = ()) -> tuple[str, dict]:
-    """Write ``df`` to a fresh folder, then switch view ``view`` to it.
-
-    Returns the folder and the values of ``observe`` (aggregate columns
-    computed during the same write, such as a row count).
-    """
+def write_version(df: DataFrame, area: str, view: str | None = None) -> str:
+    """Write ``df`` to a fresh folder below the work folder, then switch view ``view`` to it."""
     spark = df.sparkSession
     path = fresh_path(spark, area)
-    metrics: dict = {}
-    if observe:
-        obs = Observation(area.replace("/", "_"))
-        df = df.observe(obs, *observe)
     df.write.mode("errorifexists").parquet(path)
-    if observe:
-        metrics = dict(obs.get)
     if view:
         point_view_at(spark, view, path)
-    return path, metrics
+    return path
 
 
 def cluster_rows(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -82,6 +72,9 @@ def materialize_table(df: DataFrame, name: str, cluster_by: Sequence[str] = (),
 
 
 def store_failures(df: DataFrame, area: str, view: str) -> tuple[str, int]:
-    """Persist a check's violating rows as the new audit result; returns its folder and row count."""
-    path, metrics = write_version(df, area, view, observe=[F.count(F.lit(1)).alias("rows")])
-    return path, int(metrics.get("rows", 0))
+    """Persist a check's violating rows as the new audit result; returns its folder and row count.
+
+    The count comes from the written files' footers, not from recomputing the checks.
+    """
+    path = write_version(df, area, view)
+    return path, df.sparkSession.read.parquet(path).count()
