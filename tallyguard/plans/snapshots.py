@@ -83,7 +83,8 @@ def member_events_approx_snapshot(spark: SparkSession, data_dir: str, as_of=DEFA
     """Month and total counters with HyperLogLog++ distinct counts (1% standard error)."""
     use_utc(spark)
     spec = month_total_spec(as_of, approx_rsd=0.01)
-    return control_snapshot(spread(read_table(spark, data_dir, "member_events")), spec, as_of)
+    # Sketch buffers are merged once per task, so fewer, larger tasks are cheaper here: no spread.
+    return control_snapshot(read_table(spark, data_dir, "member_events"), spec, as_of)
 
 
 # DuckDB statement for the month and total snapshot at 2026-12-31, over a view
