@@ -59,12 +59,18 @@ def cluster_rows(df: DataFrame, keys: Sequence[str], partitions: int | None = No
     return ranged.sortWithinPartitions(*cols)
 
 
-def materialize_table(df: DataFrame, name: str, cluster_by: Sequence[str] = (), path: str | None = None) -> None:
-    """Fully rebuild table ``name`` from ``df``, optionally clustered by keys."""
+def materialize_table(
+    df: DataFrame, name: str, cluster_by: Sequence[str] = (), path: str | None = None, files: int | None = None
+) -> None:
+    """Fully rebuild table ``name`` from ``df``, optionally clustered by keys.
+
+    Without ``files`` adaptive execution sizes the clustered partitions, so
+    files stay near the advisory partition size whatever the input size.
+    """
     spark = df.sparkSession
     ensure_schema(spark, name)
     if cluster_by:
-        df = cluster_rows(df, cluster_by)
+        df = cluster_rows(df, cluster_by, files)
     writer = df.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
