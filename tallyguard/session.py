@@ -55,9 +55,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A reliable checkpoint recomputes its input unless the input is cached,
     so the frame is cached for the duration of the write.  The returned
     frame reads the checkpoint files, which survive the loss of executors.
+    Frames with more partitions than the cluster has cores are merged down to
+    that many (without a shuffle), so small iterated frames do not write and
+    schedule hundreds of near-empty partitions per step.
     """
-    workspace(df.sparkSession)
-    cached = df.persist()
+    spark = df.sparkSession
+    workspace(spark)
+    cached = df.coalesce(max(1, spark.sparkContext.defaultParallelism)).persist()
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
