@@ -100,3 +100,12 @@ def test_first_run_and_new_cohorts_are_never_checked(spark):
     h = spark.createDataFrame(rows, SCHEMA)
     check = CounterCheck(label="total", ctl_values_list=("all_count",), all_not_zero=True)
     assert check_counters(h, [check]).count() == 0
+
+
+def test_check_order_does_not_matter(spark):
+    h = history(spark, [(p, c) for p, c, *_ in TABLE])
+    a = CounterCheck(label="total", ctl_values_list=("all_count",), all_diff_limit=0.1)
+    b = CounterCheck(label="total", limit_range={"all_count": (50, 200)})
+    one = sorted(map(repr, check_counters(h, [a, b]).collect()))
+    two = sorted(map(repr, check_counters(h, [b, a]).collect()))
+    assert one == two

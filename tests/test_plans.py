@@ -69,3 +69,15 @@ def test_orphan_plan_apply_drops_only_orphans(spark, tmp_path):
     names = {t.name for t in spark.catalog.listTables("mart")}
     assert "old_view" not in names and {"keep_me", "old_view_src"} <= names
     assert os.path.exists(tmp_path / "keep_me")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_no_declared_relation_reaches_the_drop_plan(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    declared = {
+        (r["catalog"].lower(), r["schema"].lower(), r["relation"].lower())
+        for r in project.declared_relations(spark, d).collect()
+    }
+    for r in project.orphan_cleanup_plan(spark, d).collect():
+        assert (r["catalog"].lower(), r["schema"].lower(), r["name"].lower()) not in declared
+        assert r["object_type"] in ("BASE TABLE", "VIEW", "EXTERNAL", "TABLE FUNCTION")
