@@ -18,6 +18,7 @@ from tallyguard.plans.snapshots import three_grain_spec
 from tallyguard.session import area_path, cut_lineage, use_utc
 from tallyguard.sources.sinks import store_failures, write_version
 from tallyguard.sources.tables import read_table, spread
+from tallyguard.streaming.batchlog import STATE_VERSION
 
 RUN_AS_OF = "2026-12-31T02:00:00+00:00"
 CHECK_AS_OF = "2026-12-31T00:00:00+00:00"
@@ -216,7 +217,7 @@ def history_replay(spark: SparkSession, data_dir: str, start: str = "2026-12-01"
     """
     use_utc(spark)
     runs = replay_runs(start, end)
-    key = hashlib.sha1(f"{data_dir}|{start}|{end}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{STATE_VERSION}|{data_dir}|{start}|{end}".encode()).hexdigest()[:16]
     base = area_path(spark, f"replay/{key}")
     paths = [f"{base}/run={t.strftime('%Y%m%dT%H%M')}" for t in runs]
     snapshots_path = f"{base}/snapshots"

@@ -13,9 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyguard.session import area_path
 
 
+# Bumped whenever the layout or meaning of persisted job state changes, so
+# a new release never resumes from state written by an older one.
+STATE_VERSION = "2"
+
+
 def job_area(spark: SparkSession, job: str, *identity: str) -> str:
     """Stable folder for a streaming job over given inputs: checkpoint plus outputs."""
-    key = hashlib.sha1("|".join(identity).encode()).hexdigest()[:16]
+    key = hashlib.sha1("|".join((STATE_VERSION, *identity)).encode()).hexdigest()[:16]
     return area_path(spark, f"streams/{job}/{key}")
 
 
