@@ -13,7 +13,7 @@ from tallyguard.operators.table_functions import (
     owner_filter,
 )
 from tallyguard.plans.snapshots import DEFAULT_AS_OF, HISTORY_COUNTERS, month_of_event, snapshot_filter
-from tallyguard.session import cut_lineage, fresh_path, use_utc
+from tallyguard.session import cut_lineage, fresh_path, labelled_jobs, use_utc
 from tallyguard.sources import seeds as S
 from tallyguard.sources.sinks import materialize_table, point_view_at, quote_name
 from tallyguard.sources.staging import publish_staging_view
@@ -125,8 +125,9 @@ def owner_table_publish(spark: SparkSession, data_dir: str, ids=OWNER_CALL_IDS)
     """Rebuild core_member_events clustered by region, republish its owner function, call it once."""
     use_utc(spark)
     location = fresh_path(spark, f"tables/{CORE_TABLE}")
-    materialize_table(_events(spark, data_dir), CORE_TABLE, cluster_by=["cluster_field"], path=location)
-    function = create_owner_function(spark, CORE_TABLE, OWNER_FUNCTION)
+    with labelled_jobs(spark, CORE_TABLE):
+        materialize_table(_events(spark, data_dir), CORE_TABLE, cluster_by=["cluster_field"], path=location)
+        function = create_owner_function(spark, CORE_TABLE, OWNER_FUNCTION)
     return call_owner_function(spark, function, list(ids))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+@contextmanager
+def labelled_jobs(spark: SparkSession, node: str | None = None, job_type: str = "dbt_process"):
+    """Tag every Spark job started inside the block for cost attribution.
+
+    The tags carry the same labels as the run-log cost report: a fixed job
+    type plus ``additional_info=<node>`` for a model build, or
+    ``node_id=internal`` for work that builds no model.  Jobs can then be
+    listed or cancelled by tag.
+    """
+    tags = [f"bq_job_type={job_type}", f"additional_info={node}" if node else "node_id=internal"]
+    for tag in tags:
+        spark.addTag(tag)
+    try:
+        yield tags
+    finally:
+        for tag in tags:
+            spark.removeTag(tag)

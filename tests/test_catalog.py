@@ -42,3 +42,14 @@ def test_versioned_write_switches_the_view_after_writing(spark):
     assert first != second
     assert spark.table("probe_schema.latest").count() == 5
     assert spark.read.parquet(first).count() == 2
+
+
+def test_labelled_jobs_tag_and_untag(spark):
+    from tallyguard.session import labelled_jobs
+
+    with labelled_jobs(spark, "core_member_events") as tags:
+        assert set(tags) <= spark.getTags()
+        assert "additional_info=core_member_events" in spark.getTags()
+    assert not set(tags) & spark.getTags()
+    with labelled_jobs(spark) as tags:
+        assert "node_id=internal" in spark.getTags()
