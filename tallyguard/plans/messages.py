@@ -9,7 +9,7 @@ from tallyguard.operators import messages as M
 from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_earliest
 from tallyguard.operators.registry import MANUAL_ONLY_TAG, NO_EVENT_REFRESH_TAG, without_tag
-from tallyguard.session import fresh_path, use_utc
+from tallyguard.session import cut_lineage, fresh_path, use_utc
 from tallyguard.sources.streams import read_stream
 from tallyguard.sources.tables import read_table
 from tallyguard.streaming.batchlog import job_area
@@ -33,6 +33,8 @@ def decode_change_messages(spark: SparkSession, data_dir: str, quarantine: bool
     use_utc(spark)
     decoded = M.decode(_messages(spark, data_dir).dropDuplicates(["message_id"]))
     if quarantine:
+        # Bodies are parsed once: the quarantine and the result both read the checkpoint.
+        decoded = cut_lineage(decoded)
         bad = decoded.where(F.col("status") != F.lit("ok")).select("message_id", "publish_time", "status", "data")
         bad.write.mode("errorifexists").parquet(fresh_path(spark, "quarantine/change_messages"))
     return decoded.drop("data")
