@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tallyguard.sources.sinks import store_failures, write_version
 from tallyguard.sources.tables import read_table, spread
 from tallyguard.streaming.batchlog import STATE_VERSION
 
+log = logging.getLogger(__name__)
+
 RUN_AS_OF = "2026-12-31T02:00:00+00:00"
 CHECK_AS_OF = "2026-12-31T00:00:00+00:00"
 POINT_IN_TIME = "2026-11-15T00:00:00+00:00"
@@ -183,7 +186,7 @@ def daily_control_refresh(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -
     history = spark.read.parquet(history_path)
     violations = check_counters(history, drift_checks(as_of), default_check())
     path, count = store_failures(violations, "audit/counter_checks", VIOLATIONS_VIEW)
-    spark.sparkContext.setJobDescription(f"daily control refresh: {count} violations")
+    log.warning("daily control refresh at %s: %d violations stored in %s", as_instant(as_of).isoformat(), count, path)
     return spark.read.parquet(path)
 
 
