@@ -387,3 +387,22 @@ SELECT row_id, min(valid_from) AS span_from,
        first(event_type) AS event_type
 FROM s GROUP BY row_id, span
 """
+
+# Rule breaks per cohort: several open versions, intersecting intervals, empty intervals,
+# stamps differing from valid_from, and a cohort key carrying several cohorts.
+HISTORY_INTEGRITY_AUDIT_SQL = """
+WITH h AS (SELECT *, row_number() OVER () AS vid FROM counter_history),
+ne AS (SELECT * FROM h WHERE valid_to IS NULL OR valid_to > valid_from),
+ov AS (
+  SELECT DISTINCT a.row_id, a.vid FROM ne a JOIN ne b ON a.row_id = b.row_id AND a.vid <> b.vid
+  WHERE a.valid_from < coalesce(b.valid_to, TIMESTAMPTZ 'infinity')
+    AND b.valid_from < coalesce(a.valid_to, TIMESTAMPTZ 'infinity')
+)
+SELECT row_id, 'multiple_open' AS problem, count(*) AS n FROM h WHERE valid_to IS NULL
+GROUP BY row_id HAVING count(*) > 1
+UNION ALL SELECT row_id, 'overlap', count(*) FROM ov GROUP BY row_id
+UNION ALL SELECT row_id, 'bad_interval', count(*) FROM h WHERE valid_to <= valid_from GROUP BY row_id
+UNION ALL SELECT row_id, 'stamp_mismatch', count(*) FROM h WHERE valid_from IS DISTINCT FROM updated_at GROUP BY row_id
+UNION ALL SELECT row_id, 'cohort_changed', count(*) FROM h GROUP BY row_id
+HAVING count(DISTINCT (label, row_cohort)) > 1
+"""

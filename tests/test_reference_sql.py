@@ -33,6 +33,7 @@ CASES = [
     (history.history_violations, history.CHECK_COUNTERS_SQL, HISTORY),
     (history.history_trend, history.COUNTER_TREND_BASELINE_SQL, HISTORY),
     (history.history_spans, history.HISTORY_CHANGE_POINTS_SQL, HISTORY),
+    (history.history_audit, history.HISTORY_INTEGRITY_AUDIT_SQL, HISTORY),
     (runlog.last_success, runlog.LAST_SUCCESS_SQL, RUNS),
     (runlog.throttle_decisions, runlog.THROTTLE_DECISIONS_SQL, RUNS),
     (runlog.full_refresh_selection, runlog.FULL_REFRESH_SELECTION_SQL, RUNS),
