@@ -55,6 +55,7 @@ def hot_keys(events: DataFrame, key: str = "client_id", top: int = 10) -> DataFr
     total = events.select(F.count(F.lit(1))).scalar()
     counts = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     best = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(top)
+    # The ranking window sees only the ``top`` rows kept above.
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(key).asc())))
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), key, "rows", (F.col("rows") / total.cast("double")).alias("share")
