@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import normalize
+from conftest import normalize, rows_of
 from tallyguard.operators.asof import asof_earliest, asof_latest, interval_pairs
 from tallyguard.plans import messages
 
@@ -178,3 +178,17 @@ def test_late_message_report_matches_landing_order_scan(spark, data_root, folder
     got = {(normalize(r["window_start"]), r["table_name"]): (r["late_rows"], r["late_messages"])
            for r in messages.late_message_report(spark, d).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in expected.items()}
+
+
+def test_streaming_snapshot_survives_a_restart_between_files(spark, tmp_path, sf0001):
+    """Rows land in two files; the second run resumes and the result equals the batch snapshot."""
+    from tallyguard.plans import events, snapshots
+
+    landing = tmp_path / "landing_events"
+    src = spark.read.parquet(os.path.join(sf0001, "member_events.parquet"))
+    first, second = src.randomSplit([0.6, 0.4], seed=11)
+    first.write.parquet(str(landing / "member_events.parquet"))
+    events.streaming_control_snapshot(spark, str(landing)).collect()
+    second.write.mode("append").parquet(str(landing / "member_events.parquet"))
+    streamed = rows_of(events.streaming_control_snapshot(spark, str(landing)))
+    assert streamed == rows_of(snapshots.member_events_three_grains(spark, sf0001))
