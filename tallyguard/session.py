@@ -23,18 +23,18 @@ def use_utc(spark: SparkSession) -> None:
 def workspace(spark: SparkSession) -> str:
     """The shared folder for checkpoints, history versions and audit tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  When the session names
-    none, a folder under the session's warehouse directory is used and
-    registered as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``, or else the folder that the
+    application gave to ``SparkContext.setCheckpointDir``.  When neither is
+    set, a folder under the session's warehouse directory is used and given
+    to the context, as the setting itself is fixed once a session runs.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not path and current:
+        path = current.rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own for each context
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = warehouse.rstrip("/") + "/_tallyguard_work"
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tallyguard_work"
+    if not current:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -56,13 +56,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A reliable checkpoint recomputes its input unless the input is cached,
     so the frame is cached for the duration of the write.  The returned
     frame reads the checkpoint files, which survive the loss of executors.
-    Frames with more partitions than the cluster has cores are merged down to
-    that many (without a shuffle), so small iterated frames do not write and
-    schedule hundreds of near-empty partitions per step.
     """
-    spark = df.sparkSession
-    workspace(spark)
-    cached = df.coalesce(max(1, spark.sparkContext.defaultParallelism)).persist()
+    workspace(df.sparkSession)
+    cached = df.persist()
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out

@@ -46,11 +46,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
+        # A folder of its own, so no run reads the stream or replay state of another.
+        .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
         .getOrCreate()
     )
-    # Use the cluster's shared checkpoint folder when the session names one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
