@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.llm.blocks import pair_blocks
 from tallyguard.llm.components import connected_components
 from tallyguard.llm.scratch import Scratch
 
@@ -140,18 +141,13 @@ def near_duplicate_vectors(
     for more in done[1:]:
         leaves = leaves.union(more)
     listed = leaves.groupBy("node", "label").agg(F.collect_set("leaf").alias("leaves"), F.collect_set(F.struct("leaf", "n")).alias("at"))
-    blocks = F.ceil(F.col("n") / leaf_size).cast("int")
     members = (
         listed.join(distinct, ["node", "label"])
         .withColumn("at", F.explode("at"))
         .select("node", "label", "vector", "copies", "leaves", "at.*")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("block_a", F.least("block", "other"))
-        .withColumn("block_b", F.greatest("block", "other"))
     )
     found = scratch.keep(
-        members.groupBy("label", "leaf", "block_a", "block_b").applyInPandas(
+        pair_blocks(members, "node", "n", leaf_size).groupBy("label", "leaf", "block_a", "block_b").applyInPandas(
             _link(threshold), f"node {types['node']}, links long, to {types['node']}"
         )
     )

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.llm.blocks import pair_blocks
 from tallyguard.llm.components import connected_components
 from tallyguard.llm.scratch import Scratch
 from tallyguard.llm.words import SPACE, mix, word_hashes
@@ -19,13 +20,10 @@ SIMILARITY_PERCENT = 75
 
 #: A signature has CHUNKS chunks of CHUNK_SYMBOLS symbols of SYMBOL_BITS bits; each chunk is one long.
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 11, 4, 14
-_LANE = SYMBOL_BITS + 1  # a free bit above each symbol, for counting differences
 _SYMBOL = (1 << SYMBOL_BITS) - 1
-_EVERY_LANE = sum(1 << (_LANE * j) for j in range(CHUNK_SYMBOLS))
 
-#: Symbols in which two signatures may differ. At the similarity of 0.75 a pair differs in 11 of 44 on
-#: average, and in more than 29 with a probability under 1e-8.
-MAX_DIFFERENCES = 29
+#: Sets under one key that are compared in one task at a time.
+BLOCK_SETS = 400
 
 _rng = np.random.default_rng(7)
 _XORS = _rng.integers(0, 1 << 63, (CHUNKS * CHUNK_SYMBOLS, 1), dtype=np.uint64)
@@ -55,7 +53,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     for at in range(0, len(hashes), 4096):
         np.minimum(least, ((hashes[at : at + 4096] ^ _XORS) * _FACTORS).min(axis=1), out=least)
     symbols = (least & np.uint64(_SYMBOL)).reshape(CHUNKS, CHUNK_SYMBOLS)
-    return (symbols << np.arange(0, _LANE * CHUNK_SYMBOLS, _LANE, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    return (symbols << np.arange(0, SYMBOL_BITS * CHUNK_SYMBOLS, SYMBOL_BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,21 +82,36 @@ def _join_keys() -> Column:
     """
     return F.array(
         *(
-            F.xxhash64(F.lit(c * CHUNK_SYMBOLS + j), F.col(name).bitwiseAND(F.lit(~(_SYMBOL << (_LANE * j)))))
+            F.xxhash64(F.lit(c * CHUNK_SYMBOLS + j), F.col(name).bitwiseAND(F.lit(~(_SYMBOL << (SYMBOL_BITS * j)))))
             for c, name in enumerate(_CHUNK_NAMES)
             for j in range(CHUNK_SYMBOLS)
         )
     )
 
 
-def _differences(left: str, right: str) -> Column:
-    """In how many symbols two signatures differ."""
-    full, tops = F.lit(_EVERY_LANE * _SYMBOL), F.lit(_EVERY_LANE << SYMBOL_BITS)
-    each = [
-        F.bit_count((F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")) + full).bitwiseAND(tops))
-        for name in _CHUNK_NAMES
-    ]
-    return sum(each[1:], each[0])
+def _join_components(members: pd.DataFrame) -> pd.DataFrame:
+    """Links between the components of the sets under one key: enough to join all that have any.
+
+    Each set outside the largest component is compared with all others at once.
+    """
+    nodes = members["node"].to_numpy()
+    _, groups = np.unique(members["component"].to_numpy(), return_inverse=True)
+    sizes = members["shingles"].map(len).to_numpy()
+    _, codes = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True)
+    ends = np.cumsum(sizes)
+    found = []
+    for k in np.argsort(np.bincount(groups)[groups], kind="stable"):
+        if (groups == np.bincount(groups).argmax())[k]:
+            continue
+        own = np.zeros(codes.max() + 1, np.int32)
+        own[codes[ends[k] - sizes[k] : ends[k]]] = 1
+        common = np.add.reduceat(own[codes], ends - sizes)
+        linked = (100 * common >= SIMILARITY_PERCENT * (sizes + sizes[k] - common)) & (groups != groups[k])
+        for group in np.unique(groups[linked]):
+            found.append((nodes[k], nodes[np.flatnonzero(linked & (groups == group))[0]]))
+            groups[groups == group] = groups[k]
+            linked &= groups != groups[k]
+    return pd.DataFrame(found, columns=["a", "b"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -121,9 +134,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal shingle sets are joined first, so only distinct sets are compared.
     Signatures that differ in few symbols share a key.  First each set is
     compared with the smallest id of each of its keys, which joins large
-    groups of copies in as many comparisons as they have rows.  Then only sets
-    under a common key that are still in different groups are compared.  Every
-    link is confirmed on the full sets.
+    groups of copies in as many comparisons as they have rows.  Then the sets
+    under a common key are compared where they are still in different groups,
+    in blocks, and only links that join groups are kept.  Every link is
+    confirmed on the full sets.
+
+    Two sets at the similarity of 0.75 have no key in common with a probability
+    of 4e-7.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "minhash")
@@ -154,21 +171,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = connected_components(links, scratch)
 
     placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = scratch.keep(
-        placed.where("node > first").join(apart.where("low < high").select("key"), "key", "left_semi").join(nodes, "node")
+    apart = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where("low < high")
     )
+    # Half of each hash is enough to find the links, which the full sets then confirm.
+    short = sets.select("node", F.transform("shingles", lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("shingles"))
+    members = placed.join(apart.select("key", "n"), "key").select("key", "n", "node", "component").join(short, "node")
     more = (
-        open_rows.alias("x")
-        .join(open_rows.alias("y"), "key")
-        .where("x.component < y.component")
-        .where(f"100 * least(x.n_shingles, y.n_shingles) >= {SIMILARITY_PERCENT} * greatest(x.n_shingles, y.n_shingles)")
-        .where(_differences("x", "y") <= MAX_DIFFERENCES)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
+        pair_blocks(members, "node", "n", BLOCK_SETS)
+        .groupBy("key", "block_a", "block_b")
+        .applyInPandas(_join_components, f"a {id_type}, b {id_type}")
     )
     same_sets = sized.join(nodes.select("set_key", "node"), "set_key").where("id > node").select("id", "node")
-    found = connected_components(same_sets.union(grouped).union(_verified(more, sets)), scratch)
+    found = connected_components(same_sets.union(grouped).union(_verified(more.distinct(), sets)), scratch)
     return (
         signed.join(found.toDF("id", "component_id"), "id", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
