@@ -16,6 +16,9 @@ from tallyguard.llm.scratch import Scratch
 #: Directions made for each tree. A leaf that is still large after so many splits is compared in blocks.
 MAX_LEVELS = 40
 
+#: A half that keeps more than this share of its leaf is not split further: its vectors are too much alike.
+MAX_KEPT_SHARE = 0.75
+
 
 def _directions(dimensions: int, trees: int) -> np.ndarray:
     """Random unit vectors, one for each tree and level."""
@@ -113,7 +116,7 @@ def near_duplicate_vectors(
         _project(trees), f"node {types['node']}, label {types['label']}, tree int, places array<float>"
     )
     # A leaf's number holds its tree, then a bit for each level after a leading one.
-    growing = scratch.keep(placed.withColumn("leaf", F.expr("shiftleft(bigint(tree), 48) + 1")).drop("tree"))
+    growing = scratch.keep(placed.withColumn("leaf", F.expr("shiftleft(bigint(tree), 48) + 1")).drop("tree").withColumn("parent_n", F.lit(None).cast("long")))
     dimensions = F.size("vector")
     margin = (2 - 2 * threshold) ** 0.5
     half_width = distinct.select((margin / F.sqrt(F.max(dimensions))).alias("half_width"))
@@ -125,14 +128,15 @@ def near_duplicate_vectors(
         sizes = growing.groupBy(*leaf_key).agg(F.count("*").alias("n"), F.percentile_approx(place, 0.5, 200).alias("cut"))
         sized = scratch.keep(growing.join(sizes, leaf_key))
         scratch.drop(growing)
-        done.append(sized.where(F.col("n") <= leaf_size).select("node", "label", "leaf", "n"))
-        large = sized.where(F.col("n") > leaf_size)
+        ended = (F.col("n") <= leaf_size) | F.coalesce(F.col("n") > MAX_KEPT_SHARE * F.col("parent_n"), F.lit(False))
+        done.append(sized.where(ended).select("node", "label", "leaf", "n"))
+        large = sized.where(~ended)
         if large.isEmpty():
             break
         path = F.expr("shiftleft(leaf & 281474976710655, 1)") + F.expr("shiftleft(shiftright(leaf, 48), 48)")
         sides = F.array(F.when(place <= F.col("cut") + width, path), F.when(place >= F.col("cut") - width, path + 1))
         growing = scratch.keep(
-            large.withColumn("leaf", F.explode(F.array_compact(sides))).select("node", "label", "places", "leaf")
+            large.withColumn("leaf", F.explode(F.array_compact(sides))).select("node", "label", "places", "leaf", F.col("n").alias("parent_n"))
         )
     else:
         done.append(growing.join(growing.groupBy(*leaf_key).agg(F.count("*").alias("n")), leaf_key).select("node", "label", "leaf", "n"))

@@ -98,19 +98,24 @@ def _join_components(members: pd.DataFrame) -> pd.DataFrame:
     _, groups = np.unique(members["component"].to_numpy(), return_inverse=True)
     sizes = members["shingles"].map(len).to_numpy()
     _, codes = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True)
-    ends = np.cumsum(sizes)
+    starts = np.cumsum(sizes) - sizes
+    own = np.zeros(codes.max() + 1, np.int16)
+    counts = np.bincount(groups)
+    largest = counts.argmax()
     found = []
-    for k in np.argsort(np.bincount(groups)[groups], kind="stable"):
-        if (groups == np.bincount(groups).argmax())[k]:
+    for k in np.argsort(counts[groups], kind="stable"):
+        if groups[k] == largest:
             continue
-        own = np.zeros(codes.max() + 1, np.int32)
-        own[codes[ends[k] - sizes[k] : ends[k]]] = 1
-        common = np.add.reduceat(own[codes], ends - sizes)
-        linked = (100 * common >= SIMILARITY_PERCENT * (sizes + sizes[k] - common)) & (groups != groups[k])
-        for group in np.unique(groups[linked]):
-            found.append((nodes[k], nodes[np.flatnonzero(linked & (groups == group))[0]]))
-            groups[groups == group] = groups[k]
-            linked &= groups != groups[k]
+        mine = codes[starts[k] : starts[k] + sizes[k]]
+        own[mine] = 1
+        common = np.add.reduceat(own[codes], starts, dtype=np.int32)
+        own[mine] = 0
+        linked = np.flatnonzero((100 * common >= SIMILARITY_PERCENT * (sizes + sizes[k] - common)) & (groups != groups[k]))
+        for other in linked:
+            if groups[other] != groups[k]:
+                found.append((nodes[k], nodes[other]))
+                groups[groups == groups[other]] = groups[k]
+                largest = np.bincount(groups).argmax()
     return pd.DataFrame(found, columns=["a", "b"])
 
 
