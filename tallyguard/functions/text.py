@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 
 def body_text(data: Column) -> Column:
-    """Bytes reinterpreted as text without validation (checked by ``is_utf8``)."""
+    """Bytes reinterpreted as text without validation (checked by ``body_status``)."""
     return data.cast("string")
 
 
-def is_utf8(data: Column) -> Column:
-    """Whether bytes are valid UTF-8."""
-    return F.is_valid_utf8(body_text(data))
-
-
 def is_json(text: Column) -> Column:
-    """Whether text parses as one JSON value (empty text does not)."""
-    return F.try_parse_json(text).isNotNull()
+    """Whether text is exactly one JSON value (empty text is not).
+
+    The parser ignores what follows a complete value.  So the text is parsed as
+    the first of two array elements, and the second, its own hash, must be found.
+    """
+    mark = F.md5(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == mark, F.lit(False))
 
 
 def body_status(data: Column) -> Column:

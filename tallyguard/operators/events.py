@@ -14,16 +14,15 @@ LATE_AFTER_HOURS = 48.0
 def latest_copies(events: DataFrame, key: str = "event_id", loaded: str = "loaded_at") -> DataFrame:
     """Keep the latest loaded copy of each event, each distinct row once.
 
-    Exact repeats collapse first (map-side, so a heavily repeated row costs
-    one record per task); then rows of a key older than its latest load are
-    dropped through a grouped maximum and a semi join.  Rows without a key
-    are kept, each distinct row once.
+    The latest load of each key comes from those two columns alone.  Full rows
+    are shuffled once, for the semi join that drops older ones; exact repeats
+    then lie together already.  Rows without a key are kept, each distinct
+    row once.
     """
-    distinct_rows = events.distinct()
-    keyed = distinct_rows.where(F.col(key).isNotNull())
+    keyed = events.where(F.col(key).isNotNull())
     latest = keyed.groupBy(key).agg(F.max(loaded).alias(loaded))
-    kept = keyed.join(latest, [key, loaded], "left_semi").select(*events.columns)
-    return kept.unionByName(distinct_rows.where(F.col(key).isNull()))
+    kept = keyed.join(latest, [key, loaded], "left_semi").select(*events.columns).distinct()
+    return kept.unionByName(events.where(F.col(key).isNull()).distinct())
 
 
 def delay_hours() -> Column:

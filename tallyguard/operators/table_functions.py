@@ -41,7 +41,7 @@ def owner_filter(df: DataFrame, ids: Sequence[str | None] | None, column: str =
     if len(owners) <= IN_LIST_LIMIT:
         return df.where(F.col(column).isin(*[bytearray(o) for o in owners]))
     keys = df.sparkSession.createDataFrame([(bytearray(o),) for o in owners], f"{column} binary")
-    return df.join(keys, column, "left_semi")
+    return df.join(keys, column, "left_semi").select(df.columns)
 
 
 def create_table_function(spark: SparkSession, name: str, arguments: str, query: str) -> None:

@@ -36,11 +36,11 @@ PLAN_COLUMNS = ["poll_time", "unique_id", "name", "depth", "decision", "last_suc
 
 
 def open_polls(requests: DataFrame, workflow_runs: DataFrame) -> DataFrame:
-    """Hourly poll times from the first request on, with whether a full run held each back."""
-    span = requests.agg(F.min("poll_time").alias("first"), F.max("poll_time").alias("last"))
-    grid = span.select(
-        F.explode(F.sequence("first", F.col("last") + F.expr("INTERVAL 2 DAYS"), F.expr("INTERVAL 1 HOUR"))).alias("poll")
-    )
+    """Hourly poll times that no full run held back, from the first request to the last end of a run."""
+    ended = workflow_runs.where(F.col("workflow") == F.lit(R.FULL_WORKFLOW)).agg(F.max("end_date").alias("ended"))
+    span = requests.agg(F.min("poll_time").alias("first"), F.max("poll_time").alias("last")).join(ended)
+    until = F.greatest("last", "ended") + F.expr("INTERVAL 1 HOUR")
+    grid = span.select(F.explode(F.sequence("first", until, F.expr("INTERVAL 1 HOUR"))).alias("poll"))
     full = workflow_runs.where(F.col("workflow") == F.lit(R.FULL_WORKFLOW)).select(
         F.col("run_id").alias("full_run_id"), F.col("execution_date").alias("full_execution_date"),
         "start_date", "end_date", "state",
@@ -55,14 +55,16 @@ def open_polls(requests: DataFrame, workflow_runs: DataFrame) -> DataFrame:
 
 
 def gate_requests(requests: DataFrame, workflow_runs: DataFrame) -> DataFrame:
-    """Move every request to the first open poll at or after its own; unmatched ones stay pending."""
+    """Move every request to the first open poll at or after its own.
+
+    ``pending`` marks requests that no open poll has served yet; they keep their own poll.
+    """
     moved = asof_earliest(requests, open_polls(requests, workflow_runs), "poll_time", "open_poll", ["open_poll"], prefix="")
-    return moved.groupBy(F.col("open_poll").alias("poll_time"), "name").agg(F.sum("messages").alias("messages"))
+    poll, pending = F.coalesce("open_poll", "poll_time").alias("poll_time"), F.col("open_poll").isNull().alias("pending")
+    return moved.groupBy(poll, "name", pending).agg(F.sum("messages").alias("messages"))
 
 
-def expand_with_throttle(
-    requests: DataFrame, registry: DataFrame, task_runs: DataFrame, max_levels: int = 1000
-) -> DataFrame:
+def expand_with_throttle(requests: DataFrame, registry: DataFrame, task_runs: DataFrame) -> DataFrame:
     """Walk down from each poll's requested models, throttling nodes built too recently.
 
     First every node a poll could reach is found by joining the requests
@@ -102,7 +104,7 @@ def expand_with_throttle(
     levels = [level]
     seen = level.select("poll_time", "unique_id")
     depth = 0
-    while depth < max_levels:
+    while True:
         depth += 1
         moving = level.where(F.col("decision") == F.lit("refresh"))
         step = cut_lineage(
@@ -131,13 +133,21 @@ def event_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly event job over every landed message: gated, throttled and expanded refresh list.
 
     Columns: poll_time, unique_id, name, depth (edges from a requested
-    model), decision (``refresh`` or ``throttled``), last_success (latest
-    successful event build before the poll) and messages (for requested
-    models).  Requests not yet served by an open poll are left out.
+    model), decision (``refresh``, ``throttled`` or ``pending``), last_success
+    (latest successful event build before the poll) and messages (for
+    requested models).  A pending request still waits for a full refresh to
+    end; it has the poll in which it came, and nothing below it is listed.
     """
     use_utc(spark)
     registry = read_table(spark, data_dir, "model_registry")
     stream = read_stream(spark, data_dir, "change_messages")
     requests = stream_change_requests(spark, stream, request_models(registry), job_area(spark, "change_requests", data_dir))
-    gated = gate_requests(requests, read_table(spark, data_dir, "workflow_runs")).where(F.col("poll_time").isNotNull())
-    return expand_with_throttle(gated, registry, read_table(spark, data_dir, "task_runs"))
+    gated = cut_lineage(gate_requests(requests, read_table(spark, data_dir, "workflow_runs")))
+    served = expand_with_throttle(gated.where("not pending"), registry, read_table(spark, data_dir, "task_runs"))
+    waiting = gated.where("pending").join(registry.where(event_eligible()).select("unique_id", "name"), "name")
+    return served.unionByName(
+        waiting.select(
+            "poll_time", "unique_id", "name", F.lit(0).alias("depth"), F.lit("pending").alias("decision"),
+            F.lit(None).cast("timestamp").alias("last_success"), "messages",
+        )
+    )

@@ -107,7 +107,8 @@ def unused_models(spark: SparkSession, data_dir: str, as_of=UNUSED_AS_OF, days:
     """Buildable models with no dependants and no successful build in the last ``days`` days."""
     use_utc(spark)
     registry = read_table(spark, data_dir, "model_registry")
-    used = registry.select(F.explode("depends_on").alias("unique_id")).distinct()
+    uses = registry.select(F.col("unique_id").alias("user"), F.explode("depends_on").alias("unique_id"))
+    used = uses.where(F.col("user") != F.col("unique_id")).select("unique_id").distinct()
     candidates = registry.where(
         (F.col("resource_type") == F.lit("model")) & (F.col("materialized") != F.lit("ephemeral"))
     ).join(used, "unique_id", "left_anti")

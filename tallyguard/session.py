@@ -15,8 +15,10 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 
     All stamps in the monitored tables are UTC instants; dates of instants,
-    month truncation and text renderings are defined in UTC.
+    month truncation and text renderings are defined in UTC.  JSON bodies may
+    repeat a key, so the parser has to accept that too.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

@@ -1,8 +1,8 @@
-"""Seed files: comma-delimited text loaded into typed tables, bad lines quarantined.
+"""Seed files: delimited text loaded into typed tables, bad lines quarantined.
 
 Seeds arrive as raw lines (``seed_name``, ``line_no``, ``line``), so parsing
 stays row-local and runs in parallel; a bad line never fails the load.
-Line 1 is the header.  Fields split on commas outside double quotes; a
+Line 1 is the header.  Fields split on the delimiter outside double quotes; a
 quoted field loses its quotes (a doubled quote inside stands for one quote);
 nothing is trimmed; an empty field is null.
 """
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Commas that are not inside a double-quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands in a field of its own after the line's last one, which shows how many fields the line has.
+END_MARK = "\x01"
 INTEGER = r"^-?[0-9]+$"
 BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -31,12 +31,6 @@ class SeedColumn:
     reason: str | None = None
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substr(field, F.lit(2), F.length(field) - F.lit(2))
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _typed(raw: Column, column: SeedColumn) -> tuple[Column, Column]:
     """(value, ok) for one field; an empty field is a valid null."""
     empty = raw.isNull()
@@ -51,7 +45,7 @@ def _typed(raw: Column, column: SeedColumn) -> tuple[Column, Column]:
     return value, empty | value.isNotNull()
 
 
-def parse_seed(lines: DataFrame, columns: Sequence[SeedColumn]) -> DataFrame:
+def parse_seed(lines: DataFrame, columns: Sequence[SeedColumn], delimiter: str = ",") -> DataFrame:
     """Parse raw seed lines into typed columns plus ``reason`` (null when the line loads).
 
     Reasons, first applying: ``field_count`` (not exactly one field per
@@ -59,13 +53,16 @@ def parse_seed(lines: DataFrame, columns: Sequence[SeedColumn]) -> DataFrame:
     (line 1) and blank lines are dropped.
     """
     body = lines.where((F.col("line_no") != F.lit(1)) & ~F.col("line").rlike(r"^\s*$"))
-    fields = F.split(F.col("line"), FIELD_SPLIT, -1)
-    parsed = body.withColumn("__fields", fields)
     n = len(columns)
-    reason = F.when(F.size("__fields") != F.lit(n), F.lit("field_count"))
+    options = {"sep": delimiter, "quote": '"', "escape": '"', "maxCharsPerColumn": "-1"}
+    schema = ", ".join(f"f{i} string" for i in range(n + 2))
+    fields = F.from_csv(F.concat("line", F.lit(delimiter + END_MARK)), schema, options)
+    parsed = body.withColumn("__fields", fields)
+    complete = F.coalesce(F.col(f"__fields.f{n}") == F.lit(END_MARK), F.lit(False)) & F.col(f"__fields.f{n + 1}").isNull()
+    reason = F.when(~complete, F.lit("field_count"))
     values = {}
     for i, column in enumerate(columns):
-        raw = _unquote(F.col("__fields")[i])
+        raw = F.col(f"__fields.f{i}")
         raw = F.when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
         value, ok = _typed(raw, column)
         values[column.name] = value

@@ -51,11 +51,16 @@ def write_version(df: DataFrame, area: str, view: str | None = None) -> str:
 def cluster_rows(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Co-locate rows by key: range-partition on the keys and sort each partition.
 
+    A hash of the row comes after the keys, so the rows of one frequent key
+    spread over as many partitions as they fill.
+
     Files then hold narrow key ranges, so Parquet min/max statistics let
     filters on the keys skip row groups and files.
     """
     cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    hashable = [f.name for f in df.schema if "map<" not in f.dataType.simpleString()]
+    order = [*cols, F.xxhash64(*hashable)]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     return ranged.sortWithinPartitions(*cols)
 
 

@@ -22,18 +22,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scan_relation(spark: SparkSession, name: str) -> DataFrame:
     """Scan a relation registered in the session catalog (table or view)."""
     return spark.table(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores before CPU-heavy work, when it has fewer partitions.
-
-    A dataset stored as a few large row groups scans in a few tasks; the
-    expansion and partial aggregation that follow would then run on a few
-    cores.  A round-robin repartition of the pruned columns fixes that.  Scans
-    that already have enough partitions (the usual case for large inputs)
-    are returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

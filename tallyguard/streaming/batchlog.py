@@ -53,27 +53,19 @@ def run_available(
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now, batch by batch, then stop.
 
-    Stateful streams fix their number of state partitions when the
-    checkpoint is created; it defaults to twice the cluster's cores rather
-    than the batch shuffle setting.  Restarts keep the checkpointed number.
+    A stateful stream keeps the number of state partitions that
+    ``spark.sql.shuffle.partitions`` had when its checkpoint was created, so
+    set it for the state's final size before the first run.
     """
-    spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or 2 * spark.sparkContext.defaultParallelism))
-    try:
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(handler)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(key, before)
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return query

@@ -53,3 +53,23 @@ def test_labelled_jobs_tag_and_untag(spark):
     assert not set(tags) & spark.getTags()
     with labelled_jobs(spark) as tags:
         assert "node_id=internal" in spark.getTags()
+
+
+def test_catalog_scan_tells_scalar_from_table_functions(spark):
+    from tallyguard.sources.catalog import scan_catalog
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS kinds")
+    spark.sql("CREATE OR REPLACE FUNCTION kinds.is_it_true(x INT) RETURNS BOOLEAN RETURN x = 1 OR true")
+    spark.sql("CREATE OR REPLACE FUNCTION kinds.few(x INT) RETURNS TABLE RETURN SELECT x AS y")
+    found = {r["name"]: r["object_type"] for r in scan_catalog(spark, ["kinds"]).collect()}
+    assert found == {"is_it_true": "FUNCTION", "few": "TABLE FUNCTION"}
+
+
+def test_clustered_rows_split_a_frequent_key(spark):
+    from pyspark.sql import functions as F
+
+    from tallyguard.sources.sinks import cluster_rows
+
+    df = spark.range(4000).select(F.lit("north").alias("region"), "id")
+    sizes = cluster_rows(df, ["region"], 8).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 1000

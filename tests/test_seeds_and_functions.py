@@ -152,3 +152,36 @@ def test_owner_table_function(spark, tmp_path, ids, expected):
     function = create_owner_function(spark, "owner_fixture")
     assert function == "tf_owner_fixture"
     assert sorted(r["id"] for r in call_owner_function(spark, function, ids).collect()) == expected
+
+
+def test_seed_lines_with_thousands_of_quoted_fields_are_rejected(spark):
+    # Made-up lines: one with far too many quoted pairs, one with another delimiter.
+    rows = [("s", 2, ",".join(['"a"'] * 20000)), ("s", 3, '7,QQ==,"x, ""y""",2026-01-02')]
+    parsed = seeds.parse_seed(spark.createDataFrame(rows, "seed_name string, line_no long, line string"), seeds.OWNER_LABELS)
+    found = {r["line_no"]: (r["reason"], r["label"]) for r in parsed.collect()}
+    assert found[2][0] == "field_count"
+    assert found[3] == (None, 'x, "y"')
+    other = spark.createDataFrame([("s", 2, "7;QQ==;x,y;2026-01-02")], "seed_name string, line_no long, line string")
+    assert seeds.parse_seed(other, seeds.OWNER_LABELS, delimiter=";").first()["label"] == "x,y"
+
+
+def test_only_one_whole_json_value_is_json(spark):
+    from pyspark.sql import functions as F
+
+    from tallyguard.functions.text import is_json
+    from tallyguard.session import use_utc
+
+    use_utc(spark)
+    cases = {"{}": True, '{"a":1,"a":2}': True, "1": True, "{} garbage": False, "{}{}": False, "1 2": False, "1,2": False, "": False, "1]": False}
+    df = spark.createDataFrame([(k,) for k in cases], "body string")
+    assert {r[0]: r[1] for r in df.select("body", is_json(F.col("body"))).collect()} == cases
+
+
+def test_long_and_short_owner_lists_return_the_same_columns(spark):
+    from tallyguard.operators.table_functions import IN_LIST_LIMIT, owner_filter
+
+    df = spark.createDataFrame([(1, bytearray(b"\x00\x01"), "x")], "a int, data_owner_id binary, b string")
+    ids = [f"{i:04x}" for i in range(IN_LIST_LIMIT + 1)]
+    short, long = owner_filter(df, ids[:-1]), owner_filter(df, ids)
+    assert short.columns == long.columns == df.columns
+    assert short.collect() == long.collect() == df.collect()
