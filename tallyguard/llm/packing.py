@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ GROUPS = 100
 LARGE_SHARE = 1 / 3
 
 #: Distinct words whose ids a task remembers at once.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 
 #: Parts in which the pieces of one length are numbered, so that a frequent length is no single task's work.
 NUMBERING_PARTS = 1024
@@ -35,19 +36,19 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        end = np.array([end_id], "<u4").tobytes()
+        end = struct.pack("<I", end_id)
         known: dict[bytes, bytes] = {}
         for batch in batches:
             ids_of = iter(batch["id"])
             rows = []
             for some in in_blocks([text or "" for text in batch["text"]]):
-                # The tokenizer never joins across white space, so each word is encoded once.
-                split = [text.encode("utf-8", "replace").split() for text in some]
+                # The tokenizer lower-cases texts and never joins across white space, so each word is encoded once.
+                split = [text.encode("utf-8", "replace").lower().split() for text in some]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 new = list(set().union(*split).difference(known))
                 encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+                known.update((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in zip(new, (e.ids for e in encoded)))
                 for words in split:
                     ids, doc = b"".join([*map(known.__getitem__, words), end]), next(ids_of)
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
