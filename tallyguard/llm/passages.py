@@ -60,9 +60,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = texts.schema["id"].dataType.simpleString()
     hashed = scratch.keep(texts.mapInPandas(_hash_spans, f"id {id_type}, digest binary, first int, last int"))
     place = F.struct("id", "first")
-    repeated = (
-        hashed.groupBy("digest").agg(F.min(place).alias("source"), F.max(place).alias("final")).where("source < final")
-    )
+    # Written first, so that the join below deals out both sides and Spark can split a frequent passage.
+    places = hashed.groupBy("digest").agg(F.min(place).alias("source"), F.max(place).alias("final"))
+    repeated = scratch.keep(places.where("source < final"))
     covered = hashed.join(repeated.select("digest", "source"), "digest").where(F.struct("id", "first") > F.col("source"))
     runs = covered.groupBy("id", "first").agg(F.max("last").alias("last"), F.min("source.id").alias("source_id"))
     merged = runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "last", "source_id"))).alias("runs"))
