@@ -64,7 +64,8 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, as_of, retention_months:
     * An open version whose key is absent from the snapshot is closed at
       ``as_of`` (hard delete); a returning key later opens a new version.
     * An open version stamped at or after ``as_of`` stays, and the snapshot
-      row is not added again, so repeating a run changes nothing.
+      row is not added again, so repeating a run changes nothing.  An open
+      version newer than ``as_of`` is never closed.
     * Closed versions are kept as they are, then retention removes those
       closed before the cutoff.  Counters new to the snapshot are null in
       older versions.
@@ -77,7 +78,8 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, as_of, retention_months:
 
     snapshot_keys = snapshot.select(KEY).withColumn("__in_snapshot", F.lit(True))
     open_now = open_versions.join(snapshot_keys, KEY, "left")
-    closes = F.col("__in_snapshot").isNull() | (F.col("updated_at") < run)
+    vanished = F.col("__in_snapshot").isNull() & F.coalesce(F.col("updated_at") <= run, F.lit(True))
+    closes = vanished | (F.col("updated_at") < run)
     open_out = open_now.withColumn(
         "valid_to", F.when(closes, run).otherwise(F.lit(None).cast("timestamp"))
     ).drop("__in_snapshot")

@@ -16,6 +16,7 @@ therefore pre-aggregated per task and never gathered into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -43,7 +44,9 @@ class SnapshotSpec:
     exact distinct non-null count of that column.  ``calc_columns`` also
     derives dimensions (for example a month from a date) before grouping.
     ``filters`` are ANDed, each as its own predicate.  ``approx_rsd`` switches
-    distinct counters to HyperLogLog++ with that relative standard deviation.
+    distinct counters to estimates with that relative standard deviation.
+    When no counter is an aggregate of its own, rows are then read into
+    sketches once, at the finest grain, and coarser grains merge the sketches.
     """
 
     groupings: Mapping[str, Sequence[str]]
@@ -95,6 +98,21 @@ def _aggregates(spec: SnapshotSpec) -> list[Column]:
     return aggs
 
 
+def _merged_sketches(prepared: DataFrame, spec: SnapshotSpec, sets: list[list[str]], dims: list[str]) -> DataFrame:
+    """Row counts and estimated distinct counts of every grouping set, from one sketch per value of all dimensions."""
+    log_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / spec.approx_rsd))))
+    hashed = {c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in spec.counters}
+    finest = prepared.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *(F.hll_sketch_agg(value, log_registers).alias(f"__sketch{i}") for i, value in enumerate(hashed.values())),
+    )
+    return finest.groupingSets(sets, *dims).agg(
+        F.sum("__n").alias(COUNT_COLUMN),
+        *(F.hll_sketch_estimate(F.hll_union_agg(f"__sketch{i}")).alias(c) for i, c in enumerate(hashed)),
+        F.grouping_id(*dims).cast("long").alias("__gid"),
+    )
+
+
 def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
     """Cohort counters of ``df`` at every grain of ``spec``, stamped ``as_of``.
 
@@ -122,7 +140,9 @@ def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
     masks = _label_masks(spec)
     sets = [[tmp[d] for d in own] for own in spec.groupings.values()]
 
-    if tmp_cols:
+    if tmp_cols and spec.approx_rsd is not None and not set(spec.counters) & set(spec.calc_columns):
+        grouped = _merged_sketches(prepared, spec, sets, tmp_cols)
+    elif tmp_cols:
         grouped = prepared.groupingSets(sets, *tmp_cols).agg(
             *aggs, F.grouping_id(*tmp_cols).cast("long").alias("__gid")
         )

@@ -10,15 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.functions.timefn import add_calendar_months, as_instant
+from tallyguard.functions.timefn import add_calendar_months, as_instant, instant_lit
 from tallyguard.operators import history as H
 from tallyguard.operators.checks import CounterCheck, check_counters, drift_report
 from tallyguard.operators.replay import replay_snapshots
 from tallyguard.operators.snapshot import control_snapshot
 from tallyguard.plans.snapshots import three_grain_spec
 from tallyguard.session import area_path, cut_lineage, use_utc
-from tallyguard.sources.sinks import store_failures, write_version
-from tallyguard.sources.tables import read_table
+from tallyguard.sources.sinks import log_version, logged_version, store_failures, write_version
+from tallyguard.sources.tables import files_key, read_table
 from tallyguard.streaming.batchlog import STATE_VERSION
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,27 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "counter_history")
 
 
+def _history_area(spark: SparkSession, data_dir: str) -> str:
+    return f"counter_history/{files_key(spark, data_dir, 'counter_history')}"
+
+
+def latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that the last run wrote; before the first run, the one in the data folder.
+
+    Replacing the data folder's history starts anew from it.
+    """
+    path = logged_version(spark, _history_area(spark, data_dir))
+    return spark.read.parquet(path) if path else read_history(spark, data_dir)
+
+
+def write_history(spark: SparkSession, data_dir: str, merged: DataFrame) -> DataFrame:
+    """Write a merged history to a new folder, then make it the one that readers and the next run see."""
+    area = _history_area(spark, data_dir)
+    path = write_version(merged, area, HISTORY_VIEW)
+    log_version(spark, area, path)
+    return spark.read.parquet(path)
+
+
 def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open version of every cohort."""
     use_utc(spark)
@@ -153,8 +174,14 @@ def _validated_snapshot(spark: SparkSession, events: DataFrame, as_of) -> DataFr
 def merge_snapshot(spark: SparkSession, history: DataFrame | None, events: DataFrame, as_of) -> DataFrame:
     """Snapshot ``events`` at ``as_of`` and merge it into ``history`` with retention (not written).
 
-    ``None`` stands for an empty history.
+    ``None`` stands for an empty history.  A history that already has a newer
+    run is returned as it is: a run in the past cannot be merged any more.
     """
+    if history is not None:
+        newest = history.agg(F.max("updated_at") > instant_lit(as_of)).first()[0]
+        if newest:
+            log.warning("the history has runs after %s; nothing merged", as_instant(as_of).isoformat())
+            return history
     snapshot = _validated_snapshot(spark, events, as_of)
     if history is None:
         history = snapshot.limit(0).withColumns(
@@ -164,26 +191,23 @@ def merge_snapshot(spark: SparkSession, history: DataFrame | None, events: DataF
 
 
 def history_merge(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Merge today's three-grain snapshot into the stored history and switch readers to it."""
+    """Merge today's three-grain snapshot into the latest history and switch readers to the result."""
     use_utc(spark)
     events = read_table(spark, data_dir, "member_events")
-    merged = merge_snapshot(spark, read_history(spark, data_dir), events, as_of)
-    path = write_version(merged, "counter_history", HISTORY_VIEW)
-    return spark.read.parquet(path)
+    return write_history(spark, data_dir, merge_snapshot(spark, latest_history(spark, data_dir), events, as_of))
 
 
 def daily_control_refresh(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -> DataFrame:
     """Daily run: snapshot, merge with retention, check drift, store and count the violations.
 
-    The merged history is written to a new folder and becomes the current
-    history only after the write succeeds; violations replace the previous
+    Each run continues from the history that the last one wrote.  The merged
+    history is written to a new folder and becomes the current history only
+    after the write succeeds; violations replace the previous
     audit result the same way.  The count is taken while writing.
     """
     use_utc(spark)
     events = read_table(spark, data_dir, "member_events")
-    merged = merge_snapshot(spark, read_history(spark, data_dir), events, as_of)
-    history_path = write_version(merged, "counter_history", HISTORY_VIEW)
-    history = spark.read.parquet(history_path)
+    history = write_history(spark, data_dir, merge_snapshot(spark, latest_history(spark, data_dir), events, as_of))
     violations = check_counters(history, drift_checks(as_of), default_check())
     path, count = store_failures(violations, "audit/counter_checks", VIOLATIONS_VIEW)
     log.warning("daily control refresh at %s: %d violations stored in %s", as_instant(as_of).isoformat(), count, path)
@@ -216,11 +240,12 @@ def history_replay(spark: SparkSession, data_dir: str, start: str = "2026-12-01"
     The snapshots of all runs come from one scan (see
     ``operators.replay``) and are persisted first; then the runs are merged
     in order and the history after every run is persisted, so a stopped
-    replay resumes after its last finished run.
+    replay resumes after its last finished run.  Changed files of
+    member_events start a new replay.
     """
     use_utc(spark)
     runs = replay_runs(start, end)
-    key = hashlib.sha1(f"{STATE_VERSION}|{data_dir}|{start}|{end}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{STATE_VERSION}|{files_key(spark, data_dir, 'member_events')}|{start}|{end}".encode()).hexdigest()[:16]
     base = area_path(spark, f"replay/{key}")
     paths = [f"{base}/run={t.strftime('%Y%m%dT%H%M')}" for t in runs]
     snapshots_path = f"{base}/snapshots"

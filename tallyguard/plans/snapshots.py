@@ -80,7 +80,7 @@ def member_events_custom_counters(spark: SparkSession, data_dir: str, as_of=DEFA
 
 
 def member_events_approx_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Month and total counters with HyperLogLog++ distinct counts (1% standard error)."""
+    """Month and total counters with estimated distinct counts (1% standard error): a sketch per month, merged for the total."""
     use_utc(spark)
     spec = month_total_spec(as_of, approx_rsd=0.01)
     return control_snapshot(read_table(spark, data_dir, "member_events"), spec, as_of)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.session import fresh_path
+from tallyguard.session import area_path, fresh_path
 
 
 def quote_name(name: str) -> str:
@@ -48,6 +49,21 @@ def write_version(df: DataFrame, area: str, view: str | None = None) -> str:
     return path
 
 
+def log_version(spark: SparkSession, area: str, path: str) -> None:
+    """Record a written version as the current one of its area, for runs in later sessions."""
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+    entry.write.mode("append").parquet(f"{area_path(spark, area)}/log")
+
+
+def logged_version(spark: SparkSession, area: str) -> str | None:
+    """The folder of the area's current version, or None before the first."""
+    try:
+        log = spark.read.schema("path string, written_at timestamp").parquet(f"{area_path(spark, area)}/log")
+    except AnalysisException:
+        return None
+    return log.agg(F.max_by("path", "written_at")).first()[0]
+
+
 def cluster_rows(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Co-locate rows by key: range-partition on the keys and sort each partition.
 

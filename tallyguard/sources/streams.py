@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyguard.sources.tables import table_path
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files in a micro-batch, so that a first run over a long history proceeds in steps.
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream a relation's files, at most ``max_files_per_trigger`` in a micro-batch."""
     path = table_path(data_dir, name)
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    reader = spark.readStream.schema(batch.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if single_file:
+    first = spark.read.format("binaryFile").load(path).select("path").first()
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if first and first["path"].endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,30 @@ def test_merge_again_is_a_no_op(spark, sf001):
     assert rows_of(first) == rows_of(again)
 
 
+def test_daily_runs_continue_from_the_last_one(spark, sf0001, tmp_path):
+    # A copy of the tables, so that other tests' runs do not count.
+    for name in ("member_events", "counter_history"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    data_dir = str(tmp_path)
+    first, second = "2026-12-31T02:00:00+00:00", "2027-01-01T02:00:00+00:00"
+
+    def run(as_of):
+        violations = rows_of(P.daily_control_refresh(spark, data_dir, as_of))
+        return violations, rows_of(P.latest_history(spark, data_dir))
+
+    once, both = run(first), run(second)
+    stamps = {norm(r[0]) for r in spark.table(P.HISTORY_VIEW).select("updated_at").distinct().collect()}
+    assert {dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(second)} <= stamps
+    assert once[1] != both[1] and run(second) == both
+    assert run(first)[1] == both[1]
+
+
+def test_a_run_in_the_past_closes_nothing_newer(spark):
+    h = H.scd2_merge(empty_history(spark), snapshot(spark, 3, [1, 2]), t(3), None)
+    late = versions(H.scd2_merge(h, snapshot(spark, 2, [1]), t(2), None))
+    assert [(norm(a), b) for a, b in late[2]] == [(t(3), None)]
+
+
 def test_integrity_audit_finds_each_problem(spark):
     a, b, c = (dt.datetime(2024, 1, d, tzinfo=UTC) for d in (1, 2, 3))
     rows = [
