@@ -17,7 +17,7 @@ therefore pre-aggregated per task and never gathered into one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -86,15 +86,19 @@ def _label_masks(spec: SnapshotSpec) -> dict[str, int]:
     return masks
 
 
-def _aggregates(spec: SnapshotSpec) -> list[Column]:
+def _distinct_count(spec: SnapshotSpec) -> Callable[[str], Column]:
+    if spec.approx_rsd is None:
+        return lambda name: F.count_distinct(F.col(name))
+    return lambda name: F.approx_count_distinct(F.col(name), spec.approx_rsd)
+
+
+def _aggregates(spec: SnapshotSpec, distinct_count: Callable[[str], Column]) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias(COUNT_COLUMN)]
     for name in spec.counters:
         if name in spec.calc_columns:
             aggs.append(_as_column(spec.calc_columns[name]).alias(name))
-        elif spec.approx_rsd is not None:
-            aggs.append(F.approx_count_distinct(F.col(name), spec.approx_rsd).alias(name))
         else:
-            aggs.append(F.count_distinct(F.col(name)).alias(name))
+            aggs.append(distinct_count(name).alias(name))
     return aggs
 
 
@@ -134,7 +138,7 @@ def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
         {tmp[d]: (_as_column(spec.calc_columns[d]) if d in spec.calc_columns else F.col(d)) for d in dims}
     )
 
-    aggs = _aggregates(spec)
+    aggs = _aggregates(spec, _distinct_count(spec))
     counter_names = [COUNT_COLUMN, *spec.counters]
     tmp_cols = [tmp[d] for d in dims]
     masks = _label_masks(spec)
@@ -153,9 +157,10 @@ def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
     if total_labels and tmp_cols:
         # Grouping sets yield no grand-total row on empty input.  A global
         # aggregate over no rows supplies it; the real row wins when present.
+        # Without rows a distinct count is a plain count, which is planned faster.
         fallback = (
             prepared.limit(0)
-            .agg(*aggs)
+            .agg(*_aggregates(spec, lambda name: F.count(F.col(name))))
             .withColumns({c: F.lit(None).cast(prepared.schema[c].dataType) for c in tmp_cols})
             .withColumn("__gid", F.lit(masks[total_labels[0]]).cast("long"))
         )

@@ -13,6 +13,8 @@ import pytest
 from conftest import normalize, rows_of
 from tallyguard.operators.asof import asof_earliest, asof_latest, interval_pairs
 from tallyguard.plans import messages
+from tallyguard.sources.streams import read_stream
+from tallyguard.streaming.batchlog import run_available
 
 UTC = dt.timezone.utc
 OPT_OUT = {"not_updated_by_pubsub", "updated_only_manually"}
@@ -192,3 +194,13 @@ def test_streaming_snapshot_survives_a_restart_between_files(spark, tmp_path, sf
     second.write.mode("append").parquet(str(landing / "member_events.parquet"))
     streamed = rows_of(events.streaming_control_snapshot(spark, str(landing)))
     assert streamed == rows_of(snapshots.member_events_three_grains(spark, sf0001))
+
+
+def test_a_landing_folder_is_read_in_bounded_batches(spark, tmp_path):
+    for k in range(5):
+        spark.range(k, k + 1).coalesce(1).write.mode("append").parquet(str(tmp_path / "landed.parquet"))
+    sizes = []
+    run_available(
+        read_stream(spark, str(tmp_path), "landed", 2), lambda df, batch: sizes.append(df.count()), str(tmp_path / "state")
+    )
+    assert sizes == [2, 2, 1]
