@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,9 +43,12 @@ def find_secrets(text: str, count_tokens: Callable[[str], int], max_ratio: float
     for m in runs:
         # Hexadecimal runs of 32 characters lie within a longer run of the wider alphabet.
         found += [(m.start() + h.start(), 2, m.start() + h.end()) for h in _HEX.finditer(m[0]) if h.end() - h.start() >= 32]
-    covered = sorted((a, b) for a, _, b in found)
+    found.sort()
+    starts = [a for a, _, _ in found]
+    reached = list(accumulate((b for _, _, b in found), max))
     for m in runs:
-        if any(a < m.end() and m.start() < b for a, b in covered):
+        before = bisect_left(starts, m.end())
+        if before and reached[before - 1] > m.start():
             continue
         if _is_identifier(m[0]) or _DIGEST_BEFORE.search(text[max(0, m.start() - 16) : m.start()]):
             continue
