@@ -141,8 +141,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared with the smallest id of each of its keys, which joins large
     groups of copies in as many comparisons as they have rows.  Then the sets
     under a common key are compared where they are still in different groups,
-    in blocks, and only links that join groups are kept.  Every link is
-    confirmed on the full sets.
+    in blocks, and only links that join groups are kept.  Keys with the same
+    sets are compared once.  Every link is confirmed on the full sets.
 
     Two sets at the similarity of 0.75 have no key in common with a probability
     of 4e-7.
@@ -176,10 +176,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = connected_components(links, scratch)
 
     placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Sets that share several keys are compared under one of them: equal checksums tell equal members.
+    members_of = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64(F.lit(k), "node")).alias(f"check{k}") for k in (0, 1))]
     apart = (
         placed.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), *members_of)
         .where("low < high")
+        .groupBy("n", "check0", "check1")
+        .agg(F.min("key").alias("key"))
     )
     # Half of each hash is enough to find the links, which the full sets then confirm.
     short = sets.select("node", F.transform("shingles", lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("shingles"))
