@@ -92,7 +92,9 @@ def _join_keys() -> Column:
 def _join_components(members: pd.DataFrame) -> pd.DataFrame:
     """Links between the components of the sets under one key: enough to join all that have any.
 
-    Each set outside the largest component is compared with all others at once.
+    Each set is compared with all others at once, except those that one fixed
+    set of the largest component already reaches: of any two similar sets,
+    either one is compared or both end up in the component of that set.
     """
     nodes = members["node"].to_numpy()
     _, groups = np.unique(members["component"].to_numpy(), return_inverse=True)
@@ -101,10 +103,10 @@ def _join_components(members: pd.DataFrame) -> pd.DataFrame:
     starts = np.cumsum(sizes) - sizes
     own = np.zeros(codes.max() + 1, np.int16)
     counts = np.bincount(groups)
-    largest = counts.argmax()
+    anchor = (groups == counts.argmax()).argmax()
     found = []
     for k in np.argsort(counts[groups], kind="stable"):
-        if groups[k] == largest:
+        if groups[k] == groups[anchor]:
             continue
         mine = codes[starts[k] : starts[k] + sizes[k]]
         own[mine] = 1
@@ -115,7 +117,6 @@ def _join_components(members: pd.DataFrame) -> pd.DataFrame:
             if groups[other] != groups[k]:
                 found.append((nodes[k], nodes[other]))
                 groups[groups == groups[other]] = groups[k]
-                largest = np.bincount(groups).argmax()
     return pd.DataFrame(found, columns=["a", "b"])
 
 
