@@ -1,20 +1,26 @@
-"""Repeated passages: runs of consecutive sentences that an earlier document, or an earlier place, already has."""
+"""Repeated passages: runs of consecutive words that an earlier document, or an earlier place, already has."""
 
 from __future__ import annotations
 
 import hashlib
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.llm.scratch import Scratch
 
-MIN_SENTENCES, MIN_WORDS = 2, 15
+MIN_WORDS = 15
+
+#: Sentences of more than MAX_WORDS words are cut into parts of at most CUT_WINDOW words.  Two places with the same
+#: 50 words then have enough parts in common, wherever sentences begin and end around them.
+MAX_WORDS, CUT_WINDOW = 11, 7
 
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?](?!\s)[^.!?\n]*)*(?:[.!?]+|\n|$)")
+_WORD = re.compile(r"\S+")
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
@@ -22,79 +28,106 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(m.start(), m.end()) for m in _SENTENCE.finditer(text) if not m[0].isspace() and m[0]]
 
 
-def spans(text: str) -> list[tuple[bytes, int, int]]:
-    """A digest of the shortest long enough run from each sentence, with its first and last sentence."""
-    words = [text[a:b].split() for a, b in sentences(text)]
-    out, last, n = [], 0, 0
-    for first in range(len(words)):
-        while last < len(words) and (last - first < MIN_SENTENCES or n < MIN_WORDS):
-            n += len(words[last])
+def _cuts(words: list[str]) -> list[int]:
+    """The first word with the smallest hash in each window: places that depend only on the words around them."""
+    hashes = [crc32(w.encode("utf-8", "surrogatepass")) for w in words]
+    cuts, at = [], -1
+    for end in range(CUT_WINDOW, len(hashes) + 1):
+        if at < end - CUT_WINDOW:
+            window = hashes[end - CUT_WINDOW : end]
+            at = end - CUT_WINDOW + window.index(min(window))
+        elif hashes[end - 1] < hashes[at]:
+            at = end - 1
+        else:
+            continue
+        cuts.append(at)
+    return cuts
+
+
+def _parts(text: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The words of a text, and for each part its sentence and the words and characters up to its end."""
+    words: list[str] = []
+    parts = []
+    for sentence, (start, end) in enumerate(sentences(text)):
+        own = text[start:end].split()
+        if len(own) > MAX_WORDS:
+            ends = [m.end() for m in _WORD.finditer(text, start, end)]
+            parts += [(sentence, len(words) + k, ends[k - 1]) for k in _cuts(own) if k]
+        words += own
+        parts.append((sentence, len(words), end))
+    return words, parts
+
+
+def spans(text: str) -> list[tuple[bytes, int, int, int, int]]:
+    """A digest of the shortest long enough run from each part, with its characters and its first and last sentence.
+
+    The white space before a part belongs to it, so the runs of neighbouring parts touch.
+    """
+    words, parts = _parts(text)
+    out, last = [], 0
+    from_word = from_char = 0
+    for sentence, next_word, next_char in parts:
+        while last < len(parts) and parts[last][1] - from_word < MIN_WORDS:
             last += 1
-        if last - first < MIN_SENTENCES or n < MIN_WORDS:
+        if last == len(parts):
             break
-        run = " ".join(" ".join(w) for w in words[first:last])
-        out.append((hashlib.blake2b(run.encode("utf-8", "surrogatepass"), digest_size=12).digest(), first, last - 1))
-        n -= len(words[first])
+        last_sentence, to_word, to_char = parts[last]
+        run = " ".join(words[from_word:to_word]).encode("utf-8", "surrogatepass")
+        out.append((hashlib.blake2b(run, digest_size=12).digest(), from_char, to_char, sentence, last_sentence))
+        from_word, from_char = next_word, next_char
     return out
 
 
 def _hash_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(i, *span) for i, text in zip(batch["id"], batch["text"]) if text for span in spans(text)]
-        yield pd.DataFrame(rows, columns=["id", "digest", "first", "last"])
+        yield pd.DataFrame(rows, columns=["id", "digest", "start", "end", "first", "last"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The sentences of each document that lie in a passage that stands earlier in the corpus.
-
-    A passage is a run of two or more consecutive sentences of 15 or more words
-    in all; white space does not matter.  The earliest place is the one with
-    the smallest id, then the first in the text.  Returns a row per run of
-    repeated sentences: the id column, ``first_sentence`` and ``last_sentence``
-    (from 0) and ``source_id`` (a document that has it earlier).  Documents
-    without such sentences have no row; null and empty texts have none.  Rows
-    without an id are left out.  Rows that repeat an id and text count once.
+    """The passages of each document that stand earlier in the corpus.
+
+    A passage is a run of 15 or more words made of whole sentences or of parts
+    of long ones.  Any 50 words that two places have in common, with the same
+    line breaks, hold such a run; other white space does not matter.  The
+    earliest place is the one with the smallest id, then the first in the text.
+    Returns a row per run of repeated parts: the id column, ``first_sentence``
+    and ``last_sentence`` that it touches (from 0), ``source_id`` (a document
+    that has it earlier), and its ``start`` and ``end`` (code points, end
+    exclusive).  Documents without such passages have no row; null and empty
+    texts have none.  Rows without an id are left out.  Rows that repeat an id
+    and text count once.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
-    hashed = scratch.keep(texts.mapInPandas(_hash_spans, f"id {id_type}, digest binary, first int, last int"))
-    place = F.struct("id", "first")
+    columns = f"id {id_type}, digest binary, start int, end int, first int, last int"
+    hashed = scratch.keep(texts.mapInPandas(_hash_spans, columns))
+    place = F.struct("id", "start")
     # Written first, so that the join below deals out both sides and Spark can split a frequent passage.
     places = hashed.groupBy("digest").agg(F.min(place).alias("source"), F.max(place).alias("final"))
     repeated = scratch.keep(places.where("source < final"))
-    covered = hashed.join(repeated.select("digest", "source"), "digest").where(F.struct("id", "first") > F.col("source"))
-    runs = covered.groupBy("id", "first").agg(F.max("last").alias("last"), F.min("source.id").alias("source_id"))
-    merged = runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "last", "source_id"))).alias("runs"))
-    joined = F.aggregate(
-        "runs",
-        F.slice("runs", 1, 0),
-        lambda done, run: F.when(
-            (F.size(done) > 0) & (run["first"] <= F.element_at(done, -1)["last"] + 1),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["first"].alias("first"),
-                        F.greatest(F.element_at(done, -1)["last"], run["last"]).alias("last"),
-                        F.least(F.element_at(done, -1)["source_id"], run["source_id"]).alias("source_id"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(run))),
-    )
-    return merged.select(F.col("id").alias(id_col), F.explode(joined).alias("run")).select(
-        id_col,
-        F.col("run.first").alias("first_sentence"),
-        F.col("run.last").alias("last_sentence"),
-        F.col("run.source_id").alias("source_id"),
+    covered = hashed.join(repeated.select("digest", "source"), "digest").where(F.struct("id", "start") > F.col("source"))
+    limits = [F.max("end").alias("end"), F.min("first").alias("first"), F.max("last").alias("last")]
+    runs = covered.groupBy("id", "start").agg(*limits, F.min("source.id").alias("source_id"))
+    so_far = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    apart = runs.withColumn("apart", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int"))
+    joined = apart.withColumn("run", F.sum("apart").over(so_far)).groupBy("id", "run")
+    return joined.agg(F.min("start").alias("start"), *limits, F.min("source_id").alias("source_id")).select(
+        F.col("id").alias(id_col),
+        F.col("first").alias("first_sentence"),
+        F.col("last").alias("last_sentence"),
+        "source_id",
+        "start",
+        "end",
     )
 
 
 def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without the sentences that ``repeated_passages`` finds; all columns and rows stay."""
+    """The documents without the passages that ``repeated_passages`` finds; all columns and rows stay."""
     found = repeated_passages(docs, id_col, text_col).groupBy(F.col(id_col).alias("_repeated_in")).agg(
-        F.collect_list(F.struct("first_sentence", "last_sentence")).alias("_repeated_runs")
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_repeated_runs")
     )
 
     @F.pandas_udf("string")
@@ -104,8 +137,11 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             if cut is None or whole is None:
                 out.append(whole)
                 continue
-            gone = {k for r in cut for k in range(r["first_sentence"], r["last_sentence"] + 1)}
-            out.append("".join(whole[a:b] for k, (a, b) in enumerate(sentences(whole)) if k not in gone))
+            kept, at = [], 0
+            for run in cut:
+                kept.append(whole[at : run["start"]])
+                at = run["end"]
+            out.append("".join([*kept, whole[at:]]))
         return pd.Series(out, dtype=object)
 
     joined = docs.join(found, docs[f"`{id_col}`"] == F.col("_repeated_in"), "left")
