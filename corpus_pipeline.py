@@ -14,32 +14,45 @@ from tallyguard.llm.minhash import near_duplicates
 from tallyguard.llm.packing import pack_documents
 from tallyguard.llm.scratch import Scratch
 from tallyguard.llm.secrets import without_secrets
-from tallyguard.llm.toxicity import score_toxicity, train_toxicity
+from tallyguard.llm.toxicity import train_toxicity, without_toxic
 
 TOXIC = 0.7
 
+#: The column that tells rows apart within a stage.
+ROW = "_row"
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected; rows without an id stay."""
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+
+def numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents with a number for each row, as ids may repeat or be missing."""
+    return scratch.keep(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered documents that are not among the rejected, without their numbers."""
+    return rows.join(rejected, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents with a toxicity below 0.7."""
-    model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= TOXIC)
-    return without(docs, Scratch(spark, "toxic").keep(toxic.select("doc_id")))
+    return without_toxic(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")), TOXIC)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text: the one with the smallest id."""
-    decided = new_digest_index(spark, docs.schema["doc_id"].dataType.simpleString()).deduplicate(docs)
-    return without(docs, Scratch(spark, "copies").keep(decided.where("not kept").select("doc_id")))
+    scratch = Scratch(spark, "copies")
+    rows = numbered(docs, scratch)
+    decided = new_digest_index(spark, docs.schema["doc_id"].dataType.simpleString()).deduplicate(rows, row_col=ROW)
+    return without(rows, scratch.keep(decided.where("not kept").select(ROW)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return without(docs, Scratch(spark, "near_copies").keep(near_duplicates(docs).where("not kept").select("doc_id")))
+    """Keep one document of each group of near duplicates: the one with the smallest id."""
+    scratch = Scratch(spark, "near_copies")
+    rows = numbered(docs, scratch)
+    groups = scratch.keep(near_duplicates(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = scratch.keep(groups.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW)))
+    return without(rows, scratch.keep(groups.join(kept, ROW, "left_anti").select(ROW)))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,26 +34,32 @@ class DigestIndex:
     def table(self) -> DataFrame:
         return self._spark.table(f"`{self._name}`")
 
-    def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
         """Mark the rows of a batch whose text is new, and add those texts to the index.
 
         Returns a row per input row: the id column, ``keep_id`` (the id that
         stands for the text: the indexed one, else the smallest of the batch),
         ``group_size`` (rows of the batch with this text), ``kept`` and
-        ``text_sha256``.  Of rows that repeat both id and text, each is marked
-        alike; ``drop_duplicates`` keeps one of them.  Rows without an id yield to
-        those with one, and share the null id otherwise.
+        ``text_sha256``.  One row of each new text is kept, also where rows repeat
+        both id and text.  Rows without an id yield to those with one, and share
+        the null id otherwise.  ``row_col`` names a column of longs that tell the
+        rows apart; it is returned too, so that the kept rows can be looked up.
         """
         scratch = Scratch(self._spark, "digests")
-        hashed = scratch.keep(docs.select(F.col(f"`{id_col}`").alias("id"), text_digest(F.col(f"`{text_col}`")).alias("digest")))
-        groups = hashed.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("group_size"))
-        fresh = groups.join(self.table(), "digest", "left_anti").select("digest", F.col("first_id").alias("keep_id"))
-        new = scratch.keep(fresh)
-        known = groups.join(self.table(), "digest").select("digest", "keep_id", "group_size", F.lit(False).alias("new"))
-        first = groups.join(new, "digest").select("digest", "keep_id", "group_size", F.lit(True).alias("new"))
-        decided = scratch.keep(known.union(first))
+        row = F.col(f"`{row_col}`") if row_col else F.monotonically_increasing_id()
+        hashed = scratch.keep(
+            docs.select(F.col(f"`{id_col}`").alias("id"), text_digest(F.col(f"`{text_col}`")).alias("digest"), row.alias("row"))
+        )
+        first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+        groups = hashed.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
+        fresh = groups.join(self.table(), "digest", "left_anti")
+        new = scratch.keep(fresh.select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row")))
+        known = groups.join(self.table(), "digest").select("digest", "keep_id", "group_size", F.lit(None).cast("long").alias("keep_row"))
+        first_seen = groups.join(new, "digest").select("digest", "keep_id", "group_size", "keep_row")
+        decided = scratch.keep(known.union(first_seen))
         (
-            new.repartition(self._buckets, "digest")
+            new.select("digest", "keep_id")
+            .repartition(self._buckets, "digest")
             .write.mode("append")
             .format("parquet")
             .option("path", self._path)
@@ -65,6 +71,7 @@ class DigestIndex:
             F.col("id").alias(id_col),
             "keep_id",
             "group_size",
-            (F.col("new") & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+            F.col("row").eqNullSafe(F.col("keep_row")).alias("kept"),
             F.col("digest").alias("text_sha256"),
+            *([F.col("row").alias(row_col)] if row_col else []),
         )

@@ -232,3 +232,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             yield pd.DataFrame({"id": batch["id"], "score": model.score([t or "" for t in batch["text"]])})
 
     return texts.mapInPandas(score, f"id {texts.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows whose own text scores below a threshold, with all columns."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score([t or "" for t in texts]), dtype=float)
+
+    return docs.where(score(F.col(f"`{text_col}`")) < threshold)
