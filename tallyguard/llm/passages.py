@@ -59,22 +59,27 @@ def _parts(text: str) -> tuple[list[str], list[tuple[int, int, int]]]:
 
 
 def spans(text: str) -> list[tuple[bytes, int, int, int, int]]:
-    """A digest of the shortest long enough run from each part, with its characters and its first and last sentence.
+    """Digests of the shortest long enough runs from each part and up to each part, so that they reach both ends of a passage.
 
+    With each digest come the run's characters and its first and last sentence.
     The white space before a part belongs to it, so the runs of neighbouring parts touch.
     """
     words, parts = _parts(text)
-    out, last = [], 0
-    from_word = from_char = 0
-    for sentence, next_word, next_char in parts:
-        while last < len(parts) and parts[last][1] - from_word < MIN_WORDS:
-            last += 1
-        if last == len(parts):
-            break
-        last_sentence, to_word, to_char = parts[last]
+    begins = [(0, 0), *((word, char) for _, word, char in parts)]
+    runs, first, before = [], 0, -1
+    for last, (_, to_word, _) in enumerate(parts):
+        if to_word < MIN_WORDS:
+            continue
+        while to_word - begins[first + 1][0] >= MIN_WORDS:
+            first += 1
+        # Runs from the parts after the last start are long enough for the first time here.
+        runs += [(k, last) for k in range(min(before + 1, first), first + 1)]
+        before = first
+    out = []
+    for first, last in runs:
+        (from_word, from_char), (last_sentence, to_word, to_char) = begins[first], parts[last]
         run = " ".join(words[from_word:to_word]).encode("utf-8", "surrogatepass")
-        out.append((hashlib.blake2b(run, digest_size=12).digest(), from_char, to_char, sentence, last_sentence))
-        from_word, from_char = next_word, next_char
+        out.append((hashlib.blake2b(run, digest_size=12).digest(), from_char, to_char, parts[first][0], last_sentence))
     return out
 
 
