@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.llm.bpe import token_digests
 from tallyguard.llm.digests import DigestIndex
+from tallyguard.llm.filters import failed_filters, filter_interactions
 from tallyguard.llm.forest import near_duplicate_vectors
 from tallyguard.llm.licenses import license_notices
 from tallyguard.llm.minhash import near_duplicates
@@ -110,6 +111,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode())
 
 
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in all their orders, and which labelled documents that costs."""
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id"))
+    marked = labels.agg(*(F.max(F.col(c) == 1).alias(c) for c in ("quality", "toxic")))
+    failures = failed_filters(read_table(spark, data_dir, "documents")).join(marked, "id", "left")
+    return filter_interactions(failures, {"good_lost": "quality", "toxic_lost": "toxic"})
+
+
 def _with_prediction(scores: DataFrame, kept_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", kept_out.alias("held_out"), "score", predicted.alias("predicted"))
