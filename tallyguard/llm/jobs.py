@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.llm.alignment import align_tokenizers
 from tallyguard.llm.bpe import token_digests
 from tallyguard.llm.digests import DigestIndex
 from tallyguard.llm.filters import failed_filters, filter_interactions
@@ -119,6 +120,12 @@ def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_interactions(failures, {"good_lost": "quality", "toxic_lost": "toxic"})
 
 
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer fit together in every document."""
+    files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(read_table(spark, data_dir, "documents"), *files)
+
+
 def _with_prediction(scores: DataFrame, kept_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", kept_out.alias("held_out"), "score", predicted.alias("predicted"))
