@@ -20,6 +20,7 @@ from tallyguard.llm.minhash import near_duplicates
 from tallyguard.llm.packing import pack_documents
 from tallyguard.llm.passages import repeated_passages
 from tallyguard.llm.quality import score_quality, train_quality
+from tallyguard.llm.repeats import without_repeated_bytes
 from tallyguard.llm.secrets import KINDS, secret_spans
 from tallyguard.llm.toxicity import score_toxicity, train_toxicity
 from tallyguard.llm.training import held_out
@@ -112,6 +113,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode())
 
 
+def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere in strings of 200 bytes, and a digest of what is left."""
+    return without_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from every source, in all their orders, and which labelled documents that costs."""
     labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id"))

@@ -34,6 +34,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def part_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors that give the hash of any part of some bytes: (sums[end] - sums[start]) * factors[start]."""
+    forward, back = _powers_to(len(raw) + 1)
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[raw] * forward[: len(raw)], dtype=np.uint64))), back
+
+
 def word_hashes(data: bytes, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends (bytes) of the words that the separator bytes leave."""
     starts, ends, (hashes,) = prefix_hashes(data, separators, ())
@@ -45,8 +51,7 @@ def prefix_hashes(data: bytes, separators: np.ndarray, lengths: tuple[int, ...])
     raw = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate(([True], separators[raw], [True])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    forward, back = _powers_to(len(raw) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[raw] * forward[: len(raw)], dtype=np.uint64)))
+    sums, back = part_sums(raw)
     before, shift = sums[starts], back[starts]
     stops = [ends, *(np.minimum(starts + n, ends) for n in lengths)]
     return starts, ends, [mix((sums[stop] - before) * shift) for stop in stops]
