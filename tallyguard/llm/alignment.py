@@ -41,7 +41,7 @@ class Fragment:
     """The alignment of a range of a text.
 
     ``prefix`` and ``suffix`` are the open ends, whose tokens depend on the
-    neighbouring ranges.  Between them lie closed groups, with the links in
+    neighbouring ranges.  Between them lie closed groups, each ended by a semicolon, with the links in
     them and how often each is used.  ``same`` tells whether the tokens of B
     give back the text.  A range without a
     place where both tokenizers surely cut is all prefix and has no suffix.
@@ -74,14 +74,19 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=piece_model)
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        self._sizes_a = {number: len(entry) for entry, number in vocabulary.items()}  # a character stands for a byte
+        self._sizes_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for entry, number in vocabulary.items():
+            self._sizes_a[number] = len(entry)  # a character stands for a byte
         pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
         if any("▁" in piece.lstrip("▁") for piece in pieces):
             raise ValueError("the pieces of the second tokenizer must hold spaces at their start only")
         self._bytes_b = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(k) else piece.replace("▁", " ").encode() for k, piece in enumerate(pieces)
         ]
+        self._sizes_b = np.array(list(map(len, self._bytes_b)))
         self.width = len(pieces)
+        numbers = range(max(len(self._sizes_a), self.width))
+        self._decimal = np.array([[f"{n}{after}" for n in numbers] for after in ",|;"], object)
         self._forget()
 
     def _forget(self) -> None:
@@ -91,42 +96,35 @@ class Aligner:
         self._ends = np.zeros(1, np.int64)
         self._links = np.zeros(0, np.int64)
 
-    def _align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """The groups of two token lists over the same bytes, and the links in them."""
-        sizes_a, bytes_b = self._sizes_a, self._bytes_b
-        groups, links = [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = sizes_a[a[0]], len(bytes_b[b[0]])
-        while True:
-            links.append(a[i] * self.width + b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a : i + 1]))}|{','.join(map(str, b[from_b : j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return ";".join(groups), links
-                from_a, from_b = i, j
-                end_a, end_b = end_a + sizes_a[a[i]], end_b + len(bytes_b[b[j]])
-            elif end_a < end_b:
-                i += 1
-                end_a += sizes_a[a[i]]
-            else:
-                j += 1
-                end_b += len(bytes_b[b[j]])
-
     def _learn(self, pieces: list[str]) -> None:
-        encoded = self._a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)
-        counts, links, sizes = [], [], []
-        for piece, own_a, own_b in zip(pieces, encoded, self._b.encode(pieces, num_threads=1)):
-            own_a, same = own_a.ids, b"".join([self._bytes_b[k] for k in own_b]) == b" " + piece.encode()
-            groups, own = self._align(own_a, own_b) if same else ("", [])
-            self._known[piece] = len(self._groups)
-            self._groups.append(groups)
-            counts.append((len(own_a), len(own_b), same))
-            links += own
-            sizes.append(len(own))
-        self._counts = np.concatenate((self._counts, np.array(counts, np.int64).reshape(-1, 3)))
-        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes, dtype=np.int64)))
-        self._links = np.concatenate((self._links, np.array(links, np.int64)))
+        """Align new pieces of text, all at once: they are laid end to end, and both kinds of tokens cover them."""
+        own_a = [e.ids for e in self._a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)]
+        own_b = self._b.encode(pieces, num_threads=1)
+        same = [b"".join(map(self._bytes_b.__getitem__, ids)) == b" " + piece.encode() for ids, piece in zip(own_b, pieces)]
+        n_a, n_b = (np.array([len(ids) if s else 0 for ids, s in zip(own, same)]) for own in (own_a, own_b))
+        a, b = (np.array([i for ids, s in zip(own, same) if s for i in ids], np.int64) for own in (own_a, own_b))
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        starts_a, starts_b = ends_a - self._sizes_a[a], ends_b - self._sizes_b[b]
+
+        # Where a token of either kind starts, a new pair begins to overlap.
+        starts = np.sort(np.concatenate((starts_a, starts_b)), kind="stable")
+        starts = starts[np.diff(starts, prepend=-1) > 0]
+        links = a[np.searchsorted(starts_a, starts, "right") - 1] * self.width + b[np.searchsorted(starts_b, starts, "right") - 1]
+        first_tokens = np.append(starts_a, ends_a[-1:])[np.cumsum(n_a)] if len(a) else np.zeros(len(pieces), np.int64)
+
+        # The tokens in the order in which groups list them, each with what follows it there.
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        listed = np.empty(len(a) + len(b), object)
+        listed[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = self._decimal[np.where(cuts[group_a] == ends_a, 1, 0), a]
+        listed[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = self._decimal[np.where(cuts[group_b] == ends_b, 2, 0), b]
+        listed, stops = listed.tolist(), np.cumsum(n_a + n_b).tolist()
+        known = len(self._groups)
+        self._groups += ["".join(listed[start:stop]) for start, stop in zip([0, *stops], stops)]
+        self._known.update(zip(pieces, range(known, len(self._groups))))
+        self._counts = np.concatenate((self._counts, np.stack((n_a, n_b, np.array(same, np.int64)), axis=1)))
+        self._ends = np.concatenate((self._ends, len(self._links) + np.searchsorted(starts, first_tokens)))
+        self._links = np.concatenate((self._links, links))
 
     def align(self, texts: list[list[str]]) -> list[Fragment]:
         """The closed groups of texts that are given as their pieces; they have no open ends."""
@@ -145,7 +143,7 @@ class Aligner:
             sizes = self._ends[at + 1] - self._ends[at]
             before = np.cumsum(sizes) - sizes
             own = self._links[np.repeat(self._ends[at] - before, sizes) + np.arange(sizes.sum())]
-            groups = ";".join(map(self._groups.__getitem__, at.tolist()))
+            groups = "".join(map(self._groups.__getitem__, at.tolist()))
             out.append(Fragment("", "", True, n_a, n_b, groups, *np.unique(own, return_counts=True)))
         return out
 
@@ -182,7 +180,7 @@ def _chain(parts: list[Fragment], prefix: str, suffix: str) -> Fragment:
     """Closed groups that follow each other, between two open ends."""
     links, place = np.unique(np.concatenate([part.links for part in parts]), return_inverse=True)
     uses = np.bincount(place, np.concatenate([part.uses for part in parts]), len(links)).astype(np.int64)
-    groups = ";".join(part.groups for part in parts if part.groups)
+    groups = "".join(part.groups for part in parts)
     return Fragment(prefix, suffix, all(p.same for p in parts), sum(p.n_a for p in parts), sum(p.n_b for p in parts), groups, links, uses)
 
 
@@ -195,7 +193,7 @@ _FRAGMENT_TYPES = "prefix string, suffix string, same boolean, n_a long, n_b lon
 def _aligned(own: Fragment) -> tuple:
     if not own.same or not own.groups:
         return 0, 0, 0, "", _NONE, _NONE
-    return own.n_a, own.n_b, own.groups.count(";") + 1, hashlib.sha256(own.groups.encode()).hexdigest(), own.links, own.uses
+    return own.n_a, own.n_b, own.groups.count(";"), hashlib.sha256(own.groups[:-1].encode()).hexdigest(), own.links, own.uses
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:

@@ -22,6 +22,9 @@ FILTERS = {
     "E": "the same text as a document with a smaller id",
 }
 
+#: Tasks among which the copies of one text are dealt.
+SHARES = 32
+
 _CAPITALS, _SYMBOLS = bytes(range(65, 91)), b"#$%&*|"
 
 
@@ -59,8 +62,10 @@ def failed_filters(docs: DataFrame, part_col: str = "source", id_col: str = "doc
     schema = f"id {texts.schema['id'].dataType.simpleString()}, part string, failed int, digest binary"
     judged = Scratch(docs.sparkSession, "filters").keep(texts.mapInPandas(_judge, schema))
     copied = judged.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    dealt = copied.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    own_share = judged.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
     later = F.coalesce(F.col("id") > F.col("first"), F.lit(False)).cast("int")
-    return judged.join(copied, "digest", "left").select("id", "part", (F.col("failed") + 16 * later).alias("failed"))
+    return own_share.join(dealt, ["digest", "share"], "left").select("id", "part", (F.col("failed") + 16 * later).alias("failed"))
 
 
 def filter_interactions(failures: DataFrame, outcomes: dict[str, str], letters: str = "ABCDE") -> DataFrame:
