@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.bpe import in_blocks
+from tallyguard.llm.memory import giving_back
 from tallyguard.llm.scratch import Scratch
 
 #: Groups of equal cardinality into which the lengths of large pieces are rounded.
@@ -21,8 +22,8 @@ GROUPS = 100
 #: Pieces longer than this share of a sequence are large.
 LARGE_SHARE = 1 / 3
 
-#: Distinct words whose ids a task remembers at once.
-REMEMBERED_WORDS = 700_000
+#: Bytes of distinct words, and of their ids, that a task remembers at once; and words that it encodes at once.
+REMEMBERED_BYTES, WORDS_AT_ONCE = 8_000_000, 20_000
 
 #: Parts in which the pieces of one length are numbered, so that a frequent length is no single task's work.
 NUMBERING_PARTS = 1024
@@ -35,28 +36,42 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        plain = Tokenizer.from_str(tokenizer_json)
+        plain.encode_special_tokens = True
         end = struct.pack("<I", end_id)
         known: dict[bytes, bytes] = {}
+        remembered = 0
+
+        def packed(ids: list[int]) -> bytes:
+            return struct.pack(f"<{len(ids)}I", *ids)
+
         for batch in batches:
             ids_of = iter(batch["id"])
             rows = []
             for some in in_blocks([text or "" for text in batch["text"]]):
                 # The tokenizer lower-cases texts and never joins across white space, so each word is encoded once.
-                split = [text.encode("utf-8", "replace").lower().split() for text in some]
-                if len(known) > REMEMBERED_WORDS:
+                # Only texts that spell a special token are encoded whole, as its case and place matter.
+                whole = [any(token in text for token in special) for text in some]
+                split = [[] if w else text.encode("utf-8", "replace").lower().split() for text, w in zip(some, whole)]
+                if remembered > REMEMBERED_BYTES:
                     known.clear()
+                    remembered = 0
                 new = list(set().union(*split).difference(known))
-                encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in zip(new, (e.ids for e in encoded)))
-                for words in split:
-                    ids, doc = b"".join([*map(known.__getitem__, words), end]), next(ids_of)
+                for first in range(0, len(new), WORDS_AT_ONCE):
+                    words = new[first : first + WORDS_AT_ONCE]
+                    encoded = plain.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+                    known.update(zip(words, (packed(e.ids) for e in encoded)))
+                    remembered += sum(len(word) + len(known[word]) for word in words)
+                for text, words, w in zip(some, split, whole):
+                    own = [packed(tokenizer.encode(text, add_special_tokens=False).ids)] if w else map(known.__getitem__, words)
+                    ids, doc = b"".join([*own, end]), next(ids_of)
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
                         rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
 
-    return cut
+    return giving_back(cut)
 
 
 class _Plan:
