@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyguard.llm.bpe import in_blocks
+from tallyguard.llm.memory import giving_back
 from tallyguard.llm.scratch import Scratch
 
 MIN_WORDS = 15
@@ -58,7 +60,7 @@ def _parts(text: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     return words, parts
 
 
-def spans(text: str) -> list[tuple[bytes, int, int, int, int]]:
+def spans(text: str) -> list[tuple[int, int, int, int, int]]:
     """Digests of the shortest long enough runs from each part and up to each part, so that they reach both ends of a passage.
 
     With each digest come the run's characters and its first and last sentence.
@@ -79,14 +81,27 @@ def spans(text: str) -> list[tuple[bytes, int, int, int, int]]:
     for first, last in runs:
         (from_word, from_char), (last_sentence, to_word, to_char) = begins[first], parts[last]
         run = " ".join(words[from_word:to_word]).encode("utf-8", "surrogatepass")
-        out.append((hashlib.blake2b(run, digest_size=12).digest(), from_char, to_char, parts[first][0], last_sentence))
+        digest = int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "little", signed=True)
+        out.append((digest, from_char, to_char, parts[first][0], last_sentence))
     return out
 
 
+@giving_back
 def _hash_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The runs of each text: a digest, and two longs that hold the run's start and end, and its first and last sentence."""
     for batch in batches:
-        rows = [(i, *span) for i, text in zip(batch["id"], batch["text"]) if text for span in spans(text)]
-        yield pd.DataFrame(rows, columns=["id", "digest", "start", "end", "first", "last"])
+        ids = iter(batch["id"])
+        for some in in_blocks([text or "" for text in batch["text"]], 500_000):
+            rows = [(i, d, a << 32 | b, c << 32 | e) for i, text in zip(ids, some) for d, a, b, c, e in spans(text)]
+            yield pd.DataFrame(rows, columns=["id", "digest", "run", "sentences"])
+
+
+_UNPACKED = (
+    "int(run >> 32) AS start",
+    "int(run & 4294967295) AS end",
+    "int(sentences >> 32) AS first",
+    "int(sentences & 4294967295) AS last",
+)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,15 +121,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, digest binary, start int, end int, first int, last int"
-    hashed = scratch.keep(texts.mapInPandas(_hash_spans, columns))
-    place = F.struct("id", "start")
-    # Written first, so that the join below deals out both sides and Spark can split a frequent passage.
-    places = hashed.groupBy("digest").agg(F.min(place).alias("source"), F.max(place).alias("final"))
-    repeated = scratch.keep(places.where("source < final"))
-    covered = hashed.join(repeated.select("digest", "source"), "digest").where(F.struct("id", "start") > F.col("source"))
+    hashed = scratch.keep(texts.mapInPandas(_hash_spans, f"id {id_type}, digest long, run long, sentences long"))
+    # Most runs are unique. Each step is written first, so that Spark can split a frequent passage in the joins.
+    again = scratch.keep(hashed.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
+    repeated = scratch.keep(hashed.join(again, "digest", "left_semi"))
+    scratch.drop(hashed)
+    place = F.struct("id", "run")
+    sources = scratch.keep(repeated.groupBy("digest").agg(F.min(place).alias("source")))
+    covered = repeated.join(sources, "digest").where(place > F.col("source"))
     limits = [F.max("end").alias("end"), F.min("first").alias("first"), F.max("last").alias("last")]
-    runs = covered.groupBy("id", "start").agg(*limits, F.min("source.id").alias("source_id"))
+    runs = (
+        covered.select("id", "source", *(F.expr(e) for e in _UNPACKED))
+        .groupBy("id", "start")
+        .agg(*limits, F.min("source.id").alias("source_id"))
+    )
     so_far = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     apart = runs.withColumn("apart", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int"))
@@ -131,8 +151,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the passages that ``repeated_passages`` finds; all columns and rows stay."""
-    found = repeated_passages(docs, id_col, text_col).groupBy(F.col(id_col).alias("_repeated_in")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_repeated_runs")
+    found = repeated_passages(docs, id_col, text_col).groupBy(F.col(f"`{id_col}`").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs")
     )
 
     @F.pandas_udf("string")
@@ -149,5 +169,7 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             out.append("".join([*kept, whole[at:]]))
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(found, docs[f"`{id_col}`"] == F.col("_repeated_in"), "left")
-    return joined.withColumn(text_col, strip(F.col(f"`{text_col}`"), "_repeated_runs")).select(*(f"`{c}`" for c in docs.columns))
+    # The row travels as one column, so that its names clash with none of these.
+    joined = docs.select(F.struct("*").alias("row")).join(found, F.col(f"row.`{id_col}`") == F.col("id"), "left")
+    own = {c: F.col(f"row.`{c}`") for c in docs.columns}
+    return joined.select(*(value.alias(c) for c, value in (own | {text_col: strip(own[text_col], "runs")}).items()))
