@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.llm.blocks import pair_blocks
 from tallyguard.llm.components import connected_components
+from tallyguard.llm.memory import giving_back
 from tallyguard.llm.scratch import Scratch
 from tallyguard.llm.words import SPACE, mix, word_hashes
 
@@ -22,8 +23,8 @@ SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 11, 4, 14
 _SYMBOL = (1 << SYMBOL_BITS) - 1
 
-#: Sets under one key that are compared in one task at a time.
-BLOCK_SETS = 400
+#: Sets under one key that are compared in one task at a time, and the shingles that they may hold together.
+BLOCK_SETS, BLOCK_SHINGLES = 400, 400_000
 
 _rng = np.random.default_rng(7)
 _XORS = _rng.integers(0, 1 << 63, (CHUNKS * CHUNK_SYMBOLS, 1), dtype=np.uint64)
@@ -56,6 +57,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (symbols << np.arange(0, SYMBOL_BITS * CHUNK_SYMBOLS, SYMBOL_BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
+@giving_back
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -69,6 +71,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 _CHUNK_NAMES = [f"chunk{c}" for c in range(CHUNKS)]
 
 
+@giving_back
 def _list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"node": batch["id"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
@@ -178,13 +181,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Sets that share several keys are compared under one of them: equal checksums tell equal members.
-    members_of = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64(F.lit(k), "node")).alias(f"check{k}") for k in (0, 1))]
+    members_of = [F.count("*").alias("sets"), F.sum("n_shingles").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(k), "node")).alias(f"check{k}") for k in (0, 1))]
     apart = (
-        placed.groupBy("key")
+        placed.join(nodes.select("node", "n_shingles"), "node")
+        .groupBy("key")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), *members_of)
         .where("low < high")
-        .groupBy("n", "check0", "check1")
+        .groupBy("sets", "size", "check0", "check1")
         .agg(F.min("key").alias("key"))
+        # Long sets count as several, so that a block of them is no larger than one of short ones.
+        .withColumn("n", F.greatest("sets", F.ceil(F.col("size") * BLOCK_SETS / BLOCK_SHINGLES)))
     )
     # Half of each hash is enough to find the links, which the full sets then confirm.
     short = sets.select("node", F.transform("shingles", lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("shingles"))

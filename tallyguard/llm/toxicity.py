@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.bpe import in_blocks
+from tallyguard.llm.memory import giving_back
 from tallyguard.llm.training import Adam, held_out, labelled_sample, sigmoid
 from tallyguard.llm.words import NOT_ALPHANUMERIC, prefix_hashes
 
@@ -188,9 +189,9 @@ class ToxicityModel:
         first = np.concatenate([s + at for s, at in zip(starts, offsets)])
         end = np.repeat(offsets[1:], counts)
         logits = []
-        for at in range(0, len(first), 4096):
-            places = first[at : at + 4096, None] + np.arange(WINDOW)
-            logits.append(self._forward(x[places], places < end[at : at + 4096, None])[0])
+        for at in range(0, len(first), 1024):
+            places = first[at : at + 1024, None] + np.arange(WINDOW)
+            logits.append(self._forward(x[places], places < end[at : at + 1024, None])[0])
         logits = np.clip(np.concatenate(logits).astype(float), -8, 8)
         firsts = np.concatenate(([0], np.cumsum(counts)[:-1]))
         toxic = np.add.reduceat(sigmoid(logits), firsts)
@@ -227,6 +228,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """The id column and ``score`` (0 to 1) of every row; null, empty and wordless texts score 0."""
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
+    @giving_back
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "score": model.score([t or "" for t in batch["text"]])})
@@ -238,7 +240,9 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_
     """The rows whose own text scores below a threshold, with all columns."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score([t or "" for t in texts]), dtype=float)
+    @giving_back
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(model.score([t or "" for t in texts]), dtype=float)
 
     return docs.where(score(F.col(f"`{text_col}`")) < threshold)
