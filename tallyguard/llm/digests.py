@@ -27,14 +27,16 @@ class DigestIndex:
         self._spark = spark
         self._path = path
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{name}` (digest STRING, keep_id {id_type}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS `{name}` (digest STRING, keep_id {id_type}, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
     def table(self) -> DataFrame:
         return self._spark.table(f"`{self._name}`")
 
-    def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    def deduplicate(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None, batch: str | None = None
+    ) -> DataFrame:
         """Mark the rows of a batch whose text is new, and add those texts to the index.
 
         Returns a row per input row: the id column, ``keep_id`` (the id that
@@ -44,6 +46,8 @@ class DigestIndex:
         both id and text.  Rows without an id yield to those with one, and share
         the null id otherwise.  ``row_col`` names a column of longs that tell the
         rows apart; it is returned too, so that the kept rows can be looked up.
+        ``batch`` names the batch, so that it can be run again: texts that it added
+        before are new to it once more, and are not added twice.
         """
         scratch = Scratch(self._spark, "digests")
         row = F.col(f"`{row_col}`") if row_col else F.monotonically_increasing_id()
@@ -52,13 +56,15 @@ class DigestIndex:
         )
         first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
         groups = hashed.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
-        fresh = groups.join(self.table(), "digest", "left_anti")
+        earlier = self.table().where(~F.col("batch").eqNullSafe(F.lit(batch))) if batch else self.table()
+        fresh = groups.join(earlier, "digest", "left_anti")
         new = scratch.keep(fresh.select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row")))
-        known = groups.join(self.table(), "digest").select("digest", "keep_id", "group_size", F.lit(None).cast("long").alias("keep_row"))
+        known = groups.join(earlier, "digest").select("digest", "keep_id", "group_size", F.lit(None).cast("long").alias("keep_row"))
         first_seen = groups.join(new, "digest").select("digest", "keep_id", "group_size", "keep_row")
         decided = scratch.keep(known.union(first_seen))
+        added = new.join(self.table(), "digest", "left_anti") if batch else new
         (
-            new.select("digest", "keep_id")
+            added.select("digest", "keep_id", F.lit(batch).cast("string").alias("batch"))
             .repartition(self._buckets, "digest")
             .write.mode("append")
             .format("parquet")

@@ -90,9 +90,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]),
+        F.sha2(listed(of(*KINDS[:3])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size(of(*KINDS[3:])).cast("long").alias("n_random"),
     )
 
 

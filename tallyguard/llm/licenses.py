@@ -83,7 +83,9 @@ def license_notices(
     template's words has one of its rarest few, so only texts with such a
     word are cut into blocks.  Block and template meet on it when their sizes
     and the positions of the word leave room for enough common words, and the
-    full sets decide.
+    full sets decide.  A template whose words all belong to another one found
+    in the same block does not count: a notice for non-commercial use holds all
+    words of the notice without that condition.
     """
     sets = [(sorted(set(_words(text))), label) for text, label in templates.items()]
     longest = max(len(_words(text)) for text in templates)
@@ -92,14 +94,15 @@ def license_notices(
 
     probes, rare = [], set()
     for k, (words, label) in enumerate(sets):
+        wider = [j for j, (other, _) in enumerate(sets) if set(words) < set(other)]
         ordered = sorted(ranks[w] for w in words)
         need = math.ceil(containment * len(ordered) - 1e-9)
         for at, rank in enumerate(ordered[: len(ordered) - need + 1]):
-            probes.append((rank, k, at, len(ordered), need, label, ordered))
+            probes.append((rank, k, at, len(ordered), need, label, ordered, wider))
             rare.add(next(w for w in words if ranks[w] == rank))
     spark = docs.sparkSession
     prefixes = F.broadcast(
-        spark.createDataFrame(probes, "rank int, template int, at int, size int, need int, label string, ranks array<int>")
+        spark.createDataFrame(probes, "rank int, template int, at int, size int, need int, label string, ranks array<int>, wider array<int>")
     )  # a few rows for each template
 
     anchors = "|".join(sorted(rare | {_words(p)[0] for p in phrases}))
@@ -134,16 +137,20 @@ def license_notices(
         "id",
         F.explode(F.sequence(F.lit(1), F.greatest(F.size("ranked"), F.lit(1)), F.lit(longest))).alias("start"),
         "ranked",
-    ).select("id", F.array_sort(F.array_distinct(F.array_compact(F.slice("ranked", F.col("start"), 2 * longest)))).alias("block"))
+    ).select("id", "start", F.array_sort(F.array_distinct(F.array_compact(F.slice("ranked", F.col("start"), 2 * longest)))).alias("block"))
     room = 1 + F.least(F.size("block") - F.col("place") - 1, F.col("size") - F.col("at") - 1)
     shared = F.size(F.array_intersect("block", "ranks"))
     hits = (
-        blocks.select("id", "block", F.posexplode("block").alias("place", "rank"))
+        blocks.select("id", "start", "block", F.posexplode("block").alias("place", "rank"))
         .join(prefixes, "rank")
         .where((F.size("block") >= F.col("need")) & (room + F.least("place", "at") >= F.col("need")))
         .where(shared >= F.col("need"))
+        .groupBy("id", "start")
+        .agg(F.collect_set(F.struct("template", "label", "wider", (shared / F.col("size")).alias("share"))).alias("found"))
+        .select("id", F.col("found.template").alias("templates"), F.explode("found").alias("hit"))
+        .where(~F.arrays_overlap("hit.wider", "templates"))
         .groupBy("id")
-        .agg(F.collect_set("label").alias("more"), F.max(shared / F.col("size")).alias("share"))
+        .agg(F.collect_set("hit.label").alias("more"), F.max("hit.share").alias("share"))
     )
     joined = based.join(hits.withColumnRenamed("id", "hit_id"), F.col("id").eqNullSafe(F.col("hit_id")), "left")
     return joined.select(
