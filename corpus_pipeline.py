@@ -18,18 +18,18 @@ from tallyguard.llm.toxicity import train_toxicity, without_toxic
 
 TOXIC = 0.7
 
-#: The column that tells rows apart within a stage.
-ROW = "_row"
 
+def numbered(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, as ids may repeat or be missing, and the name of that column."""
+    name = "row_number"
+    while name in docs.columns:
+        name += "_"
+    return scratch.keep(docs.withColumn(name, F.monotonically_increasing_id())), name
 
-def numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The documents with a number for each row, as ids may repeat or be missing."""
-    return scratch.keep(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
-
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def without(rows: DataFrame, rejected: DataFrame, number: str) -> DataFrame:
     """The numbered documents that are not among the rejected, without their numbers."""
-    return rows.join(rejected, ROW, "left_anti").drop(ROW)
+    return rows.join(rejected, number, "left_anti").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,19 +40,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text: the one with the smallest id."""
     scratch = Scratch(spark, "copies")
-    rows = numbered(docs, scratch)
-    decided = new_digest_index(spark, docs.schema["doc_id"].dataType.simpleString()).deduplicate(rows, row_col=ROW)
-    return without(rows, scratch.keep(decided.where("not kept").select(ROW)))
+    rows, number = numbered(docs, scratch)
+    decided = new_digest_index(spark, docs.schema["doc_id"].dataType.simpleString()).deduplicate(rows, row_col=number)
+    return without(rows, scratch.keep(decided.where("not kept").select(number)), number)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
     scratch = Scratch(spark, "near_copies")
-    rows = numbered(docs, scratch)
-    groups = scratch.keep(near_duplicates(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = scratch.keep(groups.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW)))
-    return without(rows, scratch.keep(groups.join(kept, ROW, "left_anti").select(ROW)))
+    rows, number = numbered(docs, scratch)
+    found = near_duplicates(rows, number).select(number, "component_id")
+    groups = scratch.keep(found.join(rows.select(number, "doc_id"), number))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number))
+    kept = scratch.keep(groups.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{number}").alias(number)))
+    return without(rows, scratch.keep(groups.join(kept, number, "left_anti").select(number)), number)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
