@@ -99,24 +99,30 @@ def compile_checks(default: CounterCheck | None, checks: Sequence[CounterCheck],
     return compiled
 
 
+def rule_failures(check: CounterCheck, counter: str) -> tuple[Column, Column]:
+    """Whether a counter of a pair of states is out of its range, and whether it changed too much; null or false if not."""
+    p = F.col(f"previous_state.{counter}")
+    c = F.col(f"current_state.{counter}")
+    lo, hi = check.limit_range.get(counter, (None, None))
+    conds = ([c < F.lit(lo)] if lo is not None else []) + ([c > F.lit(hi)] if hi is not None else [])
+    ranged = conds[0] | conds[1] if len(conds) == 2 else conds[0] if conds else F.lit(False)
+    if counter not in check.ctl_values_list or check.all_diff_limit in (None, 0):
+        return ranged, F.lit(False)
+    ratio = F.try_divide(c.cast("double"), p.cast("double"))
+    return ranged, F.coalesce(F.abs(ratio - F.lit(1.0)), F.lit(1.0)) >= F.lit(float(check.all_diff_limit))
+
+
 def _failures(check: CounterCheck, counter: str) -> Column:
     p = F.col(f"previous_state.{counter}")
     c = F.col(f"current_state.{counter}")
+    ranged, changed = rule_failures(check, counter)
     reasons: list[Column] = []
     if counter in check.limit_range:
         lo, hi = check.limit_range[counter]
-        conds = []
-        if lo is not None:
-            conds.append(c < F.lit(lo))
-        if hi is not None:
-            conds.append(c > F.lit(hi))
-        cond = conds[0] if len(conds) == 1 else conds[0] | conds[1]
-        reasons.append(F.when(cond, F.lit(f"limit_range: [{_fmt(lo)}, {_fmt(hi)}]")))
+        reasons.append(F.when(ranged, F.lit(f"limit_range: [{_fmt(lo)}, {_fmt(hi)}]")))
     if counter in check.ctl_values_list:
         if check.all_diff_limit not in (None, 0):
-            ratio = F.try_divide(c.cast("double"), p.cast("double"))
-            change = F.coalesce(F.abs(ratio - F.lit(1.0)), F.lit(1.0))
-            reasons.append(F.when(change >= F.lit(float(check.all_diff_limit)), F.lit(f"diff_limit: {check.all_diff_limit}")))
+            reasons.append(F.when(changed, F.lit(f"diff_limit: {check.all_diff_limit}")))
         if check.all_not_decreased:
             reasons.append(F.when(p > c, F.lit("not decreased")))
         if check.all_not_zero:

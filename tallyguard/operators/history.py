@@ -37,6 +37,16 @@ def history_as_of(history: DataFrame, instant) -> DataFrame:
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
 
 
+def history_before(history: DataFrame, as_of) -> DataFrame:
+    """The history as a run at ``as_of`` found it, or left it when it ran before.
+
+    Later versions go, and what later runs closed is open again.  Versions
+    that retention has removed since do not come back.
+    """
+    t = instant_lit(as_of)
+    return history.where(F.col("valid_from") <= t).withColumn("valid_to", F.when(F.col("valid_to") <= t, F.col("valid_to")))
+
+
 def retention_predicate(as_of, months: int = 2) -> Column:
     """Rows to keep: open versions and those closed at or after the retention cutoff."""
     cutoff = instant_lit(retention_cutoff(as_of, months))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyguard.functions.cohort import cohort_id, cohort_json, sort_names
 from tallyguard.functions.timefn import MICROS_PER_DAY, as_instant
 from tallyguard.operators.snapshot import COUNT_COLUMN
+from tallyguard.session import cut_lineage
 
 DAY = int(MICROS_PER_DAY)
 
@@ -35,6 +36,18 @@ def first_run(loaded: Column, day: Column, first: dt.datetime) -> Column:
     return F.when(loaded.isNotNull() & day.isNotNull(), F.greatest(by_load.cast("long"), by_day.cast("long")))
 
 
+def _at_all_grains(prepared: DataFrame, groupings: Mapping[str, Sequence[str]], dims: Sequence[str]) -> DataFrame:
+    """Repeat each row for every label, with the dimensions that the label rolls up as null."""
+    grains = F.array(*[
+        F.struct(F.lit(label).alias("label"), *[
+            (F.col(d) if d in own else F.lit(None).cast(prepared.schema[d].dataType)).alias(d) for d in dims
+        ])
+        for label, own in groupings.items()
+    ])
+    others = [c for c in prepared.columns if c not in dims]
+    return prepared.select(F.explode(grains).alias("__g"), *others).select("__g.*", *others)
+
+
 def replay_snapshots(
     events: DataFrame,
     groupings: Mapping[str, Sequence[str]],
@@ -43,33 +56,31 @@ def replay_snapshots(
     runs: Sequence[dt.datetime],
     loaded: str = "loaded_at",
     day: str = "event_date",
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Snapshot rows of every run: the snapshot columns plus ``run_index``.
 
-    ``runs`` are daily run times, one day apart.  Counters are the row count
-    and exact distinct counts of ``counters``; the grand total is present at
-    every run, with zeros before any row counts.
+    ``runs`` are daily run times, one day apart.  Counters are the row count,
+    exact distinct counts of ``counters`` (columns, or expressions of that name
+    in ``calc_columns``) and the numbers of rows that meet the conditions in
+    ``sums``; the grand total is present at every run, with zeros before any
+    row counts.
     """
+    sums = {COUNT_COLUMN: F.lit(True)} | dict(sums or {})
     runs = [as_instant(r) for r in runs]
     n = len(runs)
     dims = sort_names({d for own in groupings.values() for d in own})
-    names = [COUNT_COLUMN, *counters]
+    names = [COUNT_COLUMN, *counters, *list(sums)[1:]]
     prepared = events.select(
         first_run(F.col(loaded), F.col(day), runs[0]).alias("__idx"),
         *[(calc_columns[d] if d in calc_columns else F.col(d)).alias(d) for d in dims],
-        *[F.col(c).cast("string").alias(f"__v_{c}") for c in counters],
+        *[calc_columns.get(c, F.col(c)).cast("string").alias(f"__v_{c}") for c in counters],
+        *[F.coalesce(hit.cast("long"), F.lit(0)).alias(f"__s_{c}") for c, hit in sums.items()],
     ).where(F.col("__idx").isNotNull() & (F.col("__idx") < F.lit(n)))
-    grains = F.array(*[
-        F.struct(F.lit(label).alias("label"), *[
-            (F.col(d) if d in own else F.lit(None).cast(prepared.schema[d].dataType)).alias(d) for d in dims
-        ])
-        for label, own in groupings.items()
-    ])
-    spread = prepared.select(F.explode(grains).alias("__g"), "__idx", *[f"__v_{c}" for c in counters]).select(
-        "__g.*", "__idx", *[f"__v_{c}" for c in counters]
-    )
+    spread = _at_all_grains(prepared, groupings, dims)
     keys = ["label", *dims]
-    rows = spread.groupBy(*keys, "__idx").agg(F.count(F.lit(1)).alias("__inc")).withColumn("counter", F.lit(COUNT_COLUMN))
+    added = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"__s_{c}").alias("__inc")) for c in sums])
+    rows = spread.groupBy(*keys, "__idx").agg(*(F.sum(f"__s_{c}").alias(f"__s_{c}") for c in sums)).select(*keys, "__idx", F.inline(added))
     values = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"__v_{c}").alias("value")) for c in counters])
     firsts = (
         spread.select(*keys, "__idx", F.explode(values).alias("__v"))
@@ -111,3 +122,64 @@ def replay_snapshots(
         cohort_id(dims).alias("row_id"), cohort_json(groupings).alias("row_cohort"),
         F.col("__idx").cast("int").alias("run_index"),
     )
+
+
+#: Bits of a value that are still open after each pass over the rows, when medians are narrowed down.
+MEDIAN_PASSES = (32, 16, 0)
+
+
+def replay_medians(
+    events: DataFrame,
+    groupings: Mapping[str, Sequence[str]],
+    calc_columns: Mapping[str, Column],
+    runs: Sequence[dt.datetime],
+    value: Column,
+    counted: DataFrame,
+    loaded: str = "loaded_at",
+    day: str = "event_date",
+) -> DataFrame:
+    """The middle values of a whole-number ``value`` in every cohort and run.
+
+    ``counted`` has the ``row_id``, ``run_index`` and ``all_count`` of the
+    cohorts, and no counted row may have a null value.  Returns ``row_id``,
+    ``run_index``, ``lower`` and ``upper``, which are the same value for an odd
+    number of rows.  Each pass counts the rows by the next bits of their
+    values, for all runs together, and picks the range that holds the wanted
+    rank.  So tasks ship counts, and no task sorts the values of a cohort.
+    """
+    runs = [as_instant(r) for r in runs]
+    dims = sort_names({d for own in groupings.values() for d in own})
+    prepared = events.select(
+        first_run(F.col(loaded), F.col(day), runs[0]).alias("__idx"),
+        *[(calc_columns[d] if d in calc_columns else F.col(d)).alias(d) for d in dims],
+        value.cast("long").alias("__value"),
+    ).where(F.col("__idx") < F.lit(len(runs)))
+    rows = _at_all_grains(prepared, groupings, dims).select(cohort_id(dims).alias("row_id"), "__idx", "__value")
+
+    n = F.col("all_count")
+    ranks = F.array(F.struct(F.lit("lower").alias("half"), F.expr("(all_count - 1) div 2").alias("rank")),
+                    F.struct(F.lit("upper").alias("half"), F.expr("all_count div 2").alias("rank")))
+    wanted = counted.where(n > 0).select("row_id", "run_index", F.inline(ranks), F.lit(0).cast("long").alias("range"))
+    before = None
+    for bits in MEDIAN_PASSES:
+        ranged = rows.withColumn("range", F.shiftright("__value", before) if before is not None else F.lit(0).cast("long"))
+        if before is not None:
+            ranged = ranged.join(wanted.select("row_id", "range").distinct(), ["row_id", "range"], "left_semi")
+        so_far = F.array(*(F.count_if(F.col("__idx") <= i) for i in range(len(runs))))
+        counts = (
+            ranged.groupBy("row_id", "range", F.shiftright("__value", bits).alias("next"))
+            .agg(so_far.alias("n"))
+            .select("row_id", "range", "next", F.posexplode("n").alias("run_index", "n"))
+        )
+        lower = Window.partitionBy("row_id", "range", "run_index").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
+        placed = counts.withColumn("below", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+        rank = F.col("rank")
+        wanted = cut_lineage(
+            wanted.join(placed, ["row_id", "range", "run_index"])
+            .where((F.col("below") <= rank) & (rank < F.col("below") + F.col("n")))
+            .select("row_id", "run_index", "half", (rank - F.col("below")).alias("rank"), F.col("next").alias("range"))
+        )
+        before = bits
+    return wanted.groupBy("row_id", "run_index").agg(
+        *(F.max(F.when(F.col("half") == half, F.col("range"))).alias(half) for half in ("lower", "upper"))
+    )

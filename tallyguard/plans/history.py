@@ -5,19 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.functions.timefn import add_calendar_months, as_instant, instant_lit
+from tallyguard.functions.timefn import MICROS_PER_HOUR, add_calendar_months, as_instant, instant_lit, midnight_utc
 from tallyguard.operators import history as H
+from tallyguard.operators.backtest import backtest_checks
 from tallyguard.operators.checks import CounterCheck, check_counters, drift_report
-from tallyguard.operators.replay import replay_snapshots
+from tallyguard.operators.replay import replay_medians, replay_snapshots
 from tallyguard.operators.snapshot import control_snapshot
-from tallyguard.plans.snapshots import three_grain_spec
+from tallyguard.plans.snapshots import custom_counter_spec, month_of_event, three_grain_spec
 from tallyguard.session import area_path, cut_lineage, use_utc
-from tallyguard.sources.sinks import log_version, logged_version, store_failures, write_version
+from tallyguard.sources.sinks import log_version, logged_version, point_view_at, store_failures, write_version
 from tallyguard.sources.tables import files_key, read_table
 from tallyguard.streaming.batchlog import STATE_VERSION
 
@@ -73,20 +75,21 @@ def _history_area(spark: SparkSession, data_dir: str) -> str:
     return f"counter_history/{files_key(spark, data_dir, 'counter_history')}"
 
 
-def latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that the last run wrote; before the first run, the one in the data folder.
+def latest_history(spark: SparkSession, data_dir: str, before=None) -> DataFrame:
+    """The history of the newest run, or of the newest one before a time; without one, that of the data folder.
 
-    Replacing the data folder's history starts anew from it.
+    So a run that is repeated starts where it first started and replaces its
+    own result.  Replacing the data folder's history starts anew from it.
     """
-    path = logged_version(spark, _history_area(spark, data_dir))
+    path = logged_version(spark, _history_area(spark, data_dir), before)
     return spark.read.parquet(path) if path else read_history(spark, data_dir)
 
 
-def write_history(spark: SparkSession, data_dir: str, merged: DataFrame) -> DataFrame:
-    """Write a merged history to a new folder, then make it the one that readers and the next run see."""
+def write_history(spark: SparkSession, data_dir: str, merged: DataFrame, as_of) -> DataFrame:
+    """Write the history of a run to a new folder, then make it the one that readers and later runs see."""
     area = _history_area(spark, data_dir)
     path = write_version(merged, area, HISTORY_VIEW)
-    log_version(spark, area, path)
+    log_version(spark, area, path, as_of)
     return spark.read.parquet(path)
 
 
@@ -174,14 +177,12 @@ def _validated_snapshot(spark: SparkSession, events: DataFrame, as_of) -> DataFr
 def merge_snapshot(spark: SparkSession, history: DataFrame | None, events: DataFrame, as_of) -> DataFrame:
     """Snapshot ``events`` at ``as_of`` and merge it into ``history`` with retention (not written).
 
-    ``None`` stands for an empty history.  A history that already has a newer
-    run is returned as it is: a run in the past cannot be merged any more.
+    ``None`` stands for an empty history.  A run in the past is merged into
+    the history as it was then.
     """
-    if history is not None:
-        newest = history.agg(F.max("updated_at") > instant_lit(as_of)).first()[0]
-        if newest:
-            log.warning("the history has runs after %s; nothing merged", as_instant(as_of).isoformat())
-            return history
+    if history is not None and history.agg(F.max("updated_at") > instant_lit(as_of)).first()[0]:
+        log.warning("the history has runs after %s, which are left out", as_instant(as_of).isoformat())
+        history = H.history_before(history, as_of)
     snapshot = _validated_snapshot(spark, events, as_of)
     if history is None:
         history = snapshot.limit(0).withColumns(
@@ -191,23 +192,23 @@ def merge_snapshot(spark: SparkSession, history: DataFrame | None, events: DataF
 
 
 def history_merge(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Merge today's three-grain snapshot into the latest history and switch readers to the result."""
+    """Merge today's three-grain snapshot into the history before it and switch readers to the result."""
     use_utc(spark)
     events = read_table(spark, data_dir, "member_events")
-    return write_history(spark, data_dir, merge_snapshot(spark, latest_history(spark, data_dir), events, as_of))
+    merged = merge_snapshot(spark, latest_history(spark, data_dir, before=as_of), events, as_of)
+    return write_history(spark, data_dir, merged, as_of)
 
 
 def daily_control_refresh(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF) -> DataFrame:
     """Daily run: snapshot, merge with retention, check drift, store and count the violations.
 
-    Each run continues from the history that the last one wrote.  The merged
+    Each run continues from the history that the one before it wrote.  The merged
     history is written to a new folder and becomes the current history only
     after the write succeeds; violations replace the previous
     audit result the same way.  The count is taken while writing.
     """
     use_utc(spark)
-    events = read_table(spark, data_dir, "member_events")
-    history = write_history(spark, data_dir, merge_snapshot(spark, latest_history(spark, data_dir), events, as_of))
+    history = history_merge(spark, data_dir, as_of)
     violations = check_counters(history, drift_checks(as_of), default_check())
     path, count = store_failures(violations, "audit/counter_checks", VIOLATIONS_VIEW)
     log.warning("daily control refresh at %s: %d violations stored in %s", as_instant(as_of).isoformat(), count, path)
@@ -232,6 +233,53 @@ def _completed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _run_series(spark: SparkSession, data_dir: str, job: str, runs: list[dt.datetime], *tables: str) -> tuple[str, list[str]]:
+    """The folder of a series of runs over the present files of some tables, and the folder of the history after each run."""
+    inputs = [files_key(spark, data_dir, name) for name in tables]
+    key = hashlib.sha1("|".join([STATE_VERSION, *inputs, runs[0].isoformat(), runs[-1].isoformat()]).encode()).hexdigest()[:16]
+    base = area_path(spark, f"{job}/{key}")
+    return base, [f"{base}/run={t.strftime('%Y%m%dT%H%M')}" for t in runs]
+
+
+def _kept(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """A frame that a series of runs has written, or writes now."""
+    if not _completed(spark, path):
+        make().write.mode("overwrite").partitionBy("run_index").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _merge_runs(
+    spark: SparkSession,
+    runs: list[dt.datetime],
+    paths: list[str],
+    snapshots: DataFrame,
+    history: DataFrame | None = None,
+    finish: Callable[[dt.datetime, str], None] | None = None,
+    done: Callable[[str], bool] | None = None,
+) -> DataFrame:
+    """Merge the snapshots of all runs in order, writing the history after every run; finished runs are not repeated.
+
+    ``snapshots`` tells the runs apart by ``run_index``.  ``finish`` does the
+    rest of a run's work once its history is written, and ``done`` tells
+    whether a run went through to its end.
+    """
+    done = done or (lambda path: _completed(spark, path))
+    first = next((i + 1 for i in range(len(runs) - 1, -1, -1) if done(paths[i])), 0)
+    if first:
+        history = spark.read.parquet(paths[first - 1])
+    for i in range(first, len(runs)):
+        snapshot = snapshots.where(F.col("run_index") == F.lit(i)).drop("run_index")
+        if history is None:
+            history = snapshot.limit(0).withColumns(
+                {"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp")}
+            )
+        H.scd2_merge(history, snapshot, runs[i]).write.mode("overwrite").parquet(paths[i])
+        if finish:
+            finish(runs[i], paths[i])
+        history = spark.read.parquet(paths[i])
+    return history
+
+
 def history_replay(spark: SparkSession, data_dir: str, start: str = "2026-12-01", end: str = "2026-12-31") -> DataFrame:
     """Rebuild a history from nothing by replaying daily runs over the rows loaded by each run.
 
@@ -245,34 +293,91 @@ def history_replay(spark: SparkSession, data_dir: str, start: str = "2026-12-01"
     """
     use_utc(spark)
     runs = replay_runs(start, end)
-    key = hashlib.sha1(f"{STATE_VERSION}|{files_key(spark, data_dir, 'member_events')}|{start}|{end}".encode()).hexdigest()[:16]
-    base = area_path(spark, f"replay/{key}")
-    paths = [f"{base}/run={t.strftime('%Y%m%dT%H%M')}" for t in runs]
-    snapshots_path = f"{base}/snapshots"
+    base, paths = _run_series(spark, data_dir, "replay", runs, "member_events")
+    return _merge_runs(spark, runs, paths, _kept(spark, f"{base}/snapshots", lambda: _three_grains_of_runs(spark, data_dir, runs)))
+
+
+def _three_grains_of_runs(spark: SparkSession, data_dir: str, runs: list[dt.datetime]) -> DataFrame:
+    spec = three_grain_spec(runs[0])
+    return replay_snapshots(read_table(spark, data_dir, "member_events"), spec.groupings, spec.counters, spec.calc_columns, runs)
+
+
+def control_refresh_week(spark: SparkSession, data_dir: str, start: str = "2026-12-31", end: str = "2027-01-06") -> DataFrame:
+    """Catch up on a week of daily refreshes, each over the rows that were loaded by its time.
+
+    The first run continues from the history before it, each later one from
+    the run before.  After every run its history becomes the current one, and
+    the drift checks' violations replace the last audit result.  The snapshots
+    of all runs come from one scan.  A stopped week resumes at its first
+    unfinished run; repeating a finished one changes nothing.
+    """
+    use_utc(spark)
+    runs = replay_runs(start, end)
+    base, paths = _run_series(spark, data_dir, "refresh_series", runs, "member_events", "counter_history")
+    snapshots = _kept(spark, f"{base}/snapshots", lambda: _three_grains_of_runs(spark, data_dir, runs))
+
+    def checked(path: str) -> str:
+        return path.replace("/run=", "/finished=")
+
+    def finish(run: dt.datetime, path: str) -> None:
+        point_view_at(spark, HISTORY_VIEW, path)
+        log_version(spark, _history_area(spark, data_dir), path, run)
+        violations = check_counters(spark.read.parquet(path), drift_checks(run), default_check())
+        stored, count = store_failures(violations, "audit/counter_checks", VIOLATIONS_VIEW)
+        log.warning("control refresh at %s: %d violations stored in %s", run.isoformat(), count, stored)
+        spark.range(1).select(F.lit(stored).alias("violations"), F.lit(count).alias("n")).write.mode("overwrite").parquet(checked(path))
+
+    before = latest_history(spark, data_dir, before=runs[0])
+    return _merge_runs(spark, runs, paths, snapshots, before, finish, lambda path: _completed(spark, checked(path)))
+
+
+def history_replay_counters(spark: SparkSession, data_dir: str, start: str = "2026-12-01", end: str = "2026-12-31") -> DataFrame:
+    """Replay daily runs as ``history_replay`` does, with counters of our own, some of which can fall between runs.
 
-    if not _completed(spark, snapshots_path):
-        spec = three_grain_spec(runs[0])
+    ``repeated_rows`` is the number of rows with an event id less that of
+    distinct ids; ``median_delay_hours`` is the median time from the start of
+    an event's day until it was loaded.  No run scans the table by itself:
+    sums and first appearances give the counts of all runs, and the medians
+    are narrowed down for all runs at once.
+    """
+    use_utc(spark)
+    runs = replay_runs(start, end)
+    base, paths = _run_series(spark, data_dir, "replay_counters", runs, "member_events")
+
+    def snapshots() -> DataFrame:
         events = read_table(spark, data_dir, "member_events")
-        every_run = replay_snapshots(events, spec.groupings, spec.counters, spec.calc_columns, runs)
-        every_run.write.mode("overwrite").partitionBy("run_index").parquet(snapshots_path)
-    all_snapshots = spark.read.parquet(snapshots_path)
-
-    done = -1
-    for i in range(len(runs) - 1, -1, -1):
-        if _completed(spark, paths[i]):
-            done = i
-            break
-    history = spark.read.parquet(paths[done]) if done >= 0 else None
-    for i in range(done + 1, len(runs)):
-        snapshot = all_snapshots.where(F.col("run_index") == F.lit(i)).drop("run_index")
-        if history is None:
-            history = snapshot.limit(0).withColumns(
-                {"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp")}
-            )
-        merged = H.scd2_merge(history, snapshot, runs[i])
-        merged.write.mode("overwrite").parquet(paths[i])
-        history = spark.read.parquet(paths[i])
-    return history
+        month = {"event_month": month_of_event()}
+        delay = F.unix_micros("loaded_at") - F.unix_micros(midnight_utc(F.col("event_date")))
+        groupings = custom_counter_spec(runs[0]).groupings
+        counted = replay_snapshots(
+            events,
+            groupings,
+            ["client_id", "owners", "event_ids"],
+            month | {"owners": F.hex("data_owner_id"), "event_ids": F.col("event_id")},
+            runs,
+            sums={
+                "purchases": F.col("event_type") == "purchase",
+                "late_rows": delay > 48 * MICROS_PER_HOUR,
+                "event_rows": F.col("event_id").isNotNull(),
+            },
+        )
+        counted = cut_lineage(counted)
+        medians = replay_medians(events, groupings, month, runs, delay, counted)
+        joined = counted.join(medians, ["row_id", "run_index"], "left")
+        hours = (F.col("lower") / MICROS_PER_HOUR + F.col("upper") / MICROS_PER_HOUR) / 2
+        return joined.select(
+            "updated_at", "event_month", "label", "all_count", "client_id", "purchases", "late_rows", "owners",
+            (F.col("event_rows") - F.col("event_ids")).alias("repeated_rows"), hours.alias("median_delay_hours"),
+            "row_id", "row_cohort", "run_index",
+        )
+
+    return _merge_runs(spark, runs, paths, _kept(spark, f"{base}/snapshots", snapshots))
+
+
+def check_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each drift limit would have fired after every stored run."""
+    use_utc(spark)
+    return backtest_checks(read_history(spark, data_dir), drift_checks(), default_check())
 
 
 # DuckDB statements over a view named counter_history; tests compare the jobs with them.

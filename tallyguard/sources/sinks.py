@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.functions.timefn import instant_lit
 from tallyguard.session import area_path, fresh_path
 
 
@@ -49,19 +50,25 @@ def write_version(df: DataFrame, area: str, view: str | None = None) -> str:
     return path
 
 
-def log_version(spark: SparkSession, area: str, path: str) -> None:
-    """Record a written version as the current one of its area, for runs in later sessions."""
-    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
-    entry.write.mode("append").parquet(f"{area_path(spark, area)}/log")
+def log_version(spark: SparkSession, area: str, path: str, run) -> None:
+    """Record a written version of an area under the time of its run, for runs in later sessions."""
+    entry = spark.range(1).select(F.lit(path).alias("path"), instant_lit(run).alias("run"), F.current_timestamp().alias("written_at"))
+    entry.write.mode("append").parquet(f"{area_path(spark, area)}/runs")
 
 
-def logged_version(spark: SparkSession, area: str) -> str | None:
-    """The folder of the area's current version, or None before the first."""
+def logged_version(spark: SparkSession, area: str, before=None) -> str | None:
+    """The folder of the area's newest version, or None without one.
+
+    Versions are ordered by the time of their run, and a run that was repeated
+    counts with its last version.  ``before`` leaves out that run and later ones.
+    """
     try:
-        log = spark.read.schema("path string, written_at timestamp").parquet(f"{area_path(spark, area)}/log")
+        log = spark.read.schema("path string, run timestamp, written_at timestamp").parquet(f"{area_path(spark, area)}/runs")
     except AnalysisException:
         return None
-    return log.agg(F.max_by("path", "written_at")).first()[0]
+    if before is not None:
+        log = log.where(F.col("run") < instant_lit(before))
+    return log.agg(F.max_by("path", F.struct("run", "written_at"))).first()[0]
 
 
 def cluster_rows(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
