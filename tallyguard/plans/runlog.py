@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.timefn import hours_between, instant_lit, seconds_between
 from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_latest, interval_pairs
+from tallyguard.operators.backlog import count_by_next_poll, drain
+from tallyguard.operators.forecast import play_refresh
 from tallyguard.operators.registry import buildable, parent_edges, without_tag
 from tallyguard.session import area_path, cut_lineage, use_utc
 from tallyguard.sources.tables import read_table
@@ -57,12 +59,71 @@ def full_refresh_selection(spark: SparkSession, data_dir: str, as_of=FULL_RUN_AS
     return joined.select("unique_id", "name", "last_success", hours.alias("hours_since"), decision.alias("decision"))
 
 
+def full_refresh_forecast(spark: SparkSession, data_dir: str, as_of=FULL_RUN_AS_OF) -> DataFrame:
+    """Tonight's full run played through the dependency graph: what builds, and when it can be done at the earliest.
+
+    Build times are the medians of past successful builds in full runs, and 0
+    for a node that has none.
+    """
+    use_utc(spark)
+    selected = cut_lineage(full_refresh_selection(spark, data_dir, as_of).select("unique_id", "name", "decision"))
+    attempts = R.distinct_attempts(read_table(spark, data_dir, "task_runs")).where(
+        (F.col("workflow") == R.FULL_WORKFLOW) & (F.col("state") == "success") & (F.col("start_date") < instant_lit(as_of)) & F.col("end_date").isNotNull()
+    )
+    usual = attempts.groupBy(F.col("name").alias("task")).agg(F.median(seconds_between(F.col("end_date"), F.col("start_date"))).alias("seconds"))
+    nodes = selected.withColumn("task", R.task_name(F.col("name"), R.FULL_WORKFLOW)).join(usual, "task", "left").select(
+        F.col("unique_id").alias("id"), (F.col("decision") == "throttled").alias("throttled"), F.coalesce("seconds", F.lit(0.0)).alias("seconds")
+    )
+    registry = read_table(spark, data_dir, "model_registry")
+    ids = selected.select(F.col("unique_id").alias("src"))
+    edges = registry.select(F.explode("depends_on").alias("src"), F.col("unique_id").alias("dst")).join(ids, "src", "left_semi")
+    edges = edges.join(ids.toDF("dst"), "dst", "left_semi")
+    return play_refresh(nodes, edges).withColumnRenamed("id", "unique_id").join(selected, "unique_id").select(
+        "unique_id", "name", "outcome", "seconds", "finish_seconds"
+    )
+
+
 def latest_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the event job may start: blocked while the newest full run is running or queued."""
     use_utc(spark)
     return R.latest_full_run(read_table(spark, data_dir, "workflow_runs"))
 
 
+def poll_backlog(spark: SparkSession, data_dir: str, per_pull: int = 1000) -> DataFrame:
+    """How many change messages wait after every hourly poll, with pulls of bounded size and polls held back by full runs.
+
+    A poll is held back while the newest full run that has started, or is
+    queued, has not ended.  Redelivered messages count once.
+    """
+    use_utc(spark)
+    runs = read_table(spark, data_dir, "workflow_runs")
+    polls = runs.where(F.col("workflow") == R.EVENT_WORKFLOW).select("run_id", "execution_date")
+    queued = F.when(F.col("state") == "queued", F.col("execution_date"))
+    full = runs.where(F.col("workflow") == R.FULL_WORKFLOW).select(
+        F.coalesce("start_date", queued).alias("present_from"), F.struct("execution_date", "run_id", "end_date").alias("run")
+    )
+    # A full run a day at most, so one task can carry the newest one on.
+    newest = full.where("present_from is not null").withColumn("newest", F.max("run").over(Window.orderBy("present_from")))
+    steps = newest.groupBy("present_from").agg(F.max("newest").alias("newest"))
+    gated = asof_latest(polls, steps, "execution_date", "present_from", ["present_from", "newest"])
+    ended = F.col("match_newest.end_date") <= F.col("execution_date")
+    polled = gated.select("run_id", "execution_date", (F.col("match_present_from").isNotNull() & ~F.coalesce(ended, F.lit(False))).alias("blocked"))
+
+    messages = read_table(spark, data_dir, "change_messages").groupBy("message_id").agg(F.min("publish_time").alias("publish_time"))
+    arrivals = count_by_next_poll(messages, "publish_time", polls, "execution_date")
+    first = polls.groupBy("execution_date").agg(F.min("run_id").alias("run_id")).join(arrivals, "execution_date")
+    counted = polled.join(first.select("run_id", "arrived"), "run_id", "left").withColumns(
+        {
+            "arrived": F.coalesce("arrived", F.lit(0)),
+            "capacity": F.when(F.col("blocked"), 0).otherwise(per_pull),
+            "month": F.trunc("execution_date", "month"),
+        }
+    )
+    return drain(counted, ["execution_date", "run_id"], "arrived", "capacity", "month").select(
+        "run_id", "execution_date", "blocked", "arrived", "pulled", "waiting"
+    )
+
+
 def gate_blocked_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event poll, whether the latest full run at that moment was in progress."""
     use_utc(spark)
