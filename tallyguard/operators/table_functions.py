@@ -5,7 +5,7 @@ binary ``data_owner_id`` column.  ``owner_filter`` decodes the ids on the
 driver (they are arguments, not data) so the comparison is a plain binary
 ``IN`` list that reaches the Parquet scan; for long lists it switches to a
 semi join.  Upper-case, odd-length, malformed and null ids match nothing,
-and a repeated id does not repeat rows.
+and a repeated id does not repeat rows.  The empty id is that of an owner without bytes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.sources.sinks import quote_name
 
-HEX_ID = re.compile(r"(?:[0-9a-f]{2})+")
+HEX_ID = re.compile(r"(?:[0-9a-f]{2})*")
 IN_LIST_LIMIT = 1000
 
 

@@ -17,7 +17,7 @@ from tallyguard.session import cut_lineage, fresh_path, labelled_jobs, use_utc
 from tallyguard.sources import seeds as S
 from tallyguard.sources.sinks import materialize_table, point_view_at, quote_name
 from tallyguard.sources.staging import publish_staging_view
-from tallyguard.sources.streams import read_stream
+from tallyguard.sources.streams import read_stream, stream_key
 from tallyguard.sources.tables import read_table, table_path
 from tallyguard.streaming.batchlog import job_area
 from tallyguard.streaming.snapshot import stream_snapshot
@@ -162,7 +162,7 @@ def streaming_control_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT
         rows = rows.where(predicate)
     rows = rows.withColumn("event_month", month_of_event())
     groupings = {"total": [], "month": ["event_month"], "region_month": ["cluster_field", "event_month"]}
-    area = job_area(spark, "control_snapshot", data_dir, str(as_of))
+    area = job_area(spark, "control_snapshot", stream_key(spark, data_dir, "member_events"), str(as_of))
     return stream_snapshot(spark, rows, groupings, HISTORY_COUNTERS, as_of, area)
 
 

@@ -10,7 +10,7 @@ from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_earliest
 from tallyguard.operators.registry import MANUAL_ONLY_TAG, NO_EVENT_REFRESH_TAG, without_tag
 from tallyguard.session import cut_lineage, fresh_path, use_utc
-from tallyguard.sources.streams import read_stream
+from tallyguard.sources.streams import read_stream, stream_key
 from tallyguard.sources.tables import read_table
 from tallyguard.streaming.batchlog import job_area
 from tallyguard.streaming.change_requests import stream_change_requests
@@ -51,7 +51,7 @@ def change_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     models = request_models(read_table(spark, data_dir, "model_registry"))
     stream = read_stream(spark, data_dir, "change_messages")
-    return stream_change_requests(spark, stream, models, job_area(spark, "change_requests", data_dir))
+    return stream_change_requests(spark, stream, models, job_area(spark, "change_requests", stream_key(spark, data_dir, "change_messages")))
 
 
 def batch_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def message_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly message counts per named table, with bad-body counts."""
     use_utc(spark)
     stream = read_stream(spark, data_dir, "change_messages")
-    return stream_hourly_volume(spark, stream, job_area(spark, "message_volume", data_dir))
+    return stream_hourly_volume(spark, stream, job_area(spark, "message_volume", stream_key(spark, data_dir, "change_messages")))
 
 
 def message_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tallyguard.operators.asof import asof_earliest, asof_latest
 from tallyguard.operators.registry import event_eligible, parent_edges
 from tallyguard.plans.messages import request_models
 from tallyguard.session import cut_lineage, use_utc
-from tallyguard.sources.streams import read_stream
+from tallyguard.sources.streams import read_stream, stream_key
 from tallyguard.sources.tables import read_table
 from tallyguard.streaming.batchlog import job_area
 from tallyguard.streaming.change_requests import stream_change_requests
@@ -141,7 +141,7 @@ def event_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     registry = read_table(spark, data_dir, "model_registry")
     stream = read_stream(spark, data_dir, "change_messages")
-    requests = stream_change_requests(spark, stream, request_models(registry), job_area(spark, "change_requests", data_dir))
+    requests = stream_change_requests(spark, stream, request_models(registry), job_area(spark, "change_requests", stream_key(spark, data_dir, "change_messages")))
     gated = cut_lineage(gate_requests(requests, read_table(spark, data_dir, "workflow_runs")))
     served = expand_with_throttle(gated.where("not pending"), registry, read_table(spark, data_dir, "task_runs"))
     waiting = gated.where("pending").join(registry.where(event_eligible()).select("unique_id", "name"), "name")

@@ -11,18 +11,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyguard.sources.tables import table_path
+from tallyguard.sources.tables import files_key, table_path
 
 
 #: Files in a micro-batch, so that a first run over a long history proceeds in steps.
 FILES_PER_BATCH = 1000
 
 
+def _is_one_file(spark: SparkSession, data_dir: str, name: str) -> bool:
+    first = spark.read.format("binaryFile").load(table_path(data_dir, name)).select("path").first()
+    return bool(first) and first["path"].endswith(f"/{name}.parquet")
+
+
+def stream_key(spark: SparkSession, data_dir: str, name: str) -> str:
+    """What the state of a stream over a relation belongs to.
+
+    New files in a landing folder continue the stream.  A relation that is one
+    file can only change by being replaced, and then the stream starts anew.
+    """
+    version = files_key(spark, data_dir, name) if _is_one_file(spark, data_dir, name) else "landing folder"
+    return f"{table_path(data_dir, name)}|{version}"
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a relation's files, at most ``max_files_per_trigger`` in a micro-batch."""
     path = table_path(data_dir, name)
-    first = spark.read.format("binaryFile").load(path).select("path").first()
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if first and first["path"].endswith(f"/{name}.parquet"):
+    if _is_one_file(spark, data_dir, name):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.operators.messages import count_requests, decode, request_rows
-from tallyguard.streaming.batchlog import job_area, read_log, run_available, write_batch
+from tallyguard.streaming.batchlog import read_log, run_available, write_batch
 
 REQUEST_ROWS = "poll_time timestamp, name string, message_id bigint"
 QUARANTINE_ROWS = "message_id bigint, publish_time timestamp, status string, data binary"
@@ -40,7 +40,3 @@ def stream_change_requests(spark: SparkSession, messages: DataFrame, models: Dat
 
     run_available(messages, handle, f"{area}/checkpoint")
     return count_requests(read_log(spark, requests_path, REQUEST_ROWS))
-
-
-def change_request_area(spark: SparkSession, data_dir: str) -> str:
-    return job_area(spark, "change_requests", data_dir)

@@ -73,3 +73,36 @@ def test_clustered_rows_split_a_frequent_key(spark):
     df = spark.range(4000).select(F.lit("north").alias("region"), "id")
     sizes = cluster_rows(df, ["region"], 8).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 8 and max(r["count"] for r in sizes) < 1000
+
+
+def test_cleanup_of_live_schemas_drops_only_undeclared_objects(spark, tmp_path):
+    from tallyguard.plans.project import clean_schemas
+
+    # A made-up project that declares one table and one function in schema "marts".
+    for name in ("live_marts", "live_other"):
+        spark.sql(f"CREATE DATABASE {name}")
+        spark.sql(f"CREATE TABLE {name}.kept (a INT) USING parquet")
+        spark.sql(f"CREATE TABLE {name}.left_over (a INT) USING parquet")
+    spark.sql(f"CREATE TABLE live_marts.outside (a INT) USING parquet LOCATION '{tmp_path}/outside'")
+    spark.sql("CREATE FUNCTION live_marts.tf_kept() RETURNS TABLE RETURN SELECT 1 AS a")
+    spark.sql("CREATE FUNCTION live_marts.tf_gone() RETURNS TABLE RETURN SELECT 1 AS a")
+    spark.sql("CREATE FUNCTION live_marts.one() RETURNS INT RETURN 1")
+    node = [("model.kept", "model", "WH", "Marts", "KEPT", None)]
+    registry = spark.createDataFrame(node, "unique_id string, resource_type string, database string, schema string, name string, alias string")
+    places = {"live_marts": ("wh", "marts"), "live_other": ("wh", "other")}
+
+    def gone(**options):
+        return sorted(r["name"] for r in clean_schemas(spark, registry, places, **options).where("dropped").collect())
+
+    assert gone() == []
+    assert gone(apply=True) == ["left_over", "tf_gone"]
+    assert gone(apply=True, drop_external=True) == ["outside"]
+    left = {(r["schema"], r["name"]) for r in scan_catalog(spark, list(places)).collect()}
+    assert left == {("live_marts", "kept"), ("live_marts", "tf_kept"), ("live_marts", "one"), ("live_other", "kept"), ("live_other", "left_over")}
+
+
+def test_an_empty_owner_id_matches_an_owner_without_bytes(spark):
+    from tallyguard.operators.table_functions import owner_filter
+
+    df = spark.createDataFrame([(1, bytearray()), (2, bytearray(b"a")), (3, None)], "id int, data_owner_id binary")
+    assert [r["id"] for r in owner_filter(df, [""]).collect()] == [1]

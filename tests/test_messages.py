@@ -8,7 +8,9 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import normalize, rows_of
 from tallyguard.operators.asof import asof_earliest, asof_latest, interval_pairs
@@ -204,3 +206,13 @@ def test_a_landing_folder_is_read_in_bounded_batches(spark, tmp_path):
         read_stream(spark, str(tmp_path), "landed", 2), lambda df, batch: sizes.append(df.count()), str(tmp_path / "state")
     )
     assert sizes == [2, 2, 1]
+
+
+def test_a_replaced_file_starts_its_streams_anew(spark, sf0001, tmp_path):
+    source = f"{sf0001}/change_messages.parquet"
+    path = str(tmp_path / "change_messages.parquet")
+    few = pq.read_table(source).slice(0, 40)
+    pq.write_table(pq.read_table(source), path)
+    every = messages.message_volume_windows(spark, str(tmp_path)).agg(F.sum("messages")).first()[0]
+    pq.write_table(few, path)
+    assert messages.message_volume_windows(spark, str(tmp_path)).agg(F.sum("messages")).first()[0] <= 40 < every
