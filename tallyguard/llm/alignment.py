@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.bpe import in_blocks
+from tallyguard.llm.memory import giving_back, use_one_core
 from tallyguard.llm.scratch import Scratch
 
 #: Texts of more characters than this are aligned in ranges of so many, each in a task of its own.
@@ -70,6 +71,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        use_one_core()
         self._a = Tokenizer.from_str(tokenizer_json)
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=piece_model)
@@ -273,6 +275,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_json: str, piece_model: bytes, i
     def new_aligner() -> Aligner:
         return Aligner(tokenizer_json, piece_model)
 
+    @giving_back
     def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = new_aligner()
         for batch in batches:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import ctypes
 import functools
+import os
 from collections.abc import Callable
 
 import pyarrow as pa
 
 
+def use_one_core() -> None:
+    """Keep the tokenizers library from starting a thread for every core: Spark has given each core a task already."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 def giving_back(work: Callable) -> Callable:
     """Wrap a function over batches so that its worker returns freed memory to the system when a task ends.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.bpe import in_blocks
-from tallyguard.llm.memory import giving_back
+from tallyguard.llm.memory import giving_back, use_one_core
 from tallyguard.llm.scratch import Scratch
 
 #: Groups of equal cardinality into which the lengths of large pieces are rounded.
@@ -35,10 +35,9 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from tokenizers import Tokenizer
 
+        use_one_core()
         tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        plain = Tokenizer.from_str(tokenizer_json)
-        plain.encode_special_tokens = True
         end = struct.pack("<I", end_id)
         known: dict[bytes, bytes] = {}
         remembered = 0
@@ -58,11 +57,13 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
                     known.clear()
                     remembered = 0
                 new = list(set().union(*split).difference(known))
+                tokenizer.encode_special_tokens = True  # lower-cased words spell none
                 for first in range(0, len(new), WORDS_AT_ONCE):
                     words = new[first : first + WORDS_AT_ONCE]
-                    encoded = plain.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+                    encoded = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
                     known.update(zip(words, (packed(e.ids) for e in encoded)))
                     remembered += sum(len(word) + len(known[word]) for word in words)
+                tokenizer.encode_special_tokens = False
                 for text, words, w in zip(some, split, whole):
                     own = [packed(tokenizer.encode(text, add_special_tokens=False).ids)] if w else map(known.__getitem__, words)
                     ids, doc = b"".join([*own, end]), next(ids_of)

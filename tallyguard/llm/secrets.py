@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.bpe import ByteBpe
+from tallyguard.llm.memory import giving_back
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -91,16 +92,18 @@ def without_secrets(docs: DataFrame, ranks: bytes, text_col: str = "text", mask:
 
     bpe = ByteBpe(ranks)
 
+    def redacted(text: str | None) -> str | None:
+        parts, at = [], 0
+        for start, _, end in find_secrets(text or "", lambda run: len(bpe.encode(run))):
+            if end > at:
+                parts += [text[at:start], mask] if start >= at else []
+                at = end
+        return "".join([*parts, text[at:]]) if parts else text
+
     @F.pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            parts, at = [], 0
-            for start, _, end in find_secrets(text or "", lambda run: len(bpe.encode(run))):
-                if end > at:
-                    parts += [text[at:start], mask] if start >= at else []
-                    at = end
-            out.append("".join([*parts, text[at:]]) if parts else text)
-        return pd.Series(out, dtype=object)
+    @giving_back
+    def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([redacted(text) for text in texts], dtype=object)
 
     return docs.withColumn(text_col, redact(F.col(f"`{text_col}`")))
