@@ -23,7 +23,7 @@ GROUPS = 100
 LARGE_SHARE = 1 / 3
 
 #: Bytes of distinct words, and of their ids, that a task remembers at once; and words that it encodes at once.
-REMEMBERED_BYTES, WORDS_AT_ONCE = 8_000_000, 20_000
+REMEMBERED_BYTES, WORDS_AT_ONCE = 14_000_000, 20_000
 
 #: Parts in which the pieces of one length are numbered, so that a frequent length is no single task's work.
 NUMBERING_PARTS = 1024
