@@ -4,11 +4,14 @@ Both sides are reduced to one aggregate row each (row count and logical
 bytes) in a single pass per table; column names are compared from the
 schemas.  Sizes are logical (see ``functions.sizes``), so they do not vary
 with file layout or compression.
+
+``value_differences`` compares the values themselves, column by column and key
+by key, and so finds changes that leave counts and sizes as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.sizes import row_size
@@ -39,3 +42,49 @@ def compare_tables(origin: DataFrame, rebuilt: DataFrame, table_name: str) -> Da
         F.col("byte_diff").cast("long").alias("byte_diff"),
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
     )
+
+
+def _comparable(name: str, kind: str) -> Column:
+    """A value as bytes that are equal only for equal values; long ones become a digest longer than any value left as it is."""
+    value = F.col(f"`{name}`")
+    if kind.startswith(("array", "map", "struct")):
+        value = F.when(value.isNotNull(), F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}))
+    raw = value if kind == "binary" else value.cast("string").cast("binary")
+    return F.when(F.octet_length(raw) > 32, F.concat(F.unhex(F.lit("00")), F.unhex(F.sha2(raw, 256)))).otherwise(raw)
+
+
+def value_differences(origin: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """For every column that both tables have, how many keys hold other values in the copy.
+
+    A key may have several rows on either side: a column differs when the sets
+    of its distinct values differ, null being a value.  Rows without a key are
+    left out.  Returns ``column_name``, ``matched`` (keys in both tables),
+    ``differing``, the least differing key as ``first_<key>``, and
+    ``only_origin`` and ``only_rebuilt``, the keys of just one table.
+
+    Values are told apart as (key, column, value) with the sides that hold
+    them, so repeated rows collapse before the shuffle and no key's values are
+    gathered in one place.
+    """
+    columns = [c for c in origin.columns if c != key and c in set(rebuilt.columns)]
+
+    def values(df: DataFrame, side: int) -> DataFrame:
+        kinds = dict(df.dtypes)
+        entries = F.array(*[F.struct(F.lit(i).alias("place"), _comparable(c, kinds[c]).alias("value")) for i, c in enumerate(columns)])
+        return df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.inline(entries), F.lit(side).alias("side"))
+
+    held = values(origin, 1).union(values(rebuilt, 2)).groupBy("key", "place", "value").agg(F.bit_or("side").alias("sides"))
+    judged = held.groupBy("key", "place").agg(F.bit_or("sides").alias("sides"), F.bool_or(F.col("sides") != 3).alias("uneven"))
+    differs = (F.col("sides") == 3) & F.col("uneven")
+    counted = judged.groupBy("place").agg(
+        F.count_if(F.col("sides") == 3).alias("matched"),
+        F.count_if(differs).alias("differing"),
+        F.min(F.when(differs, F.col("key"))).alias(f"first_{key}"),
+        F.count_if(F.col("sides") == 1).alias("only_origin"),
+        F.count_if(F.col("sides") == 2).alias("only_rebuilt"),
+    )
+    names = origin.sparkSession.createDataFrame(list(enumerate(columns)), "place int, column_name string")
+    counts = ["matched", "differing", "only_origin", "only_rebuilt"]
+    return names.join(counted, "place", "left").fillna(0, counts).select(
+        "column_name", "matched", "differing", f"first_{key}", "only_origin", "only_rebuilt"
+    )

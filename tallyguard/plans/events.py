@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.operators import events as E
+from tallyguard.operators.layout import files_per_lookup, write_for_two_keys
 from tallyguard.operators.table_functions import (
     call_owner_function,
     create_owner_function,
@@ -25,6 +26,7 @@ from tallyguard.streaming.snapshot import stream_snapshot
 STAGING_VIEW = "source_tables.member_events"
 CORE_TABLE = "core_member_events"
 OWNER_FUNCTION = "tf_core_member_events"
+OWNER_REGION_VIEW = "monitoring.member_events_by_owner_and_region"
 RANGE_FUNCTION = "tf_member_events_range"
 SEED_TABLE = "seeds.owner_labels"
 
@@ -131,6 +133,16 @@ def owner_table_publish(spark: SparkSession, data_dir: str, ids=OWNER_CALL_IDS)
     return call_owner_function(spark, function, list(ids))
 
 
+def owner_region_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store member_events so that lookups by owner and by region both skip most files; returns the files each lookup opens."""
+    use_utc(spark)
+    path = fresh_path(spark, "tables/member_events_by_owner_and_region")
+    write_for_two_keys(_events(spark, data_dir), "cluster_field", "data_owner_id", path)
+    point_view_at(spark, OWNER_REGION_VIEW, path)
+    keys = {"data_owner_id": F.lower(F.hex("data_owner_id")), "cluster_field": F.col("cluster_field")}
+    return files_per_lookup(spark.read.parquet(path), keys)
+
+
 def _parsed_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "seed_lines").where(F.col("seed_name") == F.lit("owner_labels"))
     return S.parse_seed(lines, S.OWNER_LABELS)

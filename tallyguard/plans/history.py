@@ -11,17 +11,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.functions.timefn import MICROS_PER_HOUR, add_calendar_months, as_instant, instant_lit, midnight_utc
+from tallyguard.functions.cohort import sort_names
+from tallyguard.functions.timefn import MICROS_PER_HOUR, add_calendar_months, as_instant, date_lit, instant_lit, midnight_utc
 from tallyguard.operators import history as H
 from tallyguard.operators.backtest import backtest_checks
 from tallyguard.operators.checks import CounterCheck, check_counters, drift_report
+from tallyguard.operators.incremental import changed_cohorts, cohort_words, unseen_bits
 from tallyguard.operators.replay import replay_medians, replay_snapshots
 from tallyguard.operators.snapshot import control_snapshot
 from tallyguard.plans.snapshots import custom_counter_spec, month_of_event, three_grain_spec
 from tallyguard.session import area_path, cut_lineage, use_utc
 from tallyguard.sources.sinks import log_version, logged_version, point_view_at, store_failures, write_version
+from tallyguard.sources.streams import stream_key
 from tallyguard.sources.tables import files_key, read_table
-from tallyguard.streaming.batchlog import STATE_VERSION
+from tallyguard.streaming.batchlog import STATE_VERSION, job_area
 
 log = logging.getLogger(__name__)
 
@@ -374,6 +377,43 @@ def history_replay_counters(spark: SparkSession, data_dir: str, start: str = "20
     return _merge_runs(spark, runs, paths, _kept(spark, f"{base}/snapshots", snapshots))
 
 
+def incremental_control_snapshot(spark: SparkSession, data_dir: str, start: str = "2026-12-01", end: str = "2026-12-31") -> DataFrame:
+    """Keep the three-grain snapshot current by daily runs that read only newly loaded rows; returns what each run changed.
+
+    Rows loaded before their event day wait in a table of their own until a
+    run reaches that day.  Every run stores the distinct values that it was the
+    first to see, then its changed cohorts, which mark it as done: a stopped
+    series resumes at the next run, a finished run is not repeated, and a later
+    ``end`` goes on from the last one.
+    """
+    use_utc(spark)
+    events, spec = read_table(spark, data_dir, "member_events"), three_grain_spec(start)
+    base = job_area(spark, "incremental_snapshot", stream_key(spark, data_dir, "member_events"), start)
+    runs = replay_runs(start, end)
+    paths = {part: [f"{base}/{part}/run={t.strftime('%Y%m%dT%H%M')}" for t in runs] for part in ("waiting", "words", "changes")}
+    needed = ["event_date", "event_month", *sort_names({*spec.counters, "cluster_field"})]
+    for i, run in enumerate(runs):
+        waiting, words, changes = (paths[part][i] for part in ("waiting", "words", "changes"))
+        if _completed(spark, changes):
+            continue
+        loaded = events.where(F.col("loaded_at") <= instant_lit(run))
+        if i:
+            loaded = loaded.where(F.col("loaded_at") > instant_lit(runs[i - 1]))
+        loaded, today = loaded.select(*needed), date_lit(run.date())
+        loaded.where(F.col("event_date") > today).write.mode("overwrite").parquet(waiting)
+        due = loaded.where(F.col("event_date") <= today)
+        if i:
+            reached = spark.read.schema(loaded.schema).parquet(*paths["waiting"][:i])
+            due = due.union(reached.where((F.col("event_date") > date_lit(runs[i - 1].date())) & (F.col("event_date") <= today)))
+        found = cohort_words(due.withColumn("event_month", month_of_event()), spec.groupings, spec.counters)
+        if i:
+            found = unseen_bits(found, spark.read.schema(found.schema).parquet(*paths["words"][:i]))
+        found.write.mode("overwrite").parquet(words)
+        before = spark.read.parquet(*paths["changes"][:i]) if i else None
+        changed_cohorts(spark.read.schema(found.schema).parquet(words), before, spec.groupings, spec.counters, run).write.mode("overwrite").parquet(changes)
+    return spark.read.parquet(*paths["changes"])
+
+
 def check_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each drift limit would have fired after every stored run."""
     use_utc(spark)

@@ -9,8 +9,9 @@ from tallyguard.functions.timefn import hours_between, instant_lit, seconds_betw
 from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_latest, interval_pairs
 from tallyguard.operators.backlog import count_by_next_poll, drain
+from tallyguard.operators.dataage import oldest_raw_data
 from tallyguard.operators.forecast import play_refresh
-from tallyguard.operators.registry import buildable, parent_edges, without_tag
+from tallyguard.operators.registry import buildable, listed_edges, parent_edges, without_tag
 from tallyguard.session import area_path, cut_lineage, use_utc
 from tallyguard.sources.tables import read_table
 
@@ -83,6 +84,20 @@ def full_refresh_forecast(spark: SparkSession, data_dir: str, as_of=FULL_RUN_AS_
     )
 
 
+def source_data_age(spark: SparkSession, data_dir: str, as_of=FULL_RUN_AS_OF) -> DataFrame:
+    """How old the raw data inside every model, seed and snapshot is, through the builds of everything upstream."""
+    use_utc(spark)
+    registry = read_table(spark, data_dir, "model_registry").where(buildable())
+    read_through = F.coalesce(F.col("materialized").isin("view", "table_function", "ephemeral"), F.lit(False))
+    nodes = registry.select(F.col("unique_id").alias("id"), "name", (~read_through).alias("stored"))
+    edges = listed_edges(registry).select(F.col("child_id").alias("id"), F.col("parent_id").alias("parent"))
+    successes = read_table(spark, data_dir, "task_runs").where(F.col("state") == "success")
+    built = successes.select(R.model_of_task(F.col("name")).alias("name"), F.col("start_date").alias("started")).distinct()
+    oldest = oldest_raw_data(nodes, edges, built.join(nodes, "name").select("id", "started"), as_of)
+    age = hours_between(instant_lit(as_of), F.col("oldest_raw"))
+    return nodes.join(oldest, "id").select(F.col("id").alias("unique_id"), "name", "oldest_raw", age.alias("age_hours"))
+
+
 def latest_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the event job may start: blocked while the newest full run is running or queued."""
     use_utc(spark)
