@@ -28,11 +28,19 @@ _DIGEST_BEFORE = re.compile(r"(sha-?(1|256|384|512)|md5|commit|checksum|digest|i
 MAX_CHARS_PER_TOKEN = 2.0
 
 
-def _is_identifier(run: str) -> bool:
-    """A path, an identifier of words, a plain number or a UUID."""
+#: Letters of one case that are too few to tell a word from a random string.
+SHORT_WORD = 8
+
+
+def _is_identifier(run: str, count_tokens: Callable[[str], int], max_ratio: float) -> bool:
+    """A path, an identifier of words, a plain number or a UUID.  Longer words are those that take few tokens."""
+
+    def is_word(part: str) -> bool:
+        one_case = part.isalpha() and (part.islower() or part.isupper() or part.istitle())
+        return one_case and (len(part) < SHORT_WORD or len(part) / count_tokens(part) > max_ratio)
+
     parts = [p for p in re.split(r"[-_/+=]+|(?<=[a-z])(?=[A-Z])", run) if p]
-    plain = all(p.isalpha() and (p.islower() or p.isupper() or p.istitle()) or p.isdigit() for p in parts)
-    return plain or bool(_UUID.fullmatch(run))
+    return all(p.isdigit() or is_word(p) for p in parts) or bool(_UUID.fullmatch(run))
 
 
 def find_secrets(text: str, count_tokens: Callable[[str], int], max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
@@ -51,7 +59,7 @@ def find_secrets(text: str, count_tokens: Callable[[str], int], max_ratio: float
         before = bisect_left(starts, m.end())
         if before and reached[before - 1] > m.start():
             continue
-        if _is_identifier(m[0]) or _DIGEST_BEFORE.search(text[max(0, m.start() - 16) : m.start()]):
+        if _is_identifier(m[0], count_tokens, max_ratio) or _DIGEST_BEFORE.search(text[max(0, m.start() - 16) : m.start()]):
             continue
         if len(m[0]) / count_tokens(m[0]) <= max_ratio:
             found.append((m.start(), 3, m.end()))

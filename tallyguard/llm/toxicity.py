@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,11 +27,43 @@ BEGINNINGS = (5, 7)
 #: Words and beginnings with inputs of their own: those whose use differs most between the classes.
 VOCABULARY, MIN_DOCUMENTS = 8192, 4
 
+#: Bits of the number of a group of three characters (bytes).  A word's groups give it two more inputs, whether or not the word is known.
+LETTER_BITS, LETTER_INPUTS = 15, 2
 
-def _read(text: str) -> np.ndarray:
-    """Hashes of the words of a text and of their beginnings, a row for each word."""
-    _, _, hashes = prefix_hashes(text.encode("utf-8", "surrogatepass").lower(), NOT_ALPHANUMERIC, BEGINNINGS)
-    return np.stack([h + np.uint64(k) for k, h in enumerate(hashes)], axis=1)
+#: Standard errors by which a group's use differs between the classes without any meaning.
+CHANCE = 4
+
+
+class Words(NamedTuple):
+    """The words of a text: hashes of each word and of its beginnings, and its characters as overlapping groups of three."""
+
+    hashes: np.ndarray
+    groups: np.ndarray
+    lengths: np.ndarray
+
+
+def _read(text: str) -> Words:
+    data = text.encode("utf-8", "surrogatepass").lower()
+    starts, ends, hashes = prefix_hashes(data, NOT_ALPHANUMERIC, BEGINNINGS)
+    raw = np.frombuffer(data, np.uint8)
+    separate = NOT_ALPHANUMERIC[raw]
+    around = np.zeros(len(raw) + 2, np.uint32)
+    around[1:-1] = np.where(separate, 0, raw)  # a word's edges are part of its first and last group
+    codes = (around[:-2] << np.uint32(16)) | (around[1:-1] << np.uint32(8)) | around[2:]
+    groups = (codes[~separate] * np.uint32(2654435761)) >> np.uint32(32 - LETTER_BITS)
+    return Words(np.stack([h + np.uint64(k) for k, h in enumerate(hashes)], axis=1), groups.astype(np.uint16), ends - starts)
+
+
+def _telling(numbers: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur in texts, and how much more of the toxic texts than of the others hold each, in standard errors."""
+    own = [np.unique(n) for n in numbers]
+    found, codes = np.unique(np.concatenate(own), return_inverse=True)
+    seen, toxic = np.bincount(codes), np.bincount(codes, weights=np.repeat(y, list(map(len, own))))
+    share = seen / len(y)
+    excess = toxic / y.sum() - (seen - toxic) / (len(y) - y.sum())
+    telling = excess / np.sqrt(share * (1 - share) * (1 / y.sum() + 1 / (len(y) - y.sum())) + 1e-9)
+    telling[seen < MIN_DOCUMENTS] = 0
+    return found, telling
 
 
 def _window_starts(n: int) -> np.ndarray:
@@ -44,9 +77,10 @@ class ToxicityModel:
     def __init__(self, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.words = np.zeros(1, np.uint64)
+        self.letters = np.zeros(1 << LETTER_BITS, np.float32)
         self.weights = {"word": np.zeros((2, INPUTS))}
         for way in ("ahead", "back"):
-            self.weights[f"in_{way}"] = rng.standard_normal((INPUTS * (1 + len(BEGINNINGS)), 3 * UNITS)) * 0.3
+            self.weights[f"in_{way}"] = rng.standard_normal((INPUTS * (1 + len(BEGINNINGS)) + LETTER_INPUTS, 3 * UNITS)) * 0.3
             self.weights[f"own_{way}"] = rng.standard_normal((UNITS, 3 * UNITS)) * 0.3
             self.weights[f"bias_{way}"] = np.zeros(3 * UNITS)
         self.weights |= {"attend": np.zeros(2 * UNITS), "out": rng.standard_normal(2 * UNITS) * 0.3, "bias": np.zeros(1)}
@@ -57,8 +91,16 @@ class ToxicityModel:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at + 1, 0)
 
-    def _inputs(self, ids: np.ndarray, kind: type = np.float32) -> np.ndarray:
-        return self.weights["word"].astype(kind)[ids].reshape(*ids.shape[:-1], -1)
+    def _letter_inputs(self, groups: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The mean and the highest value of the groups of characters of each word, a row for each word."""
+        if not len(lengths):
+            return np.zeros((0, LETTER_INPUTS), np.float32)
+        values, first = self.letters[groups], np.concatenate(([0], np.cumsum(lengths)[:-1]))
+        return np.stack((np.add.reduceat(values, first) / lengths, np.maximum.reduceat(values, first)), axis=1).astype(np.float32)
+
+    def _inputs(self, ids: np.ndarray, letters: np.ndarray, kind: type = np.float32) -> np.ndarray:
+        words = self.weights["word"].astype(kind)[ids].reshape(*ids.shape[:-1], -1)
+        return np.concatenate((words, letters.astype(kind)), axis=-1)
 
     def _forward(self, x: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, dict]:
         """Logits of windows (windows, words, inputs), and what the gradients need."""
@@ -115,19 +157,16 @@ class ToxicityModel:
             out[f"in_{way}"] = np.einsum("nti,ntg->ig", x, given)
             by_input += given @ w[f"in_{way}"].T
         by_word = np.zeros_like(w["word"])
-        np.add.at(by_word, ids[filled], by_input.reshape(*ids.shape, INPUTS)[filled])
+        np.add.at(by_word, ids[filled], by_input[..., :-LETTER_INPUTS].reshape(*ids.shape, INPUTS)[filled])
         by_word[0] = 0
         return out | {"word": by_word}
 
-    def _choose_words(self, read: list[np.ndarray], y: np.ndarray, rng: np.random.Generator) -> None:
-        """Give inputs to the most telling words and beginnings, starting from how telling they are."""
-        own = [np.unique(h) for h in read]
-        found, codes = np.unique(np.concatenate(own), return_inverse=True)
-        seen, toxic = np.bincount(codes), np.bincount(codes, weights=np.repeat(y, list(map(len, own))))
-        share = seen / len(y)
-        excess = toxic / y.sum() - (seen - toxic) / (len(y) - y.sum())
-        telling = excess / np.sqrt(share * (1 - share) * (1 / y.sum() + 1 / (len(y) - y.sum())) + 1e-9)
-        telling[seen < MIN_DOCUMENTS] = 0
+    def _choose_words(self, read: list[Words], y: np.ndarray, rng: np.random.Generator) -> None:
+        """Give inputs to the most telling words and beginnings, starting from how telling they are, and values to groups of characters."""
+        groups, telling = _telling([r.groups for r in read], y)
+        # Among so many groups some are a few standard errors off by chance.
+        self.letters[groups] = np.clip(np.sign(telling) * np.maximum(np.abs(telling) - CHANCE, 0) / 4, -2, 3)
+        found, telling = _telling([r.hashes for r in read], y)
         chosen = np.sort(np.argsort(-np.abs(telling), kind="stable")[:VOCABULARY])
         self.words = found[chosen]
         self.weights["word"] = rng.standard_normal((len(chosen) + 1, INPUTS)) * 0.05
@@ -143,31 +182,34 @@ class ToxicityModel:
         """
         rng = np.random.default_rng(seed)
         read = [_read(t) for t in texts]
-        kept = [k for k, hashes in enumerate(read) if len(hashes)]
+        kept = [k for k, r in enumerate(read) if len(r.hashes)]
         read, y = [read[k] for k in kept], np.asarray(labels, float)[kept]
         if not 0 < y.sum() < len(y):
             self.summary["bias"][:] = 4.0 if len(y) and y.all() else -4.0
             return self
         self._choose_words(read, y, rng)
-        windows, owner_labels = [], []
-        for hashes, label in zip(read, y):
-            ids = self._ids(hashes)
+        windows, spelled, owner_labels = [], [], []
+        for r, label in zip(read, y):
+            ids, of_letters = self._ids(r.hashes), self._letter_inputs(r.groups, r.lengths)
             starts = _window_starts(len(ids))
             telling = np.concatenate(([0], np.cumsum(np.maximum(self.weights["word"][ids, 0], 0).sum(axis=1))))
             top = int((telling[np.minimum(starts + WINDOW, len(ids))] - telling[starts]).argmax())
             for k in {top} | ({int(rng.integers(len(starts)))} if not label else set()):
                 windows.append(ids[starts[k] : starts[k] + WINDOW])
+                spelled.append(of_letters[starts[k] : starts[k] + WINDOW])
                 owner_labels.append(label)
         ids = np.zeros((len(windows), WINDOW, 1 + len(BEGINNINGS)), int)
         filled = np.arange(WINDOW) < np.array(list(map(len, windows)))[:, None]
         ids[filled] = np.concatenate(windows)
+        letters = np.zeros((len(windows), WINDOW, LETTER_INPUTS))
+        letters[filled] = np.concatenate(spelled)
         wanted = np.array(owner_labels)
         adam = Adam(self.weights, 0.01)
         for _ in range(epochs):
             order = rng.permutation(len(wanted))
             for at in range(0, len(order), 128):
                 rows = order[at : at + 128]
-                x = self._inputs(ids[rows], np.float64)
+                x = self._inputs(ids[rows], letters[rows], np.float64)
                 logits, trace = self._forward(x, filled[rows])
                 wrong = (sigmoid(logits) - wanted[rows]) / len(rows)
                 adam.step(self._gradients(x, filled[rows], ids[rows], trace, wrong))
@@ -178,11 +220,12 @@ class ToxicityModel:
             adam.step({"weights": summaries.T @ wrong + 1e-3 * self.summary["weights"], "bias": wrong.sum(keepdims=True)})
         return self
 
-    def _summaries(self, read: list[np.ndarray]) -> np.ndarray:
+    def _summaries(self, read: list[Words]) -> np.ndarray:
         """For each text: its highest window logit, the expected toxic windows, their share, and its length."""
-        lengths = np.array(list(map(len, read)))
-        ids = self._ids(np.concatenate([*read, np.zeros((WINDOW, 1 + len(BEGINNINGS)), np.uint64)]))
-        x = self._inputs(ids)
+        lengths = np.array([len(r.hashes) for r in read])
+        ids = self._ids(np.concatenate([*(r.hashes for r in read), np.zeros((WINDOW, 1 + len(BEGINNINGS)), np.uint64)]))
+        letters = self._letter_inputs(np.concatenate([r.groups for r in read]), np.concatenate([r.lengths for r in read]))
+        x = self._inputs(ids, np.concatenate((letters, np.zeros((WINDOW, LETTER_INPUTS), np.float32))))
         offsets = np.concatenate(([0], np.cumsum(lengths)))
         starts = [_window_starts(n) for n in lengths]
         counts = np.array(list(map(len, starts)))
@@ -203,7 +246,7 @@ class ToxicityModel:
         for some in in_blocks(texts, 400_000):
             read = [_read(t) for t in some]
             scores = sigmoid(self._summaries(read) @ self.summary["weights"] + self.summary["bias"])
-            out += np.where([len(h) > 0 for h in read], scores, 0).tolist()
+            out += np.where([len(r.hashes) > 0 for r in read], scores, 0).tolist()
         return out
 
 
