@@ -25,6 +25,9 @@ LARGE_SHARE = 1 / 3
 #: Bytes of distinct words, and of their ids, that a task remembers at once; and words that it encodes at once.
 REMEMBERED_BYTES, WORDS_AT_ONCE = 14_000_000, 20_000
 
+#: Marks that often end a word and that the tokenizer parts from it.
+CLOSING = (b",", b".")
+
 #: Parts in which the pieces of one length are numbered, so that a frequent length is no single task's work.
 NUMBERING_PARTS = 1024
 
@@ -39,12 +42,15 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         end = struct.pack("<I", end_id)
+        merges = tokenizer.model.tokenize
         known: dict[bytes, bytes] = {}
         remembered = 0
 
         def packed(ids: list[int]) -> bytes:
             return struct.pack(f"<{len(ids)}I", *ids)
 
+        closing = {mark: packed([t.id for t in merges(mark.decode())]) for mark in CLOSING}
+
         for batch in batches:
             ids_of = iter(batch["id"])
             rows = []
@@ -56,13 +62,19 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
                 if remembered > REMEMBERED_BYTES:
                     known.clear()
                     remembered = 0
-                new = list(set().union(*split).difference(known))
+                new = set().union(*split).difference(known)
+                # Words of the letters a-z reach the merges as they are, and a comma or full stop is a word of its own.
+                closed = [word for word in new if word.endswith(CLOSING) and word[:-1].isalpha()]
+                plain = {word for word in new if word.isalpha()}.union(word[:-1] for word in closed).difference(known)
+                known.update((word, packed([t.id for t in merges(word.decode())])) for word in plain)
+                known.update([(word, known[word[:-1]] + closing[word[-1:]]) for word in closed])
+                other = list(new.difference(plain, closed))
                 tokenizer.encode_special_tokens = True  # lower-cased words spell none
-                for first in range(0, len(new), WORDS_AT_ONCE):
-                    words = new[first : first + WORDS_AT_ONCE]
+                for first in range(0, len(other), WORDS_AT_ONCE):
+                    words = other[first : first + WORDS_AT_ONCE]
                     encoded = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
                     known.update(zip(words, (packed(e.ids) for e in encoded)))
-                    remembered += sum(len(word) + len(known[word]) for word in words)
+                remembered += sum(len(word) + len(known[word]) for word in new | plain)
                 tokenizer.encode_special_tokens = False
                 for text, words, w in zip(some, split, whole):
                     own = [packed(tokenizer.encode(text, add_special_tokens=False).ids)] if w else map(known.__getitem__, words)
