@@ -24,6 +24,7 @@ from tallyguard.functions.timefn import hours_between
 from tallyguard.operators import graph as G
 from tallyguard.operators import runlog as R
 from tallyguard.operators.asof import asof_earliest, asof_latest
+from tallyguard.operators.gate import open_polls, span_of_polls
 from tallyguard.operators.registry import event_eligible, parent_edges
 from tallyguard.plans.messages import request_models
 from tallyguard.session import cut_lineage, use_utc
@@ -31,35 +32,18 @@ from tallyguard.sources.streams import read_stream, stream_key
 from tallyguard.sources.tables import read_table
 from tallyguard.streaming.batchlog import job_area
 from tallyguard.streaming.change_requests import stream_change_requests
+from tallyguard.streaming.held_requests import stream_held_requests
 
 PLAN_COLUMNS = ["poll_time", "unique_id", "name", "depth", "decision", "last_success", "messages"]
 
 
-def open_polls(requests: DataFrame, workflow_runs: DataFrame) -> DataFrame:
-    """Hourly poll times that no full run held back, from the first request to the last end of a run."""
-    ended = workflow_runs.where(F.col("workflow") == F.lit(R.FULL_WORKFLOW)).agg(F.max("end_date").alias("ended"))
-    span = requests.agg(F.min("poll_time").alias("first"), F.max("poll_time").alias("last")).join(ended)
-    until = F.greatest("last", "ended") + F.expr("INTERVAL 1 HOUR")
-    grid = span.select(F.explode(F.sequence("first", until, F.expr("INTERVAL 1 HOUR"))).alias("poll"))
-    full = workflow_runs.where(F.col("workflow") == F.lit(R.FULL_WORKFLOW)).select(
-        F.col("run_id").alias("full_run_id"), F.col("execution_date").alias("full_execution_date"),
-        "start_date", "end_date", "state",
-    )
-    gated = asof_latest(grid, full, "poll", "full_execution_date", ["full_run_id", "start_date", "end_date", "state"],
-                        tiebreak=["full_run_id"], prefix="g_")
-    t = F.col("poll")
-    running = (F.col("g_start_date") <= t) & (F.col("g_end_date").isNull() | (F.col("g_end_date") > t))
-    queued = F.col("g_start_date").isNull() & (F.col("g_state") == F.lit("queued"))
-    blocked = F.coalesce(F.col("g_full_run_id").isNotNull() & (running | queued), F.lit(False))
-    return gated.where(~blocked).select(F.col("poll").alias("open_poll"))
-
-
 def gate_requests(requests: DataFrame, workflow_runs: DataFrame) -> DataFrame:
     """Move every request to the first open poll at or after its own.
 
     ``pending`` marks requests that no open poll has served yet; they keep their own poll.
     """
-    moved = asof_earliest(requests, open_polls(requests, workflow_runs), "poll_time", "open_poll", ["open_poll"], prefix="")
+    polls = open_polls(span_of_polls(requests, workflow_runs), workflow_runs)
+    moved = asof_earliest(requests, polls, "poll_time", "open_poll", ["open_poll"], prefix="")
     poll, pending = F.coalesce("open_poll", "poll_time").alias("poll_time"), F.col("open_poll").isNull().alias("pending")
     return moved.groupBy(poll, "name", pending).agg(F.sum("messages").alias("messages"))
 
@@ -151,3 +135,17 @@ def event_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("timestamp").alias("last_success"), "messages",
         )
     )
+
+
+def held_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long full refreshes hold requests back: each model's requests with the poll that serves them.
+
+    Runs as a stream that keeps waiting requests from batch to batch.
+    Columns: open_poll (null while requests wait), name, messages, first_poll and hours_held.
+    """
+    use_utc(spark)
+    keys = [stream_key(spark, data_dir, name) for name in ("change_messages", "workflow_runs")]
+    return stream_held_requests(
+        spark, read_stream(spark, data_dir, "change_messages"), request_models(read_table(spark, data_dir, "model_registry")),
+        read_table(spark, data_dir, "workflow_runs"), job_area(spark, "held_requests", *keys),
+    )

@@ -6,8 +6,13 @@ import datetime as dt
 import os
 from collections import defaultdict, deque
 
-from conftest import normalize
-from tallyguard.plans import refresh
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import normalize, rows_of
+from tallyguard.plans import messages, refresh
+from tallyguard.sources.streams import read_stream
+from tallyguard.streaming.held_requests import stream_held_requests
 from test_messages import expected_requests
 
 UTC = dt.timezone.utc
@@ -100,3 +105,55 @@ def test_event_refresh_requests_match_simulation(spark, sf0001):
         for r in refresh.event_refresh_requests(spark, d).collect()
     }
     assert got == expected
+
+
+def served(df):
+    """Messages per model and poll that served them; waiting requests of a model together."""
+    return rows_of(df.groupBy("open_poll", "name").agg(F.sum("messages")))
+
+
+def gated(spark, d):
+    """The same from all requests at once."""
+    requests = refresh.gate_requests(messages.batch_change_requests(spark, d), spark.read.parquet(f"{d}/workflow_runs.parquet"))
+    return served(requests.withColumn("open_poll", F.when(~F.col("pending"), F.col("poll_time"))))
+
+
+@pytest.mark.parametrize("order", ["publish_time", "xxhash64(message_id)"])
+def test_requests_are_held_and_released_alike_however_the_messages_are_cut(spark, sf0001, tmp_path, order):
+    landed = spark.read.parquet(f"{sf0001}/change_messages.parquet")
+    for k in range(4):
+        part = landed.withColumn("part", F.expr(f"ntile(4) over (order by {order})")).where(f"part = {k + 1}").drop("part")
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "change_messages.parquet"))
+    models = messages.request_models(spark.read.parquet(f"{sf0001}/model_registry.parquet"))
+    runs = spark.read.parquet(f"{sf0001}/workflow_runs.parquet")
+
+    def run():
+        stream = read_stream(spark, str(tmp_path), "change_messages", 1)
+        return stream_held_requests(spark, stream, models, runs, str(tmp_path / "state"))
+
+    expected = gated(spark, sf0001)
+    first = run()
+    assert served(first) == expected
+    assert served(run()) == expected  # nothing new has landed
+    assert first.where("hours_held > 0").count() and not first.where("hours_held < 0").count()
+
+
+def test_a_request_waits_through_batches_until_the_full_refresh_ends(spark, tmp_path):
+    """Runs and messages are made up: a full refresh from 2:00 to 4:30, and another from 8:00 that has not ended."""
+    day = "2026-05-01"
+    runs = spark.sql(f"""
+        select 'full_update' workflow, run_id, timestamp'{day} 00:00' + make_interval(0,0,0,0,s) execution_date, state,
+               timestamp'{day} 00:00' + make_interval(0,0,0,0,s) start_date, e end_date
+        from values ('a', 2, 'success', timestamp'{day} 04:30'), ('b', 8, 'running', null) as t(run_id, s, state, e)""")
+    for k, at in enumerate(["01:30", "02:30", "03:30", "02:40", "08:30"]):
+        spark.sql(f"""select bigint({k}) message_id, timestamp'{day} {at}' publish_time,
+            map('event-type', 'dbt', 'table-name', 'm') attributes, binary('{{}}') data
+        """).coalesce(1).write.mode("append").parquet(str(tmp_path / "change_messages.parquet"))
+    stream = read_stream(spark, str(tmp_path), "change_messages", 1)
+    got = stream_held_requests(spark, stream, spark.sql("select 'm' name"), runs, str(tmp_path / "state"))
+    hours = got.selectExpr("hour(open_poll)", "hour(first_poll)", "messages", "hours_held").collect()
+    assert {tuple(row) for row in hours} == {(5, 2, 4, 3.0), (None, 9, 1, None)}
+
+
+def test_held_requests_of_odd_tables(spark, odd):
+    assert served(refresh.held_refresh_requests(spark, odd)) == gated(spark, odd)
