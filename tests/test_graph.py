@@ -9,6 +9,7 @@ import pytest
 
 from tallyguard.operators import graph as G
 from tallyguard.plans import project
+from tallyguard.session import cut_lineage
 
 ELIGIBLE_TYPES = {"model", "seed", "snapshot"}
 OPT_OUT = {"not_updated_by_pubsub", "updated_only_manually"}
@@ -133,3 +134,27 @@ def test_registry_cycles(spark, data_root, folder):
     expected = {n: min(m for m in reach[n] if n in reach[m]) for n in on_cycle}
     got = {r["unique_id"]: r["component"] for r in project.dependency_cycles(spark, d).collect()}
     assert got == expected
+
+
+@pytest.fixture
+def cuts(monkeypatch):
+    """Frames that graph walks write for later steps."""
+    written = []
+    monkeypatch.setattr(G, "cut_lineage", lambda df: written.append(df) or cut_lineage(df))
+    return written
+
+
+def test_a_long_chain_takes_few_steps(spark, cuts):
+    names = [f"n{i}" for i in range(120)]
+    nodes = spark.createDataFrame([(n,) for n in names], "id string")
+    edges = spark.createDataFrame([*zip(names, names[1:]), ("n0", "n50")], "src string, dst string")
+    depth = {r["id"]: r["depth"] for r in G.longest_path_depth(nodes, edges).collect()}
+    assert depth == {n: i for i, n in enumerate(names)}
+    assert len(cuts) < 80
+
+
+def test_layers_where_every_node_has_many_parents(spark):
+    nodes = [(i,) for i in range(60)]
+    edges = [(a, b) for a in range(60) for b in range(60) if a // 12 < b // 12]
+    found = G.longest_path_depth(spark.createDataFrame(nodes, "id int"), spark.createDataFrame(edges, "src int, dst int"))
+    assert {r["id"]: r["depth"] for r in found.collect()} == {i: i // 12 for i in range(60)}
