@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import deque
 
 import pytest
 
 from tallyguard.operators import graph as G
+from tallyguard.operators.dataage import oldest_raw_data
 from tallyguard.plans import project
 from tallyguard.session import cut_lineage
 
@@ -158,3 +160,14 @@ def test_layers_where_every_node_has_many_parents(spark):
     edges = [(a, b) for a in range(60) for b in range(60) if a // 12 < b // 12]
     found = G.longest_path_depth(spark.createDataFrame(nodes, "id int"), spark.createDataFrame(edges, "src int, dst int"))
     assert {r["id"]: r["depth"] for r in found.collect()} == {i: i // 12 for i in range(60)}
+
+
+def test_raw_data_below_a_long_chain_takes_few_steps(spark, cuts):
+    start = dt.datetime(2026, 1, 1)
+    names = [f"n{i}" for i in range(120)]
+    nodes = spark.createDataFrame([(n, True) for n in names], "id string, stored boolean")
+    edges = spark.createDataFrame([*zip(names, ["source", *names])], "id string, parent string")
+    builds = spark.createDataFrame([(n, start + dt.timedelta(minutes=i)) for i, n in enumerate(names)], "id string, started timestamp")
+    found = oldest_raw_data(nodes, edges, builds, "2026-01-09T00:00:00+00:00").collect()
+    assert {r["id"]: r["oldest_raw"] for r in found} == dict.fromkeys(names, start)
+    assert 0 < len(cuts) < 80
