@@ -95,7 +95,7 @@ def changed_cohorts(
     ).where("new_rows > 0").withColumns({"row_id": cohort_id(dims), "row_cohort": cohort_json(groupings)})
     totals = {"all_count": F.col("new_rows"), **{c: F.col(c) for c in counters}}
     if before is not None:
-        last = before.groupBy("row_id").agg(F.max_by(F.struct(*totals), "updated_at").alias("last"))
+        last = before.groupBy("row_id").agg(F.max(F.struct(*totals)).alias("last"))  # counters only grow
         grown = grown.join(last, "row_id", "left")
         totals = {c: added + F.coalesce(F.col(f"last.{c}"), F.lit(0)) for c, added in totals.items()}
     return grown.select(

@@ -15,7 +15,7 @@ from tallyguard.session import area_path
 
 # Bumped whenever the layout or meaning of persisted job state changes, so
 # a new release never resumes from state written by an older one.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def job_area(spark: SparkSession, job: str, *identity: str) -> str:

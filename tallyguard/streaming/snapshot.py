@@ -1,12 +1,12 @@
 """A control snapshot kept up to date while rows arrive as a stream.
 
-Exact distinct counts are not available on streams, so each row is spread
-into one item per grain for the row count and one item per grain and
-counter for its value.  Value items go through streaming deduplication on
-(cohort, counter, value); a streaming aggregation in update mode then
-counts items per cohort.  Repeated rows count in ``all_count`` and once per
-value in the distinct counters, exactly as the batch snapshot does.  No
-watermark is set, so late rows still count.
+Exact distinct counts need to know which values a cohort has already had.
+Each micro-batch sums its rows up to words of bits, one bit for a value, keeps
+the bits that no earlier batch has stored, and adds them to the counters (see
+``operators.incremental``).  Repeated rows count in ``all_count`` and once per
+value in the distinct counters, exactly as the batch snapshot does, and late
+rows still count.  A replayed batch overwrites its own words and compares only
+with the batches before it, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,37 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.cohort import cohort_id, cohort_json, sort_names
 from tallyguard.functions.timefn import instant_lit
+from tallyguard.operators.incremental import WHOLE_NUMBERS, changed_cohorts, cohort_words, unseen_bits
 from tallyguard.operators.snapshot import COUNT_COLUMN
-from tallyguard.streaming.batchlog import latest_per_key, read_log, run_available, write_batch
-
-
-def cohort_items(
-    rows: DataFrame, groupings: Mapping[str, Sequence[str]], counters: Sequence[str]
-) -> DataFrame:
-    """(label, dims..., counter, value): the row-count item and deduplicated value items."""
-    dims = sort_names({d for own in groupings.values() for d in own})
-    grains = F.array(*[
-        F.struct(F.lit(label).alias("label"), *[
-            (F.col(d) if d in own else F.lit(None).cast(rows.schema[d].dataType)).alias(d) for d in dims
-        ])
-        for label, own in groupings.items()
-    ])
-    spread = rows.select(F.explode(grains).alias("g"), *counters).select("g.*", *counters)
-    row_items = spread.select("label", *dims, F.lit(COUNT_COLUMN).alias("counter"), F.lit(None).cast("string").alias("value"))
-    values = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).cast("string").alias("value")) for c in counters])
-    value_items = (
-        spread.select("label", *dims, F.explode(values).alias("v"))
-        .select("label", *dims, "v.counter", "v.value")
-        .where(F.col("value").isNotNull())
-        .dropDuplicates(["label", *dims, "counter", "value"])
-    )
-    return row_items.unionByName(value_items)
-
-
-def cohort_counts(items: DataFrame, dims: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    return items.groupBy("label", *dims).agg(
-        *[F.count_if(F.col("counter") == F.lit(c)).alias(c) for c in [COUNT_COLUMN, *counters]]
-    )
+from tallyguard.streaming.batchlog import batch_folder, latest_per_key, read_log, run_available, write_batch
 
 
 def stream_snapshot(
@@ -65,16 +37,26 @@ def stream_snapshot(
     derived dimension columns.
     """
     dims = sort_names({d for own in groupings.values() for d in own})
-    counts = cohort_counts(cohort_items(rows, groupings, counters), dims, counters)
-    updates = f"{area}/updates"
+    words, updates = f"{area}/words", f"{area}/updates"
+    kinds = dict(rows.dtypes)
+    as_text = {c: F.col(c).cast("string") for c in counters if kinds[c] not in WHOLE_NUMBERS}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        found = cohort_words(batch.withColumns(as_text), groupings, counters)
+        session, before = found.sparkSession, None
+        if batch_id:
+            earlier = session.read.schema(found.schema)
+            found = unseen_bits(found, earlier.parquet(*[batch_folder(words, i) for i in range(batch_id)]))
+            before = session.read.parquet(*[batch_folder(updates, i) for i in range(batch_id)])
+        write_batch(found, words, batch_id)
+        fresh = session.read.schema(found.schema).parquet(batch_folder(words, batch_id))
+        write_batch(changed_cohorts(fresh, before, groupings, counters, as_of), updates, batch_id)
 
-    run_available(counts, handle, f"{area}/checkpoint", output_mode="update")
+    run_available(rows, handle, f"{area}/checkpoint")
     dim_types = ", ".join(f"{d} {rows.schema[d].dataType.simpleString()}" for d in dims)
     counter_types = ", ".join(f"{c} bigint" for c in [COUNT_COLUMN, *counters])
-    current = latest_per_key(read_log(spark, updates, f"label string, {dim_types}, {counter_types}"), ["label", *dims])
+    log = read_log(spark, updates, f"label string, {dim_types}, {counter_types}")
+    current = latest_per_key(log.select("label", *dims, COUNT_COLUMN, *counters, "batch_id"), ["label", *dims])
 
     totals = [label for label, own in groupings.items() if not own]
     if totals:

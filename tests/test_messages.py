@@ -17,6 +17,7 @@ from tallyguard.operators.asof import asof_earliest, asof_latest, interval_pairs
 from tallyguard.plans import messages
 from tallyguard.sources.streams import read_stream
 from tallyguard.streaming.batchlog import run_available
+from tallyguard.streaming.snapshot import stream_snapshot
 
 UTC = dt.timezone.utc
 OPT_OUT = {"not_updated_by_pubsub", "updated_only_manually"}
@@ -216,3 +217,15 @@ def test_a_replaced_file_starts_its_streams_anew(spark, sf0001, tmp_path):
     every = messages.message_volume_windows(spark, str(tmp_path)).agg(F.sum("messages")).first()[0]
     pq.write_table(few, path)
     assert messages.message_volume_windows(spark, str(tmp_path)).agg(F.sum("messages")).first()[0] <= 40 < every
+
+
+def test_streamed_snapshot_stores_a_bit_for_each_value(spark, tmp_path):
+    landing, area = str(tmp_path / "rows"), str(tmp_path / "area")
+    first = spark.range(6400).selectExpr("id", "cast(null as string) as place")
+    first.union(first).coalesce(1).write.parquet(landing)
+    spark.range(3200, 9600).selectExpr("id", "'x' as place").coalesce(1).write.mode("append").parquet(landing)
+    rows = spark.readStream.schema(first.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    found = stream_snapshot(spark, rows, {"total": [], "place": ["place"]}, ["id"], "2026-12-31T00:00:00Z", area)
+    counts = {(r["label"], r["place"]): (r["all_count"], r["id"]) for r in found.collect()}
+    assert counts == {("total", None): (19200, 9600), ("place", None): (12800, 6400), ("place", "x"): (6400, 6400)}
+    assert spark.read.parquet(f"{area}/words").count() < 500
