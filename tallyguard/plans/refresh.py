@@ -11,13 +11,13 @@ Steps, all as DataFrame jobs:
 3. Throttle and expand: starting from each poll's requested models, walk
    the dependency graph downwards through eligible nodes.  A node whose last
    successful event build is more recent than its minimum interval is
-   throttled; it is reported and blocks the walk below it.  Each level is one
-   join; the walk runs for every poll at once.
+   throttled; it is reported and blocks the walk below it.  The walk runs for
+   every poll at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.timefn import hours_between
@@ -48,13 +48,32 @@ def gate_requests(requests: DataFrame, workflow_runs: DataFrame) -> DataFrame:
     return moved.groupBy(poll, "name", pending).agg(F.sum("messages").alias("messages"))
 
 
+def _throttled_polls(polls: DataFrame, builds: DataFrame) -> DataFrame:
+    """The polls at which a node was built too recently, as marks of the numbered ``polls``.
+
+    ``builds`` has unique_id, min_hours and built_at.  A build counts until the next one of its node.
+    """
+    day = 86_400
+    following = F.lead("built_at").over(Window.partitionBy("unique_id").orderBy("built_at"))
+    spans = builds.distinct().withColumn("next_build", following)
+    last = F.least(F.unix_seconds("built_at") + F.ceil(F.col("min_hours") * 3600), F.coalesce(F.unix_seconds("next_build"), F.lit(2**62)))
+    bounds = polls.agg(F.max(F.unix_seconds("poll_time")).alias("end"))
+    days = F.sequence(F.floor(F.unix_seconds("built_at") / day), F.floor(F.least(last, "end") / day))
+    near = spans.join(F.broadcast(bounds)).where(F.unix_seconds("built_at") <= F.col("end")).withColumn("day", F.explode(days))
+    held = near.join(polls.withColumn("day", F.floor(F.unix_seconds("poll_time") / day)), "day").where(
+        (F.col("poll_time") >= F.col("built_at"))
+        & (F.col("next_build").isNull() | (F.col("poll_time") < F.col("next_build")))
+        & (hours_between(F.col("poll_time"), F.col("built_at")) < F.col("min_hours"))
+    )
+    return G.marks_of(held, "unique_id")
+
+
 def expand_with_throttle(requests: DataFrame, registry: DataFrame, task_runs: DataFrame) -> DataFrame:
     """Walk down from each poll's requested models, throttling nodes built too recently.
 
-    First every node a poll could reach is found by joining the requests
-    with the closure of the eligible graph (computed once for all polls),
-    and the throttle of all those (poll, node) pairs is decided in one as-of
-    join.  The walk itself then needs only equi-joins per level.
+    All polls walk at once, each as one bit, and do not go on below a node
+    that is throttled at that poll.  Only the nodes that a poll has reached are
+    then looked up in the run log.
     """
     eligible = registry.where(event_eligible()).select(
         "unique_id", "name", F.col("min_period_between_updates_hours").alias("min_hours")
@@ -62,55 +81,22 @@ def expand_with_throttle(requests: DataFrame, registry: DataFrame, task_runs: Da
     edges = parent_edges(registry, registry.where(event_eligible())).select(
         F.col("parent_id").alias("src"), F.col("child_id").alias("dst")
     )
-    closure = G.shortest_paths(
-        edges, eligible.select(F.col("unique_id").alias("origin"), F.col("unique_id").alias("node"), F.lit(0).alias("dist"))
-    )
+    builds = cut_lineage(task_runs.where(
+        (F.col("workflow") == F.lit(R.EVENT_WORKFLOW)) & (F.col("state") == F.lit("success")) & F.col("start_date").isNotNull()
+    ).select(R.model_of_task(F.col("name")).alias("name"), F.col("start_date").alias("built_at")).distinct())
+    polls = G.numbered(requests.select("poll_time").distinct(), "poll_time")
     requested = requests.join(eligible.select("unique_id", "name"), "name").select("poll_time", "unique_id", "messages")
-    candidates = (
-        requested.join(closure, requested["unique_id"] == closure["origin"])
-        .select("poll_time", F.col("node").alias("unique_id"))
-        .distinct()
-        .join(eligible, "unique_id")
-    )
-    builds = task_runs.where(
-        (F.col("workflow") == F.lit(R.EVENT_WORKFLOW)) & (F.col("state") == F.lit("success"))
-    ).select(R.model_of_task(F.col("name")).alias("name"), F.col("start_date").alias("built_at"))
-    last = asof_latest(candidates, builds, "poll_time", "built_at", ["built_at"], keys=["name"], prefix="")
-    hours = hours_between(F.col("poll_time"), F.col("built_at"))
-    throttled = F.coalesce((F.col("min_hours") > 0) & (hours < F.col("min_hours")), F.lit(False))
-    status = cut_lineage(last.select(
-        "poll_time", "unique_id", "name",
-        F.when(throttled, F.lit("throttled")).otherwise(F.lit("refresh")).alias("decision"),
+    throttled = _throttled_polls(polls, eligible.where("min_hours > 0").join(builds, "name").select("unique_id", "min_hours", "built_at"))
+    walked = G.spread_marks(edges, G.marks_of(requested.join(polls, "poll_time"), "unique_id"), throttled)
+    reached = G.rows_of_marks(walked).join(polls, ["word", "bit"]).select("poll_time", F.col("node").alias("unique_id"), F.col("dist").alias("depth"))
+
+    last = asof_latest(reached.join(eligible, "unique_id"), builds, "poll_time", "built_at", ["built_at"], keys=["name"], prefix="")
+    recent = F.coalesce((F.col("min_hours") > 0) & (hours_between(F.col("poll_time"), F.col("built_at")) < F.col("min_hours")), F.lit(False))
+    decided = last.select(
+        "poll_time", "unique_id", "name", "depth", F.when(recent, F.lit("throttled")).otherwise(F.lit("refresh")).alias("decision"),
         F.col("built_at").alias("last_success"),
-    ))
-
-    level = cut_lineage(requested.join(status, ["poll_time", "unique_id"]).withColumn("depth", F.lit(0)))
-    levels = [level]
-    seen = level.select("poll_time", "unique_id")
-    depth = 0
-    while True:
-        depth += 1
-        moving = level.where(F.col("decision") == F.lit("refresh"))
-        step = cut_lineage(
-            moving.join(edges, moving["unique_id"] == edges["src"])
-            .select("poll_time", F.col("dst").alias("unique_id"))
-            .distinct()
-            .join(seen, ["poll_time", "unique_id"], "left_anti")
-            .join(status, ["poll_time", "unique_id"])
-            .select("poll_time", "unique_id", F.lit(None).cast("long").alias("messages"), "name", "decision",
-                    "last_success", F.lit(depth).alias("depth"))
-        )
-        if step.isEmpty():
-            break
-        level = step
-        levels.append(level)
-        seen = seen.unionByName(level.select("poll_time", "unique_id"))
-        if depth % 8 == 0:
-            seen = cut_lineage(seen)
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out.select(*PLAN_COLUMNS)
+    )
+    return decided.join(requested, ["poll_time", "unique_id"], "left").select(*PLAN_COLUMNS)
 
 
 def event_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:

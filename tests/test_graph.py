@@ -171,3 +171,19 @@ def test_raw_data_below_a_long_chain_takes_few_steps(spark, cuts):
     found = oldest_raw_data(nodes, edges, builds, "2026-01-09T00:00:00+00:00").collect()
     assert {r["id"]: r["oldest_raw"] for r in found} == dict.fromkeys(names, start)
     assert 0 < len(cuts) < 80
+
+
+def test_many_walks_share_words_and_stop_where_told(spark):
+    # 130 roots lead through a hub to two leaves; every third walk stops at the hub.
+    edges = [(f"r{i}", "hub") for i in range(130)] + [("hub", "a"), ("a", "b"), ("b", "hub")]
+    e = spark.createDataFrame(edges, "src string, dst string")
+    origins = G.numbered(spark.createDataFrame([(i,) for i in range(130)], "i int"), "i")
+    marks = G.marks_of(origins.selectExpr("concat('r', i) as root", "word", "bit"), "root")
+    stops = G.marks_of(origins.where("i % 3 = 0").selectExpr("'hub' as at", "word", "bit"), "at")
+    walked = G.rows_of_marks(G.spread_marks(e, marks, stops))
+    assert walked.join(origins, ["word", "bit"]).count() == 130 * 2 + 86 * 2
+    found = {(r["i"], r["node"]): r["dist"] for r in walked.join(origins, ["word", "bit"]).collect()}
+    expected = {(i, n): d for i in range(130) for d, n in enumerate([f"r{i}", "hub", "a", "b"]) if i % 3 or d < 2}
+    assert found == expected
+    hub = G.marks_of(origins.selectExpr("'hub' as at", "word", "bit"), "at")
+    assert hub.count() < 10  # one row holds many walks
