@@ -24,7 +24,7 @@ def own_folder(tmp_path):
 
     def copy(source):
         for name in ("member_events", "counter_history"):
-            shutil.copy(f"{source}/{name}.parquet", tmp_path)
+            shutil.copyfile(f"{source}/{name}.parquet", tmp_path / f"{name}.parquet")  # writable, whatever the source is
         return str(tmp_path)
 
     return copy
