@@ -44,9 +44,15 @@ def compare_tables(origin: DataFrame, rebuilt: DataFrame, table_name: str) -> Da
     )
 
 
-def _comparable(name: str, kind: str) -> Column:
-    """A value as bytes that are equal only for equal values; long ones become a digest longer than any value left as it is."""
+#: Types that compare as the whole numbers they are stored as.
+_NUMBERS = {"bigint": lambda value: value, "int": lambda value: value, "date": F.unix_date, "timestamp": F.unix_micros}
+
+
+def _comparable(name: str, kind: str, other_kind: str) -> Column:
+    """A value as a number or as bytes that are equal only for equal values; long ones become a digest longer than any value left as it is."""
     value = F.col(f"`{name}`")
+    if kind == other_kind and kind in _NUMBERS:
+        return _NUMBERS[kind](value)
     if kind.startswith(("array", "map", "struct")):
         value = F.when(value.isNotNull(), F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}))
     raw = value if kind == "binary" else value.cast("string").cast("binary")
@@ -62,29 +68,44 @@ def value_differences(origin: DataFrame, rebuilt: DataFrame, key: str) -> DataFr
     ``differing``, the least differing key as ``first_<key>``, and
     ``only_origin`` and ``only_rebuilt``, the keys of just one table.
 
-    Values are told apart as (key, column, value) with the sides that hold
-    them, so repeated rows collapse before the shuffle and no key's values are
-    gathered in one place.
+    Whole rows are shuffled once, by key.  Most keys have one row on a side,
+    and these are compared as they are; only where a side has more rows are
+    the values told apart one by one, which needs no further shuffle.
     """
     columns = [c for c in origin.columns if c != key and c in set(rebuilt.columns)]
-
-    def values(df: DataFrame, side: int) -> DataFrame:
-        kinds = dict(df.dtypes)
-        entries = F.array(*[F.struct(F.lit(i).alias("place"), _comparable(c, kinds[c]).alias("value")) for i, c in enumerate(columns)])
-        return df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.inline(entries), F.lit(side).alias("side"))
-
-    held = values(origin, 1).union(values(rebuilt, 2)).groupBy("key", "place", "value").agg(F.bit_or("side").alias("sides"))
-    judged = held.groupBy("key", "place").agg(F.bit_or("sides").alias("sides"), F.bool_or(F.col("sides") != 3).alias("uneven"))
-    differs = (F.col("sides") == 3) & F.col("uneven")
-    counted = judged.groupBy("place").agg(
-        F.count_if(F.col("sides") == 3).alias("matched"),
-        F.count_if(differs).alias("differing"),
-        F.min(F.when(differs, F.col("key"))).alias(f"first_{key}"),
-        F.count_if(F.col("sides") == 1).alias("only_origin"),
-        F.count_if(F.col("sides") == 2).alias("only_rebuilt"),
+    values = [f"v{i}" for i in range(len(columns))]
+    kinds = dict(origin.dtypes), dict(rebuilt.dtypes)
+
+    def side_of(df: DataFrame, side: int) -> DataFrame:
+        own, other = kinds[side - 1], kinds[2 - side]
+        comparable = [_comparable(c, own[c], other[c]).alias(v) for c, v in zip(columns, values)]
+        return df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.lit(side).alias("side"), *comparable)
+
+    rows = side_of(origin, 1).union(side_of(rebuilt, 2)).repartition("key")
+    row, first_side = F.struct(*values), F.col("side") == 1
+    judged = rows.groupBy("key").agg(
+        F.count_if(first_side).alias("n"), F.count_if(~first_side).alias("m"),
+        F.max(F.when(first_side, row)).alias("a"), F.max(F.when(~first_side, row)).alias("b"),
     )
-    names = origin.sparkSession.createDataFrame(list(enumerate(columns)), "place int, column_name string")
-    counts = ["matched", "differing", "only_origin", "only_rebuilt"]
-    return names.join(counted, "place", "left").fillna(0, counts).select(
-        "column_name", "matched", "differing", f"first_{key}", "only_origin", "only_rebuilt"
+    both, single = (F.col("n") > 0) & (F.col("m") > 0), (F.col("n") == 1) & (F.col("m") == 1)
+    differs = [single & ~F.col("a")[v].eqNullSafe(F.col("b")[v]) for v in values]
+    totals = judged.agg(
+        F.count_if(both).alias("matched"), F.count_if(F.col("m") == 0).alias("only_origin"), F.count_if(F.col("n") == 0).alias("only_rebuilt"),
+        F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count_if(d).alias("differing"), F.min(F.when(d, F.col("key"))).alias("first"))
+            for c, d in zip(columns, differs)
+        ]).alias("columns"),
+    ).select("matched", "only_origin", "only_rebuilt", F.inline("columns"))
+
+    stored = dict(rows.dtypes)
+    raw = {v: F.col(v) if stored[v] == "binary" else F.col(v).cast("string").cast("binary") for v in values}
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), raw[v].alias("value")) for c, v in zip(columns, values)])
+    open_keys = judged.where(both & ~single).select(F.col("key").alias("open_key")).hint("shuffle_hash")
+    held = rows.join(open_keys, F.col("key") == F.col("open_key")).select("key", "side", F.inline(entries))
+    sides = held.groupBy("key", "column_name", "value").agg(F.bit_or("side").alias("sides"))
+    compared = sides.groupBy("key", "column_name").agg(F.bool_or(F.col("sides") != 3).alias("uneven"))
+    others = compared.where("uneven").groupBy("column_name").agg(F.count(F.lit(1)).alias("more"), F.min("key").alias("other"))
+    return totals.join(others, "column_name", "left").select(
+        "column_name", "matched", (F.col("differing") + F.coalesce("more", F.lit(0))).alias("differing"),
+        F.least("first", "other").alias(f"first_{key}"), "only_origin", "only_rebuilt",
     )

@@ -9,6 +9,8 @@ from collections import defaultdict
 import pytest
 from conftest import rows_of
 
+from pyspark.sql import functions as F
+
 from tallyguard.operators.dataage import oldest_raw_data
 from tallyguard.operators.layout import files_per_lookup, write_for_two_keys
 from tallyguard.operators.reconcile import value_differences
@@ -145,3 +147,20 @@ def test_value_differences_compare_sets_of_values(spark):
     assert rows_of(found) == [("n", 3, 0, None, 1, 1), ("t", 3, 2, 2, 1, 1)]
     nothing = value_differences(spark.createDataFrame([], kind), spark.createDataFrame([], kind), "id")
     assert rows_of(nothing) == [("n", 0, 0, None, 0, 0), ("t", 0, 0, None, 0, 0)]
+
+
+def test_value_differences_of_keys_with_many_rows(spark):
+    middle = [(i, t, len(t), None) for i in (1, 2) for t in ("a", "b", "c", "d")]
+    origin = middle + [(3, None, 1, 1), (3, "a", 1, 1), (4, "a", 1, None)]
+    rebuilt = [r for r in middle if r[:2] != (2, "c")] + [(2, "d", 1, None), (3, "a", 1, 1), (4, "a", 1, 0)]
+    kind = "id long, t string, n int, m int"
+    found = value_differences(spark.createDataFrame(origin, kind), spark.createDataFrame(rebuilt, kind), "id")
+    assert rows_of(found) == [("m", 4, 1, 4, 0, 0), ("n", 4, 0, None, 0, 0), ("t", 4, 2, 2, 0, 0)]
+
+
+def test_value_differences_shuffle_whole_rows(spark):
+    table = spark.range(1000).select("id", *[F.col("id").alias(f"c{i}") for i in range(9)])
+    found = value_differences(table, table, "id")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert not [x for x in plan.splitlines() if "hashpartitioning(key" in x and "ENSURE_REQUIREMENTS" in x]
