@@ -20,6 +20,9 @@ from tallyguard.functions.timefn import instant_lit
 
 WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
+#: Size of the filter that picks stored words; some 2 in 100 others pass it when a run has a million and a half.
+FILTER_BITS = 2**26
+
 
 def _dimensions(groupings: Mapping[str, Sequence[str]]) -> list[str]:
     return sort_names({d for own in groupings.values() for d in own})
@@ -66,15 +69,31 @@ def cohort_words(rows: DataFrame, groupings: Mapping[str, Sequence[str]], counte
     return finest.select(F.inline(grains), *place, "word", "n").groupBy("label", *dims, *place).agg(*totals)
 
 
+def _worth_comparing(stored: DataFrame, words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys may be among those of ``words``, and few others.
+
+    A table of FILTER_BITS bits, one for each hash of a key, goes to all tasks; its size does not grow with the data.
+    """
+    spot = F.xxhash64(*keys).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot.bitwiseAND(F.lit(63).cast("long")).cast("int"))
+    taken = words.groupBy(F.shiftright(spot, 6).alias("spot")).agg(F.bit_or(bit).alias("taken"))
+    near = stored.join(F.broadcast(taken), F.shiftright(spot, 6) == F.col("spot"))
+    return near.where(F.col("taken").bitwiseAND(bit) != 0).select(*stored.columns)
+
+
 def unseen_bits(words: DataFrame, earlier: DataFrame) -> DataFrame:
-    """``words`` without the bits that earlier runs have stored; row counts stay."""
+    """``words`` without the bits that earlier runs have stored; row counts stay.
+
+    Only stored words that the new ones may meet are shuffled, so a run's
+    shuffle follows its own rows and not all that was stored before.
+    """
     keys = [c for c in words.columns if c not in ("word", "n")]
 
     def same(a: DataFrame, b: DataFrame) -> Column:
         return reduce(Column.__and__, [a[k].eqNullSafe(b[k]) for k in keys])
 
-    stored = earlier.where("counter > 0")
-    known = stored.join(words, same(stored, words), "left_semi").groupBy(*keys).agg(F.bit_or("word").alias("known"))
+    stored = _worth_comparing(earlier.where("counter > 0"), words.where("counter > 0"), keys)
+    known = stored.groupBy(*keys).agg(F.bit_or("word").alias("known"))
     fresh = words["word"].bitwiseAND(F.bitwise_not(F.coalesce(known["known"], F.lit(0).cast("long"))))
     joined = words.join(known, same(words, known), "left").select(*[words[k] for k in keys], fresh.alias("word"), words["n"])
     return joined.where("word != 0 or n > 0")

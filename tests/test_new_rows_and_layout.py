@@ -12,6 +12,7 @@ from conftest import rows_of
 from pyspark.sql import functions as F
 
 from tallyguard.operators.dataage import oldest_raw_data
+from tallyguard.operators.incremental import cohort_words, unseen_bits
 from tallyguard.operators.layout import files_per_lookup, write_for_two_keys
 from tallyguard.operators.reconcile import value_differences
 from tallyguard.plans import events, history, runlog
@@ -164,3 +165,17 @@ def test_value_differences_shuffle_whole_rows(spark):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert not [x for x in plan.splitlines() if "hashpartitioning(key" in x and "ENSURE_REQUIREMENTS" in x]
+
+
+def test_a_run_shuffles_few_of_the_stored_words(spark):
+    def words(ids):
+        return cohort_words(ids.withColumn("name", F.concat(F.lit("n"), "id")), {"total": []}, ["id", "name"]).localCheckpoint()
+
+    stored = words(spark.range(20_000))
+    fresh = unseen_bits(words(spark.range(19_999, 20_002)), stored)
+    assert {(r["counter"], r["text"], bin(r["word"]).count("1"), r["n"]) for r in fresh.collect()} == {
+        (0, None, 0, 3), (1, None, 2, 0), (2, "n20000", 1, 0), (2, "n20001", 1, 0)
+    }
+    lines = fresh._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    joined = next(i for i, x in enumerate(lines) if "BroadcastHashJoin" in x and "spot" in x)
+    assert any("bit_or(word" in x for x in lines[:joined])  # stored words are filtered before they are grouped
