@@ -117,6 +117,16 @@ def _merged_sketches(prepared: DataFrame, spec: SnapshotSpec, sets: list[list[st
     )
 
 
+def _in_even_parts(prepared: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """The rows in parts of a bounded size, for exact distinct counts.
+
+    A task keeps every value of its rows once for each grain, many times what
+    the rows take in a compressed file.  Equal values mostly share a part.
+    """
+    distinct = [c for c in spec.counters if c not in spec.calc_columns]
+    return prepared.hint("rebalance", *[F.col(c) for c in distinct[:1]]) if distinct and spec.approx_rsd is None else prepared
+
+
 def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
     """Cohort counters of ``df`` at every grain of ``spec``, stamped ``as_of``.
 
@@ -147,7 +157,7 @@ def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
     if tmp_cols and spec.approx_rsd is not None and not set(spec.counters) & set(spec.calc_columns):
         grouped = _merged_sketches(prepared, spec, sets, tmp_cols)
     elif tmp_cols:
-        grouped = prepared.groupingSets(sets, *tmp_cols).agg(
+        grouped = _in_even_parts(prepared, spec).groupingSets(sets, *tmp_cols).agg(
             *aggs, F.grouping_id(*tmp_cols).cast("long").alias("__gid")
         )
     else:

@@ -108,3 +108,10 @@ def test_approximate_counters_within_five_percent(spark, data_root, folder):
                 assert r[c] == 0
             else:
                 assert abs(r[c] - e[c]) <= 0.05 * e[c]
+
+
+def test_exact_counts_are_taken_in_parts_of_bounded_size(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), ("b", 1)], "k string, v long")
+    found = control_snapshot(df, SnapshotSpec(groupings={"k": ["k"], "total": []}, counters=("v",)), "2024-04-30")
+    assert "REBALANCE_PARTITIONS" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["k"], r["all_count"], r["v"]) for r in found.collect()} == {("a", 2, 1), ("b", 1, 1), (None, 3, 1)}
