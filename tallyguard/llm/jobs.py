@@ -18,7 +18,7 @@ from tallyguard.llm.forest import near_duplicate_vectors
 from tallyguard.llm.licenses import license_notices
 from tallyguard.llm.minhash import near_duplicates
 from tallyguard.llm.packing import pack_documents
-from tallyguard.llm.passages import repeated_passages
+from tallyguard.llm.passages import without_passages
 from tallyguard.llm.quality import score_quality, train_quality
 from tallyguard.llm.repeats import without_repeated_bytes
 from tallyguard.llm.secrets import KINDS, secret_spans
@@ -69,8 +69,10 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of sentences that stand earlier in the corpus."""
-    return repeated_passages(read_table(spark, data_dir, "documents"))
+    """Every document without the passages that stand earlier in the corpus, with the number of characters removed and the passages."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return without_passages(docs, passages_col="passages").select("doc_id", "text", removed.alias("n_removed"), "passages")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import pandas as pd
@@ -78,9 +79,10 @@ def spans(text: str) -> list[tuple[int, int, int, int, int]]:
         runs += [(k, last) for k in range(min(before + 1, first), first + 1)]
         before = first
     out = []
+    joined, starts = " ".join(words), [0, *accumulate(len(word) + 1 for word in words)]
     for first, last in runs:
         (from_word, from_char), (last_sentence, to_word, to_char) = begins[first], parts[last]
-        run = " ".join(words[from_word:to_word]).encode("utf-8", "surrogatepass")
+        run = joined[starts[from_word] : starts[to_word] - 1].encode("utf-8", "surrogatepass")
         digest = int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "little", signed=True)
         out.append((digest, from_char, to_char, parts[first][0], last_sentence))
     return out
@@ -149,10 +151,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without the passages that ``repeated_passages`` finds; all columns and rows stay."""
+def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passages_col: str | None = None) -> DataFrame:
+    """The documents without the passages that ``repeated_passages`` finds; all columns and rows stay.
+
+    ``passages_col`` names a further column for what was removed: an array of
+    the found passages in order, empty where a text stays whole.
+    """
+    passage = F.struct("start", "end", "first_sentence", "last_sentence", "source_id")
     found = repeated_passages(docs, id_col, text_col).groupBy(F.col(f"`{id_col}`").alias("id")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs")
+        F.array_sort(F.collect_list(passage)).alias("runs")
     )
 
     @F.pandas_udf("string")
@@ -172,4 +179,8 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # The row travels as one column, so that its names clash with none of these.
     joined = docs.select(F.struct("*").alias("row")).join(found, F.col(f"row.`{id_col}`") == F.col("id"), "left")
     own = {c: F.col(f"row.`{c}`") for c in docs.columns}
-    return joined.select(*(value.alias(c) for c, value in (own | {text_col: strip(own[text_col], "runs")}).items()))
+    cuts = F.transform("runs", lambda run: F.struct(run["start"].alias("start"), run["end"].alias("end")))
+    out = own | {text_col: strip(own[text_col], cuts)}
+    if passages_col:
+        out[passages_col] = F.coalesce("runs", F.array().cast(found.schema["runs"].dataType))
+    return joined.select(*(value.alias(c) for c, value in out.items()))
