@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import deque
 
 import pytest
+from conftest import rows_of
+from pyspark.sql import functions as F
 
 from tallyguard.operators import graph as G
 from tallyguard.operators.dataage import oldest_raw_data
@@ -187,3 +190,17 @@ def test_many_walks_share_words_and_stop_where_told(spark):
     assert found == expected
     hub = G.marks_of(origins.selectExpr("'hub' as at", "word", "bit"), "at")
     assert hub.count() < 10  # one row holds many walks
+
+
+def test_long_strides_find_the_same_distances(spark):
+    rng = random.Random(3)
+    edges = [(k, k + 1) for k in range(30)] + [(rng.randrange(31), rng.randrange(31)) for _ in range(12)]
+    e = spark.createDataFrame(edges, "src long, dst long")
+    seeds = e.selectExpr("src as origin", "dst as node", "1 as dist").distinct()
+    assert rows_of(G.shortest_paths(e, seeds, G.LONG_STRIDE)) == rows_of(G.shortest_paths(e, seeds))
+
+
+def test_a_cut_frame_has_no_empty_partitions(spark):
+    counted = spark.range(100).groupBy((F.col("id") % 3).alias("k")).count()
+    cut = cut_lineage(counted)
+    assert cut.rdd.getNumPartitions() == 1 and rows_of(cut) == rows_of(counted)
