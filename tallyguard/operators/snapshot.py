@@ -117,14 +117,23 @@ def _merged_sketches(prepared: DataFrame, spec: SnapshotSpec, sets: list[list[st
     )
 
 
+#: Rows that a task counts at once; some 200 to 300 MB of distinct values at three grains.
+PART_ROWS = 250_000
+
+
 def _in_even_parts(prepared: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """The rows in parts of a bounded size, for exact distinct counts.
+    """The rows in parts of a bounded number of rows, for exact distinct counts.
 
     A task keeps every value of its rows once for each grain, many times what
-    the rows take in a compressed file.  Equal values mostly share a part.
+    the rows take in a compressed file or shuffle, so their bytes say little
+    about the memory.  Only rows that are equal in all counted columns must
+    share a part, and they add nothing to a task's memory.
     """
     distinct = [c for c in spec.counters if c not in spec.calc_columns]
-    return prepared.hint("rebalance", *[F.col(c) for c in distinct[:1]]) if distinct and spec.approx_rsd is None else prepared
+    if not distinct or spec.approx_rsd is not None:
+        return prepared
+    parts = math.ceil(prepared.count() / PART_ROWS)
+    return prepared.repartition(parts, *distinct) if parts > 1 else prepared
 
 
 def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:

@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from conftest import rows_of
 from pyspark.sql import functions as F
 
+from tallyguard.operators import snapshot as S
 from tallyguard.operators.snapshot import SnapshotSpec, control_snapshot
 from tallyguard.plans import snapshots
 
@@ -115,3 +117,12 @@ def test_exact_counts_are_taken_in_parts_of_bounded_size(spark):
     found = control_snapshot(df, SnapshotSpec(groupings={"k": ["k"], "total": []}, counters=("v",)), "2024-04-30")
     assert "REBALANCE_PARTITIONS" in found._jdf.queryExecution().executedPlan().toString()
     assert {(r["k"], r["all_count"], r["v"]) for r in found.collect()} == {("a", 2, 1), ("b", 1, 1), (None, 3, 1)}
+
+
+def test_distinct_values_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id % 7 as region", "id % 400 as client")
+    spec = S.SnapshotSpec(groupings={"total": [], "region": ["region"]}, counters=["client"])
+    whole = rows_of(S.control_snapshot(rows, spec, "2026-12-31T00:00:00+00:00"))
+    monkeypatch.setattr(S, "PART_ROWS", 100)
+    assert S._in_even_parts(rows, spec).rdd.getNumPartitions() == 10
+    assert rows_of(S.control_snapshot(rows, spec, "2026-12-31T00:00:00+00:00")) == whole
