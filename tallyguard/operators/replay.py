@@ -77,10 +77,11 @@ def replay_snapshots(
         *[calc_columns.get(c, F.col(c)).cast("string").alias(f"__v_{c}") for c in counters],
         *[F.coalesce(hit.cast("long"), F.lit(0)).alias(f"__s_{c}") for c, hit in sums.items()],
     ).where(F.col("__idx").isNotNull() & (F.col("__idx") < F.lit(n)))
-    spread = _at_all_grains(prepared, groupings, dims)
+    spread = _at_all_grains(prepared.drop(*(f"__s_{c}" for c in sums)), groupings, dims)
     keys = ["label", *dims]
     added = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"__s_{c}").alias("__inc")) for c in sums])
-    rows = spread.groupBy(*keys, "__idx").agg(*(F.sum(f"__s_{c}").alias(f"__s_{c}") for c in sums)).select(*keys, "__idx", F.inline(added))
+    finest = prepared.groupBy(*dims, "__idx").agg(*(F.sum(f"__s_{c}").alias(f"__s_{c}") for c in sums))
+    rows = _at_all_grains(finest, groupings, dims).groupBy(*keys, "__idx").agg(*(F.sum(f"__s_{c}").alias(f"__s_{c}") for c in sums)).select(*keys, "__idx", F.inline(added))
     values = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"__v_{c}").alias("value")) for c in counters])
     firsts = (
         spread.select(*keys, "__idx", F.explode(values).alias("__v"))
@@ -154,23 +155,21 @@ def replay_medians(
         *[(calc_columns[d] if d in calc_columns else F.col(d)).alias(d) for d in dims],
         value.cast("long").alias("__value"),
     ).where(F.col("__idx") < F.lit(len(runs)))
-    rows = _at_all_grains(prepared, groupings, dims).select(cohort_id(dims).alias("row_id"), "__idx", "__value")
-
     n = F.col("all_count")
     ranks = F.array(F.struct(F.lit("lower").alias("half"), F.expr("(all_count - 1) div 2").alias("rank")),
                     F.struct(F.lit("upper").alias("half"), F.expr("all_count div 2").alias("rank")))
     wanted = counted.where(n > 0).select("row_id", "run_index", F.inline(ranks), F.lit(0).cast("long").alias("range"))
     before = None
     for bits in MEDIAN_PASSES:
-        ranged = rows.withColumn("range", F.shiftright("__value", before) if before is not None else F.lit(0).cast("long"))
-        if before is not None:
-            ranged = ranged.join(wanted.select("row_id", "range").distinct(), ["row_id", "range"], "left_semi")
-        so_far = F.array(*(F.count_if(F.col("__idx") <= i) for i in range(len(runs))))
-        counts = (
-            ranged.groupBy("row_id", "range", F.shiftright("__value", bits).alias("next"))
-            .agg(so_far.alias("n"))
-            .select("row_id", "range", "next", F.posexplode("n").alias("run_index", "n"))
-        )
+        ranged = prepared.withColumn("range", F.shiftright("__value", before) if before is not None else F.lit(0).cast("long"))
+        if before is not None:  # at most two ranges for each cohort and run
+            ranged = ranged.join(F.broadcast(wanted.select("range").distinct()), "range", "left_semi")
+        # Rows are counted before they are repeated for the grains.
+        finest = ranged.groupBy(*dims, "__idx", "range", F.shiftright("__value", bits).alias("next")).agg(F.count(F.lit(1)).alias("n"))
+        rows = _at_all_grains(finest, groupings, dims).select(cohort_id(dims).alias("row_id"), "__idx", "range", "next", "n")
+        rows = rows.join(wanted.select("row_id", "range").distinct(), ["row_id", "range"], "left_semi")
+        so_far = F.array(*(F.sum(F.when(F.col("__idx") <= i, F.col("n")).otherwise(0)) for i in range(len(runs))))
+        counts = rows.groupBy("row_id", "range", "next").agg(so_far.alias("n")).select("row_id", "range", "next", F.posexplode("n").alias("run_index", "n"))
         lower = Window.partitionBy("row_id", "range", "run_index").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
         placed = counts.withColumn("below", F.coalesce(F.sum("n").over(lower), F.lit(0)))
         rank = F.col("rank")
