@@ -133,7 +133,7 @@ def _in_even_parts(prepared: DataFrame, spec: SnapshotSpec) -> DataFrame:
     if not distinct or spec.approx_rsd is not None:
         return prepared
     parts = math.ceil(prepared.count() / PART_ROWS)
-    return prepared.repartition(parts, *distinct) if parts > 1 else prepared
+    return prepared.repartition(parts, *distinct) if parts > 1 else prepared.hint("rebalance", F.col(distinct[0]))
 
 
 def control_snapshot(df: DataFrame, spec: SnapshotSpec, as_of) -> DataFrame:
