@@ -94,7 +94,7 @@ def _hash_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ids = iter(batch["id"])
         for some in in_blocks([text or "" for text in batch["text"]], 500_000):
-            rows = [(i, d, a << 32 | b, c << 32 | e) for i, text in zip(ids, some) for d, a, b, c, e in spans(text)]
+            rows = [(i, d, a << 32 | b, c << 32 | e) for text, i in zip(some, ids) for d, a, b, c, e in spans(text)]
             yield pd.DataFrame(rows, columns=["id", "digest", "run", "sentences"])
 
 
