@@ -10,9 +10,11 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
+from tallyguard.operators import forecast
 from tallyguard.operators.backlog import drain
 from tallyguard.operators.forecast import play_refresh
 from tallyguard.plans import runlog
+from tallyguard.session import cut_lineage
 
 
 def test_a_queue_drained_in_chunks_equals_step_by_step(spark):
@@ -65,6 +67,17 @@ def test_refresh_rules_on_a_small_graph(spark):
     }
 
 
+def test_a_deep_graph_is_written_less_often_than_it_has_layers(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(forecast, "cut_lineage", lambda df: written.append(1) or cut_lineage(df))
+    monkeypatch.setattr(forecast, "STEPS_TOGETHER", 3)
+    nodes = spark.createDataFrame([(k, k == 5, 0.5) for k in range(30)], "id long, throttled boolean, seconds double")
+    edges = spark.createDataFrame([(k, k + 1) for k in range(29)] + [(0, 6)], "src long, dst long")
+    found = {r["id"]: (r["outcome"], r["finish_seconds"]) for r in play_refresh(nodes, edges).collect()}
+    assert found == {k: ("throttled", 2.5) if k == 5 else ("build", 0.5 * (k + (k < 5))) for k in range(30)}
+    assert len(written) < 30
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_forecast_equals_walking_the_graph(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
